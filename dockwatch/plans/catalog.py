@@ -216,8 +216,9 @@ def station_dim_upsert(spark, tables_dir):
         & F.col("longitude").isNotNull())
     incoming = merge.stamp(readings.latest_first_reading(acc), AS_OF)
     changes = wh.upsert("station_dim", incoming)
-    return (wh.read("station_dim").join(changes, "station_id", "left")
-            .withColumn("change", F.coalesce(F.col("change"), F.lit("kept"))))
+    stored = wh.read("station_dim")
+    return (stored.join(changes, "station_id", "left")
+            .select(*stored.columns, F.coalesce(F.col("change"), F.lit("kept")).alias("change")))
 
 
 def snapshot_append(spark, tables_dir):
@@ -226,8 +227,9 @@ def snapshot_append(spark, tables_dir):
         .select(*readings.SNAPSHOT_COLUMNS)
     appended = wh.insert_absent("status_fact", incoming).select(
         "station_id", "snapshot_at", F.lit("appended").alias("origin"))
-    return (wh.read("status_fact").join(appended, ["station_id", "snapshot_at"], "left")
-            .withColumn("origin", F.coalesce(F.col("origin"), F.lit("stored"))))
+    stored = wh.read("status_fact")
+    return (stored.join(appended, ["station_id", "snapshot_at"], "left")
+            .select(*stored.columns, F.coalesce(F.col("origin"), F.lit("stored")).alias("origin")))
 
 
 def payload_archive(spark, tables_dir):

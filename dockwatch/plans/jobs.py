@@ -58,8 +58,9 @@ def weather_etl(wh: Warehouse, payloads: DataFrame) -> WeatherLoad:
 
 def weather_table_with_changes(wh: Warehouse, changes: DataFrame) -> DataFrame:
     """The stored weather fact with ``change`` per key (``kept`` for untouched keys)."""
-    return (wh.read("weather_fact").join(changes, ["city", "observed_at"], "left")
-            .withColumn("change", F.coalesce(F.col("change"), F.lit("kept"))))
+    stored = wh.read("weather_fact")
+    return (stored.join(changes, ["city", "observed_at"], "left")
+            .select(*stored.columns, F.coalesce(F.col("change"), F.lit("kept")).alias("change")))
 
 
 # ----------------------------------------------------------------------- stations

@@ -43,9 +43,12 @@ def _snapshots(spark, tables_dir):
     return readings.derive(_readings(spark, tables_dir))
 
 
-def _warehouse(spark, purpose: str, tables_dir: str | None = None) -> Warehouse:
+def _warehouse(spark, purpose: str, tables_dir: str | None = None,
+               seed: tuple[str, ...] = ()) -> Warehouse:
+    """A fresh warehouse for one run, bootstrapped with the stored tables in ``seed``."""
+    ensure_utc(spark)
     wh = Warehouse(spark, new_work_dir(spark, purpose))
-    return wh.seed(tables_dir) if tables_dir else wh
+    return wh.seed(tables_dir, seed) if seed else wh
 
 
 def _gate(spark, tables_dir):
@@ -64,7 +67,6 @@ def forecast_union_locations(spark, tables_dir):
 
 def forecast_quarantine(spark, tables_dir):
     wh = _warehouse(spark, "quarantine")
-    wh.init(["forecast_quarantine"])
     wh.insert_absent("forecast_quarantine",
                      forecast.forecast_quarantine(_t(spark, tables_dir, "forecast_payloads")))
     return wh.read("forecast_quarantine")
@@ -196,7 +198,7 @@ def network_gate_pass_rate(spark, tables_dir):
 
 # ------------------------------------------------------------------------- merges
 def weather_upsert(spark, tables_dir):
-    wh = _warehouse(spark, "weather-upsert", tables_dir)
+    wh = _warehouse(spark, "weather-upsert", tables_dir, ("weather_fact",))
     incoming = weather.complete_rows(jobs.weather_winners(_t(spark, tables_dir,
                                                              "forecast_payloads")))
     changes = wh.upsert("weather_fact", incoming)
@@ -210,7 +212,7 @@ def _accepted_snapshots(spark, tables_dir):
 
 
 def station_dim_upsert(spark, tables_dir):
-    wh = _warehouse(spark, "dim-upsert", tables_dir)
+    wh = _warehouse(spark, "dim-upsert", tables_dir, ("station_dim",))
     acc = _accepted_snapshots(spark, tables_dir).where(
         F.col("station_name").isNotNull() & F.col("latitude").isNotNull()
         & F.col("longitude").isNotNull())
@@ -222,7 +224,7 @@ def station_dim_upsert(spark, tables_dir):
 
 
 def snapshot_append(spark, tables_dir):
-    wh = _warehouse(spark, "snapshot-append", tables_dir)
+    wh = _warehouse(spark, "snapshot-append", tables_dir, ("status_fact",))
     incoming = _accepted_snapshots(spark, tables_dir).where(F.col("station_id").isNotNull()) \
         .select(*readings.SNAPSHOT_COLUMNS)
     appended = wh.insert_absent("status_fact", incoming).select(
@@ -237,7 +239,6 @@ def payload_archive(spark, tables_dir):
     payloads = _t(spark, tables_dir, "station_payloads")
     report = feeds.fetch_gate(payloads, _t(spark, tables_dir, "bike_networks"),
                               with_required=True)
-    wh.init(["raw_payload"])
     accepted = payloads.join(report.where("passed").select("fetch_id"), "fetch_id", "left_semi")
     wh.insert_absent("raw_payload", merge.earliest_landing(accepted))
     return wh.read("raw_payload")
@@ -377,20 +378,21 @@ def forecast_revisions(spark, tables_dir):
 
 # --------------------------------------------------------------------------- jobs
 def weather_etl_run(spark, tables_dir):
-    wh = _warehouse(spark, "weather-etl", tables_dir)
+    wh = _warehouse(spark, "weather-etl", tables_dir, ("weather_fact",))
     jobs.weather_etl(wh, _t(spark, tables_dir, "forecast_payloads"))
     return wh.read("weather_fact")
 
 
 def station_etl_run(spark, tables_dir):
-    wh = _warehouse(spark, "station-etl", tables_dir)
+    wh = _warehouse(spark, "station-etl", tables_dir, ("station_dim", "status_fact"))
     jobs.station_etl(wh, _t(spark, tables_dir, "station_payloads"),
                      _t(spark, tables_dir, "bike_networks"), AS_OF)
     return wh.read("status_fact")
 
 
 def hourly_etl_run(spark, tables_dir):
-    wh = _warehouse(spark, "hourly-etl", tables_dir)
+    wh = _warehouse(spark, "hourly-etl", tables_dir,
+                    ("weather_fact", "station_dim", "status_fact"))
     w, s = jobs.hourly_etl(wh, _t(spark, tables_dir, "forecast_payloads"),
                            _t(spark, tables_dir, "station_payloads"),
                            _t(spark, tables_dir, "bike_networks"), AS_OF)
@@ -406,7 +408,6 @@ def payload_replay(spark, tables_dir):
 
 def run_audit(spark, tables_dir, pipeline_name: str = "station_etl"):
     wh = _warehouse(spark, "audit")
-    wh.init(["run_audit"])
     report = feeds.fetch_gate(_t(spark, tables_dir, "station_payloads"),
                               _t(spark, tables_dir, "bike_networks"), with_required=True)
     wh.insert_absent("run_audit", jobs.run_audit(report, pipeline_name))
@@ -423,3 +424,52 @@ def marts_build(spark, tables_dir):
 def run_by_run_backfill(spark, tables_dir):
     status, dim = _status_dim(spark, tables_dir)
     return backfill.run_by_run_backfill(_snapshots(spark, tables_dir), dim, status)
+
+
+# ---------------------------------------------------------------------- streaming
+def _landed(tables_dir: str, name: str) -> str:
+    """The landed files of one table as a file-stream source (a glob over the folder)."""
+    return f"{tables_dir.rstrip('/')}/{name}*.parquet"
+
+
+def _stream_setup(spark, purpose: str, tables_dir: str | None = None, seed=()):
+    wh = _warehouse(spark, purpose, tables_dir, seed)
+    return wh, f"{wh.root}/_checkpoints"
+
+
+def live_status_stream(spark, tables_dir):
+    from dockwatch.streaming import jobs as sjobs
+    ensure_utc(spark)
+    wh, ck = _stream_setup(spark, "live-stream")
+    return sjobs.live_status_stream(spark, _landed(tables_dir, "station_records"), wh, ck)
+
+
+def gate_report_stream(spark, tables_dir):
+    from dockwatch.streaming import jobs as sjobs
+    ensure_utc(spark)
+    wh, ck = _stream_setup(spark, "gate-stream")
+    return sjobs.gate_report_stream(spark, _landed(tables_dir, "station_records"), wh, ck)
+
+
+def empty_counts_stream(spark, tables_dir):
+    from dockwatch.streaming import jobs as sjobs
+    ensure_utc(spark)
+    wh, ck = _stream_setup(spark, "counts-stream")
+    return sjobs.empty_counts_stream(spark, _landed(tables_dir, "station_records"), wh, ck)
+
+
+def forecast_stream_latest(spark, tables_dir):
+    from dockwatch.streaming import jobs as sjobs
+    ensure_utc(spark)
+    wh, ck = _stream_setup(spark, "forecast-stream")
+    return sjobs.forecast_stream_latest(spark, _landed(tables_dir, "forecast_payloads"), wh, ck)
+
+
+def incremental_ingest(spark, tables_dir):
+    from dockwatch.streaming import jobs as sjobs
+    ensure_utc(spark)
+    wh, ck = _stream_setup(spark, "ingest", tables_dir,
+                           ("weather_fact", "station_dim", "status_fact"))
+    return sjobs.incremental_ingest(spark, _landed(tables_dir, "forecast_payloads"),
+                                    _landed(tables_dir, "station_payloads"),
+                                    _t(spark, tables_dir, "bike_networks"), wh, ck, AS_OF)

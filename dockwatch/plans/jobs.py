@@ -43,7 +43,6 @@ def weather_etl(wh: Warehouse, payloads: DataFrame) -> WeatherLoad:
     Undecodable fetches go to ``forecast_quarantine`` with their reason and winners
     holding a NULL go to ``weather_quarantine``; neither reaches the fact.
     """
-    wh.init(["weather_fact", "forecast_quarantine", "weather_quarantine"])
     wh.insert_absent("forecast_quarantine", forecast.forecast_quarantine(payloads))
     winners = weather_winners(payloads).checkpoint()
     wh.insert_absent("weather_quarantine", weather.incomplete_rows(winners)
@@ -86,7 +85,6 @@ def station_etl(wh: Warehouse, payloads: DataFrame, networks: DataFrame,
     Rejected runs are recorded (gate report, run audit) and change no station table
     or archive; rerunning the same input changes nothing.
     """
-    wh.init()
     snaps = feeds.decoded_snapshots(payloads, networks).persist(StorageLevel.MEMORY_AND_DISK)
     report = feeds.fetch_gate(payloads, networks, minimum=minimum,
                               freshness_limit=freshness_limit, with_required=True,

@@ -21,12 +21,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from dockwatch import schemas
 from dockwatch.functions.timefmt import utc_date
 from dockwatch.operators import merge
 
-DIM_BUCKETS = 64
+DIM_BUCKETS = 16
 
 QUARANTINE_FORECAST = schemas.struct(("fetch_id", schemas.L), ("city", schemas.S),
                                      ("extracted_at", schemas.TS), ("reason", schemas.S))
@@ -35,6 +36,27 @@ QUARANTINE_WEATHER = schemas.struct(*[(f.name, f.dataType) for f in schemas.WEAT
 QUARANTINE_READING = schemas.struct(("fetch_id", schemas.L), ("position", schemas.I),
                                     ("network", schemas.S), ("snapshot_at", schemas.TS),
                                     ("station_id", schemas.S), ("reason", schemas.S))
+LIVE_STATUS = schemas.struct(
+    ("station_id", schemas.S), ("network", schemas.S), ("snapshot_at", schemas.TS),
+    ("available_bikes", schemas.I), ("available_docks", schemas.I), ("occupancy_pct", schemas.D),
+    ("availability_state", schemas.S), ("ingest_seq", schemas.L))
+READING_LEDGER = schemas.struct(
+    ("ingest_seq", schemas.L), ("network", schemas.S), ("city", schemas.S),
+    ("station_id", schemas.S), ("station_name", schemas.S), ("latitude", schemas.D),
+    ("longitude", schemas.D), ("snapshot_at", schemas.TS), ("source_updated_at", schemas.TS),
+    ("capacity", schemas.I), ("available_bikes", schemas.I), ("available_ebikes", schemas.I),
+    ("available_docks", schemas.I), ("is_renting", schemas.B), ("is_returning", schemas.B),
+    ("occupancy_pct", schemas.D), ("availability_state", schemas.S))
+RUN_GATE = schemas.struct(
+    ("network", schemas.S), ("snapshot_at", schemas.TS), ("stations", schemas.L),
+    ("passed", schemas.B), ("message", schemas.S), ("empty_stations", schemas.L),
+    ("full_stations", schemas.L), ("avg_occupancy_pct", schemas.D))
+EMPTY_COUNTS = schemas.struct(
+    ("network", schemas.S), ("window_start", schemas.TS), ("readings", schemas.L),
+    ("empty_readings", schemas.L), ("unavailable_readings", schemas.L))
+FORECAST_LATEST = schemas.struct(
+    *[(f.name, f.dataType) for f in schemas.WEATHER_FACT.fields],
+    ("landed_at", schemas.TS), ("fetch_id", schemas.L), ("position", schemas.I))
 GATE_REPORT = schemas.struct(
     ("fetch_id", schemas.L), ("source", schemas.S), ("network_id", schemas.S),
     ("extracted_at", schemas.TS), ("station_count", schemas.I), ("stations", schemas.L),
@@ -54,25 +76,43 @@ def _date_of(col: str) -> Callable[[], Column]:
     return lambda: utc_date(F.col(col))
 
 
+def _month_of(col: str) -> Callable[[], Column]:
+    return lambda: F.trunc(utc_date(F.col(col)), "month")
+
+
 SPECS: dict[str, TableSpec] = {
-    "weather_fact": TableSpec(schemas.WEATHER_FACT, ("city", "observed_at"), "observed_date",
-                              lambda: F.to_date("observed_at")),
+    # The weather fact holds one row per city and hour: months keep its files large.
+    "weather_fact": TableSpec(schemas.WEATHER_FACT, ("city", "observed_at"), "observed_month",
+                              lambda: F.trunc(F.to_date("observed_at"), "month")),
     "station_dim": TableSpec(schemas.STATION_DIM, ("station_id",), "station_bucket",
                              lambda: F.pmod(F.xxhash64("station_id"), F.lit(DIM_BUCKETS))),
     "status_fact": TableSpec(schemas.STATUS_FACT, ("station_id", "snapshot_at"),
                              "snapshot_date", _date_of("snapshot_at")),
     "raw_payload": TableSpec(schemas.RAW_PAYLOAD, ("source", "extracted_at"), "extracted_date",
                              _date_of("extracted_at")),
-    "run_audit": TableSpec(schemas.RUN_AUDIT, ("source", "started_at"), "started_date",
-                           _date_of("started_at")),
-    "gate_report": TableSpec(GATE_REPORT, ("fetch_id",), "extracted_date",
-                             _date_of("extracted_at")),
-    "forecast_quarantine": TableSpec(QUARANTINE_FORECAST, ("fetch_id",), "extracted_date",
-                                     _date_of("extracted_at")),
+    # One row per run or rejected fetch: small tables, partitioned by month.
+    "run_audit": TableSpec(schemas.RUN_AUDIT, ("source", "started_at"), "started_month",
+                           _month_of("started_at")),
+    "gate_report": TableSpec(GATE_REPORT, ("fetch_id",), "extracted_month",
+                             _month_of("extracted_at")),
+    "forecast_quarantine": TableSpec(QUARANTINE_FORECAST, ("fetch_id",), "extracted_month",
+                                     _month_of("extracted_at")),
     "weather_quarantine": TableSpec(QUARANTINE_WEATHER, ("city", "observed_at", "extracted_at"),
-                                    "observed_date", lambda: F.to_date("observed_at")),
+                                    "observed_month",
+                                    lambda: F.trunc(F.to_date("observed_at"), "month")),
     "reading_quarantine": TableSpec(QUARANTINE_READING, ("fetch_id", "position"),
                                     "snapshot_date", _date_of("snapshot_at")),
+    # State tables of the streaming jobs.
+    "live_status": TableSpec(LIVE_STATUS, ("station_id",), "station_bucket",
+                             lambda: F.pmod(F.xxhash64("station_id"), F.lit(DIM_BUCKETS))),
+    "reading_ledger": TableSpec(READING_LEDGER, ("ingest_seq",), "snapshot_date",
+                                _date_of("snapshot_at")),
+    "run_gate": TableSpec(RUN_GATE, ("network", "snapshot_at"), "snapshot_month",
+                          _month_of("snapshot_at")),
+    "empty_counts": TableSpec(EMPTY_COUNTS, ("network", "window_start"), "window_month",
+                              _month_of("window_start")),
+    "forecast_latest": TableSpec(FORECAST_LATEST, ("city", "observed_at"), "observed_month",
+                                 lambda: F.trunc(F.to_date("observed_at"), "month")),
 }
 
 
@@ -99,8 +139,14 @@ class Warehouse:
             empty.write.mode("ignore").partitionBy(spec.partition).parquet(self.path(name))
 
     def read(self, name: str, keep_partition: bool = False) -> DataFrame:
-        """Read a table with its declared schema."""
-        df = self.spark.read.schema(self._full_schema(name)).parquet(self.path(name))
+        """Read a table with its declared schema; a table never written reads as empty."""
+        schema = self._full_schema(name)
+        try:
+            df = self.spark.read.schema(schema).parquet(self.path(name))
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
+            df = self.spark.createDataFrame([], schema)
         return df if keep_partition else df.drop(SPECS[name].partition)
 
     def with_partition(self, name: str, df: DataFrame) -> DataFrame:
@@ -119,16 +165,23 @@ class Warehouse:
         return self.read(name, keep_partition=True).join(F.broadcast(parts), spec.partition,
                                                          "left_semi")
 
+    def _balanced(self, name: str, rows: DataFrame) -> DataFrame:
+        """Rows with their partition column, rebalanced so that AQE writes files of the
+        advisory size: a hot partition value is split over several tasks and small
+        ones are merged, instead of one task (or one tiny file per task) per value."""
+        spec = SPECS[name]
+        return self.with_partition(name, rows).hint("rebalance", spec.partition)
+
     def replace_partitions(self, name: str, rows: DataFrame) -> None:
         """Overwrite exactly the partitions present in ``rows`` (dynamic overwrite)."""
         spec = SPECS[name]
-        (self.with_partition(name, rows).write.mode("overwrite")
+        (self._balanced(name, rows).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(spec.partition).parquet(self.path(name)))
 
     def append(self, name: str, rows: DataFrame) -> None:
         spec = SPECS[name]
-        (self.with_partition(name, rows).write.mode("append")
+        (self._balanced(name, rows).write.mode("append")
          .partitionBy(spec.partition).parquet(self.path(name)))
 
     # ------------------------------------------------------------------ write rules
@@ -157,12 +210,31 @@ class Warehouse:
         self.append(name, fresh)
         return fresh
 
-    def seed(self, tables_dir: str) -> "Warehouse":
-        """Bootstrap the warehouse from a folder of stored tables (weather, dimension,
-        snapshots), creating every other table empty."""
+    def keep_greatest(self, name: str, incoming: DataFrame, order: Sequence[Column]) -> None:
+        """Per key keep the row that is greatest by ``order``, stored or incoming.
+
+        Order-independent and idempotent, so a replayed or reordered micro-batch
+        leaves the same table.
+        """
+        spec = SPECS[name]
+        cols = [f.name for f in spec.schema.fields]
+        non_key = [c for c in cols if c not in spec.key]
+        current = self.touched(name, incoming).select(*cols)
+        both = current.unionByName(incoming.select(*cols))
+        best = (both.groupBy(*spec.key)
+                .agg(F.max(F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)],
+                                    *non_key)).alias("_r"))
+                .select(*spec.key, *[F.col(f"_r.{c}").alias(c) for c in non_key]))
+        self.replace_partitions(name, best.checkpoint())
+
+    def seed(self, tables_dir: str,
+             names: Sequence[str] = ("weather_fact", "station_dim", "status_fact")
+             ) -> "Warehouse":
+        """Bootstrap warehouse tables from a folder of stored tables (the weather fact,
+        the station dimension and the snapshot fact)."""
         from dockwatch.sources.tables import read_table
-        for name, stored in (("weather_fact", "weather_store"), ("station_dim", "station_store"),
-                             ("status_fact", "status_store")):
-            self.replace_partitions(name, read_table(self.spark, tables_dir, stored))
-        self.init()
+        stored = {"weather_fact": "weather_store", "station_dim": "station_store",
+                  "status_fact": "status_store"}
+        for name in names:
+            self.replace_partitions(name, read_table(self.spark, tables_dir, stored[name]))
         return self

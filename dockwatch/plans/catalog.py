@@ -473,3 +473,16 @@ def incremental_ingest(spark, tables_dir):
     return sjobs.incremental_ingest(spark, _landed(tables_dir, "forecast_payloads"),
                                     _landed(tables_dir, "station_payloads"),
                                     _t(spark, tables_dir, "bike_networks"), wh, ck, AS_OF)
+
+
+# ------------------------------------------------------------------------- models
+def empty_risk_model(spark, tables_dir):
+    from dockwatch.operators import models
+    status, dim = _status_dim(spark, tables_dir)
+    return models.empty_risk_model(status, dim, _t(spark, tables_dir, "weather_store"))
+
+
+def demand_forecast(spark, tables_dir):
+    from dockwatch.operators import models
+    status, dim = _status_dim(spark, tables_dir)
+    return models.demand_forecast(status, dim, _t(spark, tables_dir, "weather_store"))

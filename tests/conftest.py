@@ -47,7 +47,7 @@ def duck_over(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 @pytest.fixture(scope="session")
 def duck_sf001():
-    return duck_over(scale_dir("sf0.01"))
+    return duck_over(scale_dir(os.environ.get("REFERENCE_SCALE", "sf0.01")))
 
 
 @pytest.fixture()

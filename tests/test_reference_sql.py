@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from dockwatch.operators import marts_sql, stations_sql, weather_sql
@@ -74,5 +76,5 @@ ORDERED = {"city_demand_series", "lowest_availability"}
 
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_query_matches_reference_sql(spark, duck_sf001, name):
-    df = getattr(catalog, name)(spark, scale_dir("sf0.01"))
+    df = getattr(catalog, name)(spark, scale_dir(os.environ.get("REFERENCE_SCALE", "sf0.01")))
     assert_same_rows(df, duck_sf001.sql(CASES[name]), ordered=name in ORDERED)

@@ -90,6 +90,15 @@ def warehouse_scan(spark, tables_dir):
                        read_checked(spark, tables_dir, "status_store"))
 
 
+def warehouse_init(spark, tables_dir):
+    """Create every warehouse table (safe to repeat), bootstrap the weather fact, the
+    dimension and the snapshot fact from the stored tables, and report each table."""
+    wh = _warehouse(spark, "init", tables_dir, ("weather_fact", "station_dim", "status_fact"))
+    wh.init()
+    wh.init()
+    return wh.table_report()
+
+
 # ------------------------------------------------------------------------ weather
 def weather_parse_times(spark, tables_dir):
     return weather.weather_parse_times(_decoded(spark, tables_dir))

@@ -227,6 +227,18 @@ class Warehouse:
                 .select(*spec.key, *[F.col(f"_r.{c}").alias(c) for c in non_key]))
         self.replace_partitions(name, best.checkpoint())
 
+    def table_report(self) -> DataFrame:
+        """One row per warehouse table: name, key, partition column and row count."""
+        parts = [self.read(name).agg(F.count(F.lit(1)).alias("row_count"))
+                 .select(F.lit(name).alias("table_name"),
+                         F.lit(",".join(spec.key)).alias("key_columns"),
+                         F.lit(spec.partition).alias("partition_column"), "row_count")
+                 for name, spec in SPECS.items()]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
     def seed(self, tables_dir: str,
              names: Sequence[str] = ("weather_fact", "station_dim", "status_fact")
              ) -> "Warehouse":

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from dockwatch.operators import marts_sql, stations_sql, weather_sql
+from dockwatch.operators import feeds_sql, marts_sql, stations_sql, weather_sql
 from dockwatch.plans import catalog
 from tests.compare import assert_same_rows
 from tests.conftest import scale_dir
@@ -69,12 +69,33 @@ CASES = {
     "station_neighbors": marts_sql.STATION_NEIGHBORS,
     "late_landings": marts_sql.LATE_LANDINGS,
     "warehouse_scan": marts_sql.WAREHOUSE_SCAN,
+    "station_decode": feeds_sql.STATION_DECODE,
+    "feed_metadata": feeds_sql.FEED_METADATA,
+    "feed_gate_report": feeds_sql.FEED_GATE_REPORT,
+    "station_etl_run": feeds_sql.STATION_ETL_RUN,
+    "incremental_ingest": feeds_sql.INCREMENTAL_INGEST,
+    "payload_replay": feeds_sql.PAYLOAD_REPLAY,
+    "payload_archive": feeds_sql.PAYLOAD_ARCHIVE,
+    "hourly_etl_run": feeds_sql.HOURLY_ETL_RUN,
+    "pipeline_run": feeds_sql.PIPELINE_RUN,
+    "check_non_empty": feeds_sql.CHECK_NON_EMPTY,
+    "marts_build": feeds_sql.MARTS_BUILD,
+    "marts_materialize": feeds_sql.MARTS_MATERIALIZE,
+    "gate_report_stream": feeds_sql.GATE_REPORT_STREAM,
+    "forecast_stream_latest": feeds_sql.FORECAST_STREAM_LATEST,
+    "live_status_stream": feeds_sql.LIVE_STATUS_STREAM,
+    "empty_counts_stream": feeds_sql.EMPTY_COUNTS_STREAM,
+    "run_by_run_backfill": feeds_sql.RUN_BY_RUN_BACKFILL,
 }
 
+# Keys registered under a second name run the same catalog function.
+ALIASES = {"pipeline_run": "hourly_etl_run", "marts_materialize": "marts_build"}
+
 ORDERED = {"city_demand_series", "lowest_availability"}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_query_matches_reference_sql(spark, duck_sf001, name):
-    df = getattr(catalog, name)(spark, scale_dir(os.environ.get("REFERENCE_SCALE", "sf0.01")))
+    run = getattr(catalog, ALIASES.get(name, name))
+    df = run(spark, scale_dir(os.environ.get("REFERENCE_SCALE", "sf0.01")))
     assert_same_rows(df, duck_sf001.sql(CASES[name]), ordered=name in ORDERED)

@@ -1,27 +1,24 @@
 """Analytics over the stored snapshot history: daily summaries, local-time profiles,
 sequences per station (transitions, streaks, turnover) and anomalies.
 
-Per-station sequence operators use windows partitioned by ``station_id``; a
-station contributes one row per run, so no window partition grows with the
-number of stations or networks.
+Per-station sequence operators cut each station's history into UTC days
+(``operators.sequences``), so no task holds more than one station-day, even for a
+station far busier than the rest.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockwatch.functions.numeric import minutes_between, occupancy_pct
+from dockwatch.operators import sequences
 from dockwatch.functions.timefmt import (local_date, local_hour, local_minute_of_day,
                                          local_wall_clock, utc_date)
 
 LOCAL_TZ = "Europe/Brussels"
 
 
-def _by_station() -> Window:
-    return Window.partitionBy("station_id").orderBy("snapshot_at")
-
-
 def repeatedly_empty(status: DataFrame, tz: str = LOCAL_TZ, slot_minutes: int = 60,
                      min_days: int = 2) -> DataFrame:
     """Per station and local time slot: days observed, days with an empty snapshot and
@@ -54,15 +51,15 @@ def station_hourly_profile(status: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
 
 def station_state_transitions(status: DataFrame) -> DataFrame:
     """Every change of state between a station's consecutive snapshots."""
-    w = _by_station()
-    prev = status.select("station_id", "snapshot_at", "availability_state",
-                         F.lag("snapshot_at").over(w).alias("previous_at"),
-                         F.lag("availability_state").over(w).alias("from_state"))
-    return (prev.where(F.col("previous_at").isNotNull()
-                       & ~F.col("from_state").eqNullSafe(F.col("availability_state")))
-            .select("station_id", "snapshot_at", "previous_at", "from_state",
+    prev = sequences.with_previous(status.select("station_id", "snapshot_at",
+                                                 "availability_state"),
+                                   ["availability_state"])
+    return (prev.where(F.col("prev_snapshot_at").isNotNull()
+                       & ~F.col("prev_availability_state").eqNullSafe(F.col("availability_state")))
+            .select("station_id", "snapshot_at", F.col("prev_snapshot_at").alias("previous_at"),
+                    F.col("prev_availability_state").alias("from_state"),
                     F.col("availability_state").alias("to_state"),
-                    minutes_between(F.col("snapshot_at"), F.col("previous_at"))
+                    minutes_between(F.col("snapshot_at"), F.col("prev_snapshot_at"))
                     .alias("minutes_since")))
 
 
@@ -72,10 +69,10 @@ def station_empty_streaks(status: DataFrame) -> DataFrame:
     The island id is the running count of non-empty snapshots: every empty
     snapshot between two non-empty ones shares it.
     """
-    w = _by_station().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     empty = F.col("available_bikes") == 0
-    marked = status.select("station_id", "snapshot_at", empty.alias("empty"),
-                           F.sum((~empty).cast("int")).over(w).alias("island"))
+    marked = sequences.running_count(
+        status.select("station_id", "snapshot_at", empty.alias("empty")),
+        ~F.col("empty"), "island")
     return (marked.where("empty").groupBy("station_id", "island")
             .agg(F.min("snapshot_at").alias("started_at"), F.max("snapshot_at").alias("ended_at"),
                  F.count(F.lit(1)).alias("snapshots"))
@@ -85,9 +82,11 @@ def station_empty_streaks(status: DataFrame) -> DataFrame:
 def station_turnover(status: DataFrame) -> DataFrame:
     """Daily sum of bike decreases and increases between consecutive snapshots, by the
     UTC date of the later snapshot."""
-    delta = F.col("available_bikes") - F.lag("available_bikes").over(_by_station())
-    d = status.select("station_id", utc_date(F.col("snapshot_at")).alias("day"),
-                      delta.alias("delta")).where(F.col("delta").isNotNull())
+    prev = sequences.with_previous(status.select("station_id", "snapshot_at", "available_bikes"),
+                                   ["available_bikes"])
+    d = prev.select("station_id", utc_date(F.col("snapshot_at")).alias("day"),
+                    (F.col("available_bikes") - F.col("prev_available_bikes")).alias("delta")) \
+            .where(F.col("delta").isNotNull())
     return (d.groupBy("station_id", "day")
             .agg(F.count(F.lit(1)).alias("pairs"),
                  F.coalesce(F.sum(F.when(F.col("delta") < 0, -F.col("delta"))), F.lit(0))
@@ -102,18 +101,19 @@ def station_anomaly_alerts(status: DataFrame, tz: str = LOCAL_TZ, min_snapshots:
     """Snapshots more than ``z`` population standard deviations from their station's mean
     bike count at that local hour, in groups of at least ``min_snapshots``.
 
-    The group statistics are a window over (station, local hour) without ordering:
-    one shuffle, no join back.
+    Group statistics come from a partial aggregation (count, mean, population
+    deviation) joined back on (station, local hour), so a hot station is
+    pre-aggregated on the map side rather than sorted whole in one window task.
     """
-    g = Window.partitionBy("station_id", "local_hour")
     s = status.select("station_id", "snapshot_at", "available_bikes",
                       local_hour(F.col("snapshot_at"), tz).alias("local_hour"))
-    s = s.select("*", F.count(F.lit(1)).over(g).alias("n"),
-                 F.avg("available_bikes").over(g).alias("mean_bikes"),
-                 F.stddev_pop("available_bikes").over(g).alias("sd"))
+    stats = (s.groupBy("station_id", "local_hour")
+             .agg(F.count(F.lit(1)).alias("n"), F.avg("available_bikes").alias("mean_bikes"),
+                  F.stddev_pop("available_bikes").alias("sd"))
+             .where((F.col("n") >= min_snapshots) & (F.col("sd") > 0)))
     dev = F.col("available_bikes") - F.col("mean_bikes")
-    return (s.where((F.col("n") >= min_snapshots) & (F.col("sd") > 0)
-                    & (F.abs(dev) > F.lit(z) * F.col("sd")))
+    return (s.join(stats, ["station_id", "local_hour"], "inner")
+            .where(F.abs(dev) > F.lit(z) * F.col("sd"))
             .select("station_id", "snapshot_at", "local_hour", "available_bikes", "mean_bikes",
                     (dev / F.col("sd")).alias("z_score")))
 

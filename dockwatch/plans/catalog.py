@@ -405,7 +405,7 @@ def hourly_etl_run(spark, tables_dir):
     w, s = jobs.hourly_etl(wh, _t(spark, tables_dir, "forecast_payloads"),
                            _t(spark, tables_dir, "station_payloads"),
                            _t(spark, tables_dir, "bike_networks"), AS_OF)
-    return jobs.counts_row(spark, w.submitted if w else 0, s.submitted)
+    return jobs.counts_row(spark, w.submitted if w else 0, s.submitted if s else 0)
 
 
 def payload_replay(spark, tables_dir):

@@ -77,13 +77,14 @@ def accepted_readings(snapshots: DataFrame, report: DataFrame) -> DataFrame:
 
 def station_etl(wh: Warehouse, payloads: DataFrame, networks: DataFrame,
                 as_of: datetime = DEFAULT_AS_OF, pipeline_name: str = "station_etl",
-                minimum: int = checks.MIN_STATIONS, freshness_limit: float = 0.0
-                ) -> StationLoad:
+                minimum: int = checks.MIN_STATIONS, freshness_limit: float = 0.0,
+                require_records: bool = True) -> StationLoad:
     """Decode landed station feeds, gate every run, archive accepted payloads, upsert the
     dimension and append unseen snapshots - in that order, dimension before facts.
 
     Rejected runs are recorded (gate report, run audit) and change no station table
-    or archive; rerunning the same input changes nothing.
+    or archive; rerunning the same input changes nothing.  With ``require_records`` a
+    batch that yields no reading at all stops the load (after the runs are recorded).
     """
     snaps = feeds.decoded_snapshots(payloads, networks).persist(StorageLevel.MEMORY_AND_DISK)
     report = feeds.fetch_gate(payloads, networks, minimum=minimum,
@@ -94,6 +95,8 @@ def station_etl(wh: Warehouse, payloads: DataFrame, networks: DataFrame,
     for row in report.where(~F.col("passed")).select("network_id", "extracted_at", "message") \
                      .limit(20).collect():
         log.warning("rejected run %s@%s: %s", row[0], row[1], row[2])
+    if require_records:
+        checks.require_non_empty(snaps, checks.MSG_NO_STATIONS)
 
     accepted = accepted_readings(snaps, report)
     archived = merge.earliest_landing(
@@ -145,17 +148,24 @@ def run_audit(report: DataFrame, pipeline_name: str) -> DataFrame:
 # ------------------------------------------------------------------------- hourly
 def hourly_etl(wh: Warehouse, forecast_payloads: DataFrame, station_payloads: DataFrame,
                networks: DataFrame, as_of: datetime = DEFAULT_AS_OF,
-               pipeline_name: str = "hourly_etl") -> tuple[WeatherLoad | None, StationLoad]:
+               pipeline_name: str = "hourly_etl"
+               ) -> tuple[WeatherLoad | None, StationLoad | None]:
     """Weather job, committed first, then the station job over one landing batch.
 
-    A failing weather batch stops only the weather load; the station job still runs.
+    A batch without records stops only that feed's load: an empty weather batch
+    does not keep the station job from running, and an empty station batch does
+    not undo the committed weather.
     """
     try:
         w = weather_etl(wh, forecast_payloads)
     except checks.QualityGateError as exc:
         log.error("weather load stopped: %s", exc)
         w = None
-    s = station_etl(wh, station_payloads, networks, as_of, pipeline_name)
+    try:
+        s = station_etl(wh, station_payloads, networks, as_of, pipeline_name)
+    except checks.QualityGateError as exc:
+        log.error("station load stopped: %s", exc)
+        return w, None
     passed = s.report.where("passed")
     summary = passed.agg(F.count(F.lit(1)).alias("runs"), F.sum("stations").alias("readings"),
                          F.sum("empty_stations").alias("empty"),

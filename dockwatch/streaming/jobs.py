@@ -158,7 +158,8 @@ def incremental_ingest(spark: SparkSession, forecast_source: str, station_source
             log.warning("forecast batch %d loaded nothing: %s", batch_id, exc)
 
     def station_batch(batch: DataFrame, batch_id: int) -> None:
-        jobs.station_etl(wh, batch, networks, as_of, pipeline_name="incremental_ingest")
+        jobs.station_etl(wh, batch, networks, as_of, pipeline_name="incremental_ingest",
+                         require_records=False)
 
     drain(file_stream(spark, forecast_source, schemas.FORECAST_PAYLOADS, max_files),
           "ingest_forecasts", f"{checkpoint_root}/forecasts", weather_batch)

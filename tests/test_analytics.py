@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import math
 import random
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
@@ -128,3 +128,30 @@ def test_backfill_equals_applying_runs_one_at_a_time(spark):
         status = status.unionByName(app)
         want.append((run["snapshot_at"].isoformat(), new, n_app, dim.count()))
     assert got == sorted(want)
+
+
+def test_day_split_sequences_equal_plain_windows(spark):
+    from pyspark.sql import Window
+    from dockwatch.operators import sequences
+    rnd = random.Random(5)
+    base = datetime(2026, 3, 28, 20, tzinfo=timezone.utc)
+    rows = []
+    for st, n in (("hot", 400), ("a", 7), ("b", 1)):
+        t = base
+        for _ in range(n):
+            t = t + timedelta(minutes=rnd.choice([7, 45, 300, 1500]))
+            rows.append((st, t, rnd.choice([0, 0, 1, 5])))
+    df = spark.createDataFrame(rows, "station_id string, snapshot_at timestamp, bikes int")
+    w = Window.partitionBy("station_id").orderBy("snapshot_at")
+    want = {(r[0], r[1]): (r[2], r[3]) for r in df.select(
+        "station_id", "snapshot_at", F.lag("snapshot_at").over(w), F.lag("bikes").over(w)
+    ).collect()}
+    got = {(r["station_id"], r["snapshot_at"]): (r["prev_snapshot_at"], r["prev_bikes"])
+           for r in sequences.with_previous(df, ["bikes"]).collect()}
+    assert got == want
+    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    want_c = {(r[0], r[1]): r[2] for r in df.select(
+        "station_id", "snapshot_at", F.sum((F.col("bikes") > 0).cast("long")).over(run)).collect()}
+    got_c = {(r["station_id"], r["snapshot_at"]): r["n"]
+             for r in sequences.running_count(df, F.col("bikes") > 0, "n").collect()}
+    assert got_c == want_c

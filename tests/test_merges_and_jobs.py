@@ -149,3 +149,34 @@ def test_merge_writes_only_touched_partitions(spark, tmp_path):
     assert stamp == aug2
     temps = {str(r["observed_at"]): r["temperature_c"] for r in wh.read("weather_fact").collect()}
     assert temps == {"2026-08-14 08:00:00": 20.0, "2026-09-14 08:00:00": 25.0}
+
+
+def test_empty_station_batch_stops_only_the_station_load(spark, tmp_path):
+    import pytest
+    from dockwatch.operators import checks
+    wh = _wh(spark, tmp_path)
+    unreadable = station_payload_rows(spark, [(1, "dockfeed_villo", "villo",
+                                               "2026-08-15T10:01:00+00:00",
+                                               "2026-08-15T10:02:00+00:00", "{not json")])
+    with pytest.raises(checks.QualityGateError, match="No bike-share station records"):
+        jobs.station_etl(wh, unreadable, networks(spark), AS_OF)
+    assert wh.read("run_audit").count() == 1
+    p = forecast_payload(["2026-08-14T08:00"], [20.0], [0.0], [1])
+    w, s = jobs.hourly_etl(wh, forecast_rows(spark, [(1, "Ghent", "2026-08-14T06:00:00+00:00",
+                                                      "2026-08-14T06:01:00+00:00", p)]),
+                           unreadable, networks(spark), AS_OF)
+    assert w.submitted == 1 and s is None
+    assert wh.read("weather_fact").count() == 1
+
+
+def test_run_audit_rerun_adds_no_second_row(spark, tmp_path):
+    from dockwatch.operators import feeds
+    wh = _wh(spark, tmp_path)
+    batch = _station_batch(spark)
+    for _ in range(2):
+        report = feeds.fetch_gate(batch, networks(spark), with_required=True)
+        wh.insert_absent("run_audit", jobs.run_audit(report, "hourly"))
+    (row,) = wh.read("run_audit").collect()
+    assert row["status"] == "succeeded" and row["rows_loaded"] == 100
+    assert len(row["run_id"]) == 36 and row["run_id"].count("-") == 4
+    assert '"stations":100' in row["details"]

@@ -49,21 +49,25 @@ def station_neighbors(dimension: DataFrame, radius_m: float = NEIGHBOR_RADIUS_M)
     return pairs_within(dimension.select("station_id", "latitude", "longitude"), radius_m)
 
 
-def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFrame,
-                         max_rounds: int = 200) -> DataFrame:
+def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFrame
+                         ) -> DataFrame:
     """Connected components labelled by their smallest vertex id.
 
     Min-label propagation with pointer jumping: each round every vertex takes
     the smallest label among itself and its neighbours, then the label of its
-    label.  Labels only decrease, so the loop stops when a round changes
-    nothing.  Each round is checkpointed to the shared checkpoint folder, which
-    cuts lineage and lets a lost executor be recovered from stored labels.
+    label.  Labels only decrease, so the loop ends exactly when a round changes
+    nothing (there is no round limit that could cut a long chain short).  Each
+    round is checkpointed to the shared checkpoint folder, which
+    cuts lineage and lets a lost executor be recovered from stored labels.  The
+    edges are computed once and checkpointed too.  When one component is huge,
+    its shared label is a hot join key on one side only; AQE's skew-join
+    handling splits that side.
     """
     from dockwatch.session import checkpoint_root
     checkpoint_root(spark)
-    e = edges.select(F.col("src"), F.col("dst"))
+    e = edges.select(F.col("src"), F.col("dst")).checkpoint()
     labels = vertices.select(F.col("id"), F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         via_edges = (e.join(labels.withColumnRenamed("id", "src"), "src")
                      .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("nl")))
         step = (labels.join(via_edges, "id", "left")

@@ -63,3 +63,28 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def scale_conf(input_bytes: int, cores: int, target_partition_bytes: int = 256 << 20
+               ) -> dict[str, str]:
+    """Settings sized for a run over ``input_bytes`` of input on ``cores`` executor cores.
+
+    Shuffle partitions are chosen so that each holds about ``target_partition_bytes``
+    (at least two waves of tasks over the cores), input splits match that size, and AQE
+    coalesces small partitions, splits skewed ones in joins and rebalances writes.
+    Apply with ``SparkSession.builder.config(map=...)`` or ``--conf`` flags.
+    """
+    parts = max(2 * cores, -(-input_bytes // target_partition_bytes))
+    size = str(target_partition_bytes)
+    return {
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    }

@@ -155,3 +155,10 @@ def test_day_split_sequences_equal_plain_windows(spark):
     got_c = {(r["station_id"], r["snapshot_at"]): r["n"]
              for r in sequences.running_count(df, F.col("bikes") > 0, "n").collect()}
     assert got_c == want_c
+
+
+def test_scale_conf_sizes_partitions_from_input():
+    from dockwatch.session import scale_conf
+    conf = scale_conf(100 * (1 << 40), cores=8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    assert scale_conf(1 << 20, cores=8)["spark.sql.shuffle.partitions"] == "16"

@@ -26,9 +26,15 @@ def parse_local_hour(text: Column) -> Column:
     return F.to_timestamp_ntz(text, F.lit(FORECAST_HOUR_FORMAT))
 
 
+# ISO-8601 date and time with an offset (or Z), fractional seconds optional.
+_ISO_INSTANT = (r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?"
+                r"(Z|z|[+-]\d{2}(:?\d{2})?)$")
+
+
 def parse_instant_strict(text: Column) -> Column:
-    """ISO-8601 text with an offset as an instant; other text is an error under ANSI."""
-    return text.cast("timestamp")
+    """ISO-8601 text with an offset as an instant; text of any other form is an error."""
+    return F.when(text.isNull() | text.rlike(_ISO_INSTANT), text.cast("timestamp")) \
+            .otherwise(F.raise_error(F.concat(F.lit("not an ISO-8601 instant: "), text)))
 
 
 def parse_instant_lenient(text: Column) -> Column:

@@ -172,13 +172,20 @@ RUN_BY_RUN_BACKFILL = stations_sql._SNAPSHOTS + stations_sql._RUNS + """, runs_o
 ), acc AS (
   SELECT s.* FROM snaps s JOIN runs_ok r ON s.network = r.network AND s.snapshot_at = r.snapshot_at
 ), first_station AS (
+  SELECT station_id, arg_min(network, (snapshot_at, network)) AS network,
+         min(snapshot_at) AS snapshot_at
+  FROM acc WHERE station_id IS NOT NULL GROUP BY station_id
+), new_st AS (
+  SELECT network, snapshot_at, count(*) AS new_stations FROM first_station
+  WHERE station_id NOT IN (SELECT station_id FROM station_store) GROUP BY 1, 2
+), first_complete AS (
   SELECT station_id, arg_min(network, (snapshot_at, network)) AS network,
          min(snapshot_at) AS snapshot_at
   FROM acc WHERE station_id IS NOT NULL AND station_name IS NOT NULL AND latitude IS NOT NULL
              AND longitude IS NOT NULL
   GROUP BY station_id
-), new_st AS (
-  SELECT network, snapshot_at, count(*) AS new_stations FROM first_station
+), grown AS (
+  SELECT network, snapshot_at, count(*) AS dim_growth FROM first_complete
   WHERE station_id NOT IN (SELECT station_id FROM station_store) GROUP BY 1, 2
 ), first_key AS (
   SELECT station_id, snapshot_at, min(network) AS network FROM acc
@@ -190,13 +197,15 @@ RUN_BY_RUN_BACKFILL = stations_sql._SNAPSHOTS + stations_sql._RUNS + """, runs_o
   GROUP BY 1, 2
 ), per_run AS (
   SELECT r.network, r.snapshot_at, coalesce(n.new_stations, 0) AS new_stations,
+         coalesce(g.dim_growth, 0) AS dim_growth,
          coalesce(a.appended_snapshots, 0) AS appended_snapshots
   FROM runs_ok r LEFT JOIN new_st n ON r.network = n.network AND r.snapshot_at = n.snapshot_at
+                 LEFT JOIN grown g ON r.network = g.network AND r.snapshot_at = g.snapshot_at
                  LEFT JOIN app a ON r.network = a.network AND r.snapshot_at = a.snapshot_at
 )
 SELECT network, snapshot_at, new_stations, appended_snapshots,
        (SELECT count(*) FROM station_store)
-         + sum(new_stations) OVER (ORDER BY snapshot_at, network
+         + sum(dim_growth) OVER (ORDER BY snapshot_at, network
                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
          AS stations_total
 FROM per_run"""

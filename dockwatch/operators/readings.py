@@ -31,9 +31,12 @@ def derive(readings: DataFrame) -> DataFrame:
     replaced in place by parsed instants, integer counts and boolean flags, and
     ``occupancy_pct`` and ``availability_state`` are added; every other column
     (ids, names, coordinates, ``ingest_seq`` or ``fetch_id``) passes through.
+    Decoded feeds carry ``snapshot_at`` as an instant already; it is kept as it is.
     """
+    decoded_times = dict(readings.dtypes)["snapshot_at"] == "timestamp"
     typed = readings.withColumns({
-        "snapshot_at": parse_instant_strict(F.col("snapshot_at")),
+        "snapshot_at": F.col("snapshot_at") if decoded_times
+        else parse_instant_strict(F.col("snapshot_at")),
         "source_updated_at": parse_instant_lenient(F.col("source_updated_at")),
         "capacity": loose_int(F.col("capacity")),
         "available_bikes": loose_int(F.col("available_bikes")),
@@ -92,3 +95,10 @@ def latest_first_reading(derived: DataFrame) -> DataFrame:
 def station_dimension(readings: DataFrame) -> DataFrame:
     """Current attributes per station: the first reading of the station's latest run."""
     return latest_first_reading(derive(readings))
+
+
+def complete_dimension(dimension: DataFrame) -> DataFrame:
+    """Dimension rows that may be stored: stations whose chosen reading has a name and
+    both coordinates."""
+    return dimension.where(F.col("station_name").isNotNull() & F.col("latitude").isNotNull()
+                           & F.col("longitude").isNotNull())

@@ -189,13 +189,14 @@ SELECT i.*, 'appended' FROM incoming i
 WHERE NOT EXISTS (SELECT 1 FROM status_store s WHERE s.station_id = i.station_id
                     AND s.snapshot_at = i.snapshot_at)"""
 
-STATION_DIM_UPSERT = _ACCEPTED + """, incoming AS (
+STATION_DIM_UPSERT = _ACCEPTED + """, picked AS (
   SELECT station_id, network, city, station_name, latitude, longitude, capacity,
          TIMESTAMPTZ '2026-05-01 00:00:00+00' AS updated_at
-  FROM accepted
-  WHERE station_id IS NOT NULL AND station_name IS NOT NULL AND latitude IS NOT NULL
-    AND longitude IS NOT NULL
+  FROM accepted WHERE station_id IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY snapshot_at DESC, ingest_seq) = 1
+), incoming AS (
+  SELECT * FROM picked
+  WHERE station_name IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
 )
 SELECT i.*, CASE WHEN i.station_id IN (SELECT station_id FROM station_store) THEN 'updated'
                  ELSE 'inserted' END AS change

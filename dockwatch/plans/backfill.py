@@ -39,11 +39,19 @@ def run_by_run_backfill(snapshots: DataFrame, store_dim: DataFrame, store_status
     runs = report.where("passed").select(*checks.RUN_KEYS)
     acc = snapshots.join(runs, list(checks.RUN_KEYS), "left_semi")
 
-    dim_in = acc.where(F.col("station_id").isNotNull() & F.col("station_name").isNotNull()
-                       & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    new_st = (_first_run(dim_in.select("station_id", *RUN_ORDER), ["station_id"])
-              .join(store_dim.select("station_id"), "station_id", "left_anti")
+    ids = acc.where(F.col("station_id").isNotNull())
+
+    def unknown(df: DataFrame) -> DataFrame:
+        return df.join(store_dim.select("station_id"), "station_id", "left_anti")
+
+    # A station id is new in the first accepted run that lists it ...
+    new_st = (unknown(_first_run(ids.select("station_id", *RUN_ORDER), ["station_id"]))
               .groupBy(*checks.RUN_KEYS).agg(F.count(F.lit(1)).alias("new_stations")))
+    # ... and enters the dimension in the first accepted run whose reading of it is complete.
+    complete = ids.where(F.col("station_name").isNotNull() & F.col("latitude").isNotNull()
+                         & F.col("longitude").isNotNull())
+    grown = (unknown(_first_run(complete.select("station_id", *RUN_ORDER), ["station_id"]))
+             .groupBy(*checks.RUN_KEYS).agg(F.count(F.lit(1)).alias("dim_growth")))
     keys = ["station_id", "snapshot_at"]
     fact_in = acc.where(F.col("station_id").isNotNull()).select("station_id", "network",
                                                                  "snapshot_at")
@@ -52,15 +60,16 @@ def run_by_run_backfill(snapshots: DataFrame, store_dim: DataFrame, store_status
                 .groupBy(*checks.RUN_KEYS).agg(F.count(F.lit(1)).alias("appended_snapshots")))
 
     per_run = (runs.join(new_st, list(checks.RUN_KEYS), "left")
+               .join(grown, list(checks.RUN_KEYS), "left")
                .join(appended, list(checks.RUN_KEYS), "left")
-               .fillna(0, ["new_stations", "appended_snapshots"])
+               .fillna(0, ["new_stations", "dim_growth", "appended_snapshots"])
                .withColumn("day", utc_date(F.col("snapshot_at"))))
     in_day = Window.partitionBy("day").orderBy(*RUN_ORDER) \
                    .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # Stored stations enter the prefix sum as a day before every real day.
     stored = store_dim.agg(F.count(F.lit(1)).alias("day_new")) \
                       .select(F.lit("0001-01-01").cast("date").alias("day"), "day_new")
-    day_tot = per_run.groupBy("day").agg(F.sum("new_stations").alias("day_new")) \
+    day_tot = per_run.groupBy("day").agg(F.sum("dim_growth").alias("day_new")) \
                      .unionByName(stored)
     before = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     day_prefix = day_tot.select("day", F.coalesce(F.sum("day_new").over(before), F.lit(0))
@@ -68,5 +77,5 @@ def run_by_run_backfill(snapshots: DataFrame, store_dim: DataFrame, store_status
     return (per_run.join(day_prefix, "day")
             .select("network", "snapshot_at", F.col("new_stations").cast("bigint"),
                     F.col("appended_snapshots").cast("bigint"),
-                    (F.col("earlier") + F.sum("new_stations").over(in_day))
+                    (F.col("earlier") + F.sum("dim_growth").over(in_day))
                     .cast("bigint").alias("stations_total")))

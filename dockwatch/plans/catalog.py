@@ -222,10 +222,8 @@ def _accepted_snapshots(spark, tables_dir):
 
 def station_dim_upsert(spark, tables_dir):
     wh = _warehouse(spark, "dim-upsert", tables_dir, ("station_dim",))
-    acc = _accepted_snapshots(spark, tables_dir).where(
-        F.col("station_name").isNotNull() & F.col("latitude").isNotNull()
-        & F.col("longitude").isNotNull())
-    incoming = merge.stamp(readings.latest_first_reading(acc), AS_OF)
+    incoming = merge.stamp(readings.complete_dimension(
+        readings.latest_first_reading(_accepted_snapshots(spark, tables_dir))), AS_OF)
     changes = wh.upsert("station_dim", incoming)
     stored = wh.read("station_dim")
     return (stored.join(changes, "station_id", "left")

@@ -103,10 +103,8 @@ def station_etl(wh: Warehouse, payloads: DataFrame, networks: DataFrame,
         payloads.join(report.where("passed").select("fetch_id"), "fetch_id", "left_semi"))
     wh.insert_absent("raw_payload", archived)
 
-    dim_in = merge.stamp(
-        readings.latest_first_reading(
-            accepted.where(F.col("station_name").isNotNull() & F.col("latitude").isNotNull()
-                           & F.col("longitude").isNotNull())), as_of)
+    dim_in = merge.stamp(readings.complete_dimension(readings.latest_first_reading(accepted)),
+                         as_of)
     dim_changes = wh.upsert("station_dim", dim_in)
 
     fact_in = accepted.where(F.col("station_id").isNotNull()).select(*readings.SNAPSHOT_COLUMNS)

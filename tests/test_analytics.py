@@ -162,3 +162,17 @@ def test_scale_conf_sizes_partitions_from_input():
     conf = scale_conf(100 * (1 << 40), cores=8000)
     assert int(conf["spark.sql.shuffle.partitions"]) == 409600
     assert scale_conf(1 << 20, cores=8)["spark.sql.shuffle.partitions"] == "16"
+
+
+def test_backfill_counts_new_ids_but_grows_dimension_only_with_complete_rows(spark):
+    a = run_of(99, snapshot="2026-08-15T10:01:00+00:00") + [
+        reading(99, "nameless", name=None, snapshot="2026-08-15T10:01:00+00:00", bikes="5",
+                docks="5")]
+    b = run_of(99, snapshot="2026-08-15T11:01:00+00:00") + [
+        reading(199, "nameless", snapshot="2026-08-15T11:01:00+00:00", bikes="5", docks="5")]
+    snaps = readings.derive(records(spark, a + b))
+    dim = spark.createDataFrame([], schemas.STATION_DIM)
+    status = spark.createDataFrame([], schemas.STATUS_FACT)
+    got = sorted((r["snapshot_at"].hour, r["new_stations"], r["stations_total"])
+                 for r in backfill.run_by_run_backfill(snaps, dim, status).collect())
+    assert got == [(10, 100, 99), (11, 0, 100)]

@@ -65,3 +65,11 @@ def test_dimension_keeps_first_reading_of_latest_run(spark):
     ])
     rows = readings.station_dimension(df).collect()
     assert [(r["station_id"], r["station_name"]) for r in rows] == [("a1", "First")]
+
+
+def test_snapshot_time_of_another_form_is_an_error(spark):
+    from py4j.protocol import Py4JJavaError
+    from pyspark.errors import PySparkException
+    df = records(spark, [reading(1, snapshot="2026-08-15 10:01")])
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        readings.station_parse_times(df).collect()

@@ -3,9 +3,8 @@ append-only writes.
 
 Every table is partitioned by a function of its key (the local date of a weather
 hour, the UTC date of a snapshot or payload, a hash bucket of a station id), so
-a merge reads and rewrites only the partitions its incoming rows touch.
-Partition pruning happens through a semi-join on the partition column, which
-Spark turns into dynamic partition pruning of the scan.
+a merge reads and rewrites only the partitions its incoming rows touch: the
+few partition values of a batch become a partition filter on the scan.
 
 Writes replace partitions with ``partitionOverwriteMode=dynamic``: new files are
 staged and swapped in at job commit, so a lost executor only retries tasks.  A
@@ -157,13 +156,15 @@ class Warehouse:
     def touched(self, name: str, incoming: DataFrame) -> DataFrame:
         """Stored rows of the partitions that ``incoming`` touches, with the partition column.
 
-        The distinct partition values of the incoming rows are few (days or
-        buckets), so the semi-join broadcasts them and prunes the scan.
+        The distinct partition values of a batch are few (days, months or hash
+        buckets; at most one per day of the batch's time span), so they are
+        collected and applied as a partition filter: the scan lists and reads only
+        those partitions (``PartitionFilters`` in the plan).
         """
         spec = SPECS[name]
-        parts = self.with_partition(name, incoming).select(spec.partition).distinct()
-        return self.read(name, keep_partition=True).join(F.broadcast(parts), spec.partition,
-                                                         "left_semi")
+        values = [r[0] for r in self.with_partition(name, incoming).select(spec.partition)
+                  .distinct().collect()]
+        return self.read(name, keep_partition=True).where(F.col(spec.partition).isin(values))
 
     def _balanced(self, name: str, rows: DataFrame) -> DataFrame:
         """Rows with their partition column, rebalanced so that AQE writes files of the

@@ -57,15 +57,18 @@ def _gate(spark, tables_dir):
 
 # ------------------------------------------------------------------------ sources
 def forecast_decode(spark, tables_dir):
+    """Hourly rows of every decodable forecast fetch, one per array element."""
     return _decoded(spark, tables_dir)
 
 
 def forecast_union_locations(spark, tables_dir):
+    """Decoded forecasts of the configured locations, repeats kept, with site coordinates."""
     return forecast.forecast_union_locations(_decoded(spark, tables_dir),
                                              _t(spark, tables_dir, "forecast_sites"))
 
 
 def forecast_quarantine(spark, tables_dir):
+    """Undecodable forecast fetches with their reason, written to a quarantine table."""
     wh = _warehouse(spark, "quarantine")
     wh.insert_absent("forecast_quarantine",
                      forecast.forecast_quarantine(_t(spark, tables_dir, "forecast_payloads")))
@@ -73,11 +76,13 @@ def forecast_quarantine(spark, tables_dir):
 
 
 def station_decode(spark, tables_dir):
+    """One loose reading per listed station of every readable station fetch."""
     return station_feed.station_decode(_t(spark, tables_dir, "station_payloads"),
                                        _t(spark, tables_dir, "bike_networks"))
 
 
 def feed_metadata(spark, tables_dir):
+    """Network name, listed station count and payload of every station fetch."""
     return station_feed.feed_metadata(_t(spark, tables_dir, "station_payloads"))
 
 
@@ -101,88 +106,109 @@ def warehouse_init(spark, tables_dir):
 
 # ------------------------------------------------------------------------ weather
 def weather_parse_times(spark, tables_dir):
+    """Forecast hours parsed strictly to wall-clock timestamps."""
     return weather.weather_parse_times(_decoded(spark, tables_dir))
 
 
 def weather_dedup_last(spark, tables_dir):
+    """The last-arriving forecast row per city and local hour."""
     return weather.weather_dedup_last(_decoded(spark, tables_dir))
 
 
 def weather_rain_flag(spark, tables_dir):
+    """Rain flag of every decoded forecast hour."""
     return weather.weather_rain_flag(_decoded(spark, tables_dir))
 
 
 def weather_calendar(spark, tables_dir):
+    """Weekday name and hour of every decoded forecast hour."""
     return weather.weather_calendar(_decoded(spark, tables_dir))
 
 
 def weather_demand_score(spark, tables_dir):
+    """Demand score of every decoded forecast hour."""
     return weather.weather_demand_score(_decoded(spark, tables_dir))
 
 
 def weather_fact(spark, tables_dir):
+    """The deduplicated hourly weather fact with rain flag, calendar and demand score."""
     return weather.weather_fact(_decoded(spark, tables_dir))
 
 
 # ----------------------------------------------------------------------- stations
 def station_parse_times(spark, tables_dir):
+    """Run time and source update time of every reading, as instants."""
     return readings.station_parse_times(_readings(spark, tables_dir))
 
 
 def station_coerce_counts(spark, tables_dir):
+    """Capacity and availability counts of every reading, as integers."""
     return readings.station_coerce_counts(_readings(spark, tables_dir))
 
 
 def station_occupancy(spark, tables_dir):
+    """Occupancy of every reading, one decimal, ties to even."""
     return readings.station_occupancy(_readings(spark, tables_dir))
 
 
 def station_state(spark, tables_dir):
+    """Availability state of every reading."""
     return readings.station_state(_readings(spark, tables_dir))
 
 
 def station_dimension(spark, tables_dir):
+    """Current attributes per station from the first reading of its latest run."""
     return readings.station_dimension(_readings(spark, tables_dir))
 
 
 def station_snapshots(spark, tables_dir):
+    """The availability snapshot of every reading, duplicates kept."""
     return readings.station_snapshots(_readings(spark, tables_dir))
 
 
 # ------------------------------------------------------------------------- checks
 def check_non_empty(spark, tables_dir):
+    """Whether the weather and station feeds yield any record."""
     return checks.check_non_empty(_decoded(spark, tables_dir), _readings(spark, tables_dir))
 
 
 def check_min_stations(spark, tables_dir):
+    """Per run: readings against the minimum count."""
     return checks.check_min_stations(checks.run_stats(_snapshots(spark, tables_dir)))
 
 
 def check_non_negative(spark, tables_dir):
+    """Per run: readings with negative counts or occupancy."""
     return checks.check_non_negative(checks.run_stats(_snapshots(spark, tables_dir)))
 
 
 def check_duplicate_keys(spark, tables_dir):
+    """Per run: readings repeating a station."""
     return checks.check_duplicate_keys(checks.run_stats(_snapshots(spark, tables_dir)))
 
 
 def check_freshness(spark, tables_dir):
+    """Per run: age of the newest source update against the staleness limit."""
     return checks.check_freshness(checks.run_stats(_snapshots(spark, tables_dir)))
 
 
 def quality_summary(spark, tables_dir):
+    """Per run: readings, empty and full stations and mean occupancy."""
     return checks.quality_summary(checks.run_stats(_snapshots(spark, tables_dir)))
 
 
 def quality_gate(spark, tables_dir):
+    """Verdict per run: first failing check or the quality summary."""
     return _gate(spark, tables_dir)
 
 
 def check_not_null(spark, tables_dir):
+    """Missing values of each required reading column."""
     return checks.check_not_null(_readings(spark, tables_dir))
 
 
 def check_foreign_key(spark, tables_dir):
+    """Stations in the readings that the stored dimension does not know."""
     return checks.check_foreign_key(_snapshots(spark, tables_dir),
                                     _t(spark, tables_dir, "station_store"))
 
@@ -197,16 +223,19 @@ def gate_quarantine(spark, tables_dir):
 
 
 def feed_gate_report(spark, tables_dir):
+    """Gate verdict of every landed station fetch, unreadable and empty ones included."""
     return feeds.feed_gate_report(_t(spark, tables_dir, "station_payloads"),
                                   _t(spark, tables_dir, "bike_networks"))
 
 
 def network_gate_pass_rate(spark, tables_dir):
+    """Per network: accepted runs and rejections by first failing check."""
     return feeds.network_gate_pass_rate(_gate(spark, tables_dir))
 
 
 # ------------------------------------------------------------------------- merges
 def weather_upsert(spark, tables_dir):
+    """The weather fact after upserting the landed forecasts, with the change per key."""
     wh = _warehouse(spark, "weather-upsert", tables_dir, ("weather_fact",))
     incoming = weather.complete_rows(jobs.weather_winners(_t(spark, tables_dir,
                                                              "forecast_payloads")))
@@ -221,6 +250,7 @@ def _accepted_snapshots(spark, tables_dir):
 
 
 def station_dim_upsert(spark, tables_dir):
+    """The station dimension after a type-1 update from accepted runs, with each change."""
     wh = _warehouse(spark, "dim-upsert", tables_dir, ("station_dim",))
     incoming = merge.stamp(readings.complete_dimension(
         readings.latest_first_reading(_accepted_snapshots(spark, tables_dir))), AS_OF)
@@ -231,6 +261,7 @@ def station_dim_upsert(spark, tables_dir):
 
 
 def snapshot_append(spark, tables_dir):
+    """The snapshot fact after appending unseen snapshots of accepted runs, with origins."""
     wh = _warehouse(spark, "snapshot-append", tables_dir, ("status_fact",))
     incoming = _accepted_snapshots(spark, tables_dir).where(F.col("station_id").isNotNull()) \
         .select(*readings.SNAPSHOT_COLUMNS)
@@ -242,6 +273,7 @@ def snapshot_append(spark, tables_dir):
 
 
 def payload_archive(spark, tables_dir):
+    """The archive of accepted station payloads, one per source and extraction time."""
     wh = _warehouse(spark, "archive")
     payloads = _t(spark, tables_dir, "station_payloads")
     report = feeds.fetch_gate(payloads, _t(spark, tables_dir, "bike_networks"),
@@ -253,6 +285,7 @@ def payload_archive(spark, tables_dir):
 
 # -------------------------------------------------------------------------- marts
 def stg_weather(spark, tables_dir):
+    """Staging view of the stored weather fact."""
     return marts.stg_weather(_t(spark, tables_dir, "weather_store"))
 
 
@@ -261,136 +294,167 @@ def _status_dim(spark, tables_dir):
 
 
 def stg_station_status(spark, tables_dir):
+    """Staging view of snapshots with current station name and city."""
     return marts.stg_station_status(*_status_dim(spark, tables_dir))
 
 
 def city_daily_demand(spark, tables_dir):
+    """Daily demand signal, precipitation and rainy hours per city."""
     return marts.city_daily_demand(_t(spark, tables_dir, "weather_store"))
 
 
 def station_latest_status(spark, tables_dir):
+    """Newest joined snapshot of every station."""
     return marts.station_latest_status(*_status_dim(spark, tables_dir))
 
 
 def station_history(spark, tables_dir):
+    """Snapshot history with current station attributes, newest first."""
     return marts.station_history(*_status_dim(spark, tables_dir))
 
 
 def live_snapshot(spark, tables_dir):
+    """Rows of the single newest run."""
     return marts.live_snapshot(*_status_dim(spark, tables_dir))
 
 
 def live_kpis(spark, tables_dir):
+    """Headline numbers of the newest run."""
     return marts.live_kpis(live_snapshot(spark, tables_dir))
 
 
 def live_map_points(spark, tables_dir):
+    """Map points of the newest run."""
     return marts.live_map_points(live_snapshot(spark, tables_dir))
 
 
 def lowest_availability(spark, tables_dir):
+    """The live stations with the fewest bikes."""
     return marts.lowest_availability(live_snapshot(spark, tables_dir))
 
 
 def city_demand_series(spark, tables_dir, network_id: str = "velonor"):
+    """Hourly demand of the city of one network, in time order."""
     city = _t(spark, tables_dir, "bike_networks").where(F.col("network_id") == network_id)
     return marts.city_demand_series(_t(spark, tables_dir, "weather_store"), city)
 
 
 def live_snapshot_by_network(spark, tables_dir):
+    """Rows of each network's own newest run."""
     return marts.live_snapshot_by_network(*_status_dim(spark, tables_dir))
 
 
 def live_bikes_rollup(spark, tables_dir):
+    """Live bikes and docks per city and network, per city and overall."""
     status, dim = _status_dim(spark, tables_dir)
     return marts.live_bikes_rollup(marts.live_snapshot_by_network(status, dim), dim)
 
 
 # ------------------------------------------------------------------------ history
 def repeatedly_empty(spark, tables_dir):
+    """Stations repeatedly empty in the same local time slot."""
     return history.repeatedly_empty(_t(spark, tables_dir, "status_store"))
 
 
 def station_hourly_profile(spark, tables_dir):
+    """Typical availability of each station by local hour."""
     return history.station_hourly_profile(_t(spark, tables_dir, "status_store"))
 
 
 def station_state_transitions(spark, tables_dir):
+    """Every change of a station's state between consecutive snapshots."""
     return history.station_state_transitions(_t(spark, tables_dir, "status_store"))
 
 
 def station_empty_streaks(spark, tables_dir):
+    """Maximal stretches of consecutive empty snapshots per station."""
     return history.station_empty_streaks(_t(spark, tables_dir, "status_store"))
 
 
 def station_turnover(spark, tables_dir):
+    """Daily bike turnover per station."""
     return history.station_turnover(_t(spark, tables_dir, "status_store"))
 
 
 def station_anomaly_alerts(spark, tables_dir):
+    """Snapshots far from the station's usual bike count at that local hour."""
     return history.station_anomaly_alerts(_t(spark, tables_dir, "status_store"))
 
 
 def network_daily_availability(spark, tables_dir):
+    """Daily runs, snapshots, state counts and occupancy per network."""
     return history.network_daily_availability(_t(spark, tables_dir, "status_store"))
 
 
 def ebike_share_daily(spark, tables_dir):
+    """Daily share of e-bikes among available bikes per network."""
     return history.ebike_share_daily(_t(spark, tables_dir, "status_store"))
 
 
 def capacity_drift(spark, tables_dir):
+    """Stations whose snapshots exceed today's capacity."""
     return history.capacity_drift(*_status_dim(spark, tables_dir))
 
 
 def rain_vs_availability(spark, tables_dir):
+    """Availability in rainy and dry hours per city."""
     status, dim = _status_dim(spark, tables_dir)
     return history.rain_vs_availability(status, dim, _t(spark, tables_dir, "weather_store"))
 
 
 def stale_source_stations(spark, tables_dir):
+    """Stations whose own update time lags the run time."""
     return history.stale_source_stations(_snapshots(spark, tables_dir))
 
 
 def station_attribute_changes(spark, tables_dir):
+    """Field-by-field differences between the feed's and the stored dimension."""
     return history.station_attribute_changes(readings.station_dimension(_readings(spark,
                                                                                   tables_dir)),
                                              _t(spark, tables_dir, "station_store"))
 
 
 def distinct_stations_approx(spark, tables_dir):
+    """Approximate distinct reporting stations per network and day."""
     return approx.distinct_stations_approx(_snapshots(spark, tables_dir))
 
 
 def occupancy_quantiles_approx(spark, tables_dir):
+    """Approximate median and 90th percentile occupancy per network."""
     return approx.occupancy_quantiles_approx(_t(spark, tables_dir, "status_store"))
 
 
 def station_neighbors(spark, tables_dir):
+    """Pairs of stations within walking distance."""
     return spatial.station_neighbors(_t(spark, tables_dir, "station_store"))
 
 
 def station_clusters(spark, tables_dir):
+    """Clusters of stations linked by short hops."""
     return spatial.station_clusters(spark, _t(spark, tables_dir, "station_store"))
 
 
 def late_landings(spark, tables_dir):
+    """Fetches of either feed that landed long after extraction."""
     return feeds.late_landings(_t(spark, tables_dir, "forecast_payloads"),
                                _t(spark, tables_dir, "station_payloads"))
 
 
 def forecast_revisions(spark, tables_dir):
+    """How successive forecasts of one city and hour disagree."""
     return feeds.forecast_revisions(_decoded(spark, tables_dir))
 
 
 # --------------------------------------------------------------------------- jobs
 def weather_etl_run(spark, tables_dir):
+    """The weather job over the landed forecasts; returns the stored weather fact."""
     wh = _warehouse(spark, "weather-etl", tables_dir, ("weather_fact",))
     jobs.weather_etl(wh, _t(spark, tables_dir, "forecast_payloads"))
     return wh.read("weather_fact")
 
 
 def station_etl_run(spark, tables_dir):
+    """The station job over the landed station feeds; returns the stored snapshot fact."""
     wh = _warehouse(spark, "station-etl", tables_dir, ("station_dim", "status_fact"))
     jobs.station_etl(wh, _t(spark, tables_dir, "station_payloads"),
                      _t(spark, tables_dir, "bike_networks"), AS_OF)
@@ -398,6 +462,7 @@ def station_etl_run(spark, tables_dir):
 
 
 def hourly_etl_run(spark, tables_dir):
+    """Weather job then station job over one landing batch; returns the submitted counts."""
     wh = _warehouse(spark, "hourly-etl", tables_dir,
                     ("weather_fact", "station_dim", "status_fact"))
     w, s = jobs.hourly_etl(wh, _t(spark, tables_dir, "forecast_payloads"),
@@ -407,6 +472,7 @@ def hourly_etl_run(spark, tables_dir):
 
 
 def payload_replay(spark, tables_dir):
+    """The snapshot fact rebuilt from the landed payloads alone."""
     wh = _warehouse(spark, "replay")
     jobs.station_etl(wh, _t(spark, tables_dir, "station_payloads"),
                      _t(spark, tables_dir, "bike_networks"), AS_OF, "payload_replay")
@@ -414,6 +480,7 @@ def payload_replay(spark, tables_dir):
 
 
 def run_audit(spark, tables_dir, pipeline_name: str = "station_etl"):
+    """One audit row per station run with its gate outcome."""
     wh = _warehouse(spark, "audit")
     report = feeds.fetch_gate(_t(spark, tables_dir, "station_payloads"),
                               _t(spark, tables_dir, "bike_networks"), with_required=True)
@@ -422,6 +489,7 @@ def run_audit(spark, tables_dir, pipeline_name: str = "station_etl"):
 
 
 def marts_build(spark, tables_dir):
+    """Publishes the staging views, rebuilds both marts and returns their row counts."""
     wh = _warehouse(spark, "marts")
     status, dim = _status_dim(spark, tables_dir)
     return jobs.marts_build(wh, _t(spark, tables_dir, "weather_store"), status, dim,
@@ -429,6 +497,7 @@ def marts_build(spark, tables_dir):
 
 
 def run_by_run_backfill(spark, tables_dir):
+    """What each accepted run adds when runs are applied one at a time."""
     status, dim = _status_dim(spark, tables_dir)
     return backfill.run_by_run_backfill(_snapshots(spark, tables_dir), dim, status)
 
@@ -445,6 +514,7 @@ def _stream_setup(spark, purpose: str, tables_dir: str | None = None, seed=()):
 
 
 def live_status_stream(spark, tables_dir):
+    """Latest reading per station, kept by a stream over the readings."""
     from dockwatch.streaming import jobs as sjobs
     ensure_utc(spark)
     wh, ck = _stream_setup(spark, "live-stream")
@@ -452,6 +522,7 @@ def live_status_stream(spark, tables_dir):
 
 
 def gate_report_stream(spark, tables_dir):
+    """Gate verdict per run, kept by a stream over the readings."""
     from dockwatch.streaming import jobs as sjobs
     ensure_utc(spark)
     wh, ck = _stream_setup(spark, "gate-stream")
@@ -459,6 +530,7 @@ def gate_report_stream(spark, tables_dir):
 
 
 def empty_counts_stream(spark, tables_dir):
+    """Hourly empty and unavailable counts per network, kept by a stream."""
     from dockwatch.streaming import jobs as sjobs
     ensure_utc(spark)
     wh, ck = _stream_setup(spark, "counts-stream")
@@ -466,6 +538,7 @@ def empty_counts_stream(spark, tables_dir):
 
 
 def forecast_stream_latest(spark, tables_dir):
+    """Newest-landed forecast per city and hour, kept by a stream."""
     from dockwatch.streaming import jobs as sjobs
     ensure_utc(spark)
     wh, ck = _stream_setup(spark, "forecast-stream")
@@ -473,6 +546,7 @@ def forecast_stream_latest(spark, tables_dir):
 
 
 def incremental_ingest(spark, tables_dir):
+    """Streams both feeds into the warehouse; returns the snapshot fact."""
     from dockwatch.streaming import jobs as sjobs
     ensure_utc(spark)
     wh, ck = _stream_setup(spark, "ingest", tables_dir,
@@ -484,12 +558,14 @@ def incremental_ingest(spark, tables_dir):
 
 # ------------------------------------------------------------------------- models
 def empty_risk_model(spark, tables_dir):
+    """Chance that each station is empty at its next run."""
     from dockwatch.operators import models
     status, dim = _status_dim(spark, tables_dir)
     return models.empty_risk_model(status, dim, _t(spark, tables_dir, "weather_store"))
 
 
 def demand_forecast(spark, tables_dir):
+    """Occupancy forecast per station for the coming hours."""
     from dockwatch.operators import models
     status, dim = _status_dim(spark, tables_dir)
     return models.demand_forecast(status, dim, _t(spark, tables_dir, "weather_store"))

@@ -265,7 +265,7 @@ def snapshot_append(spark, tables_dir):
     wh = _warehouse(spark, "snapshot-append", tables_dir, ("status_fact",))
     incoming = _accepted_snapshots(spark, tables_dir).where(F.col("station_id").isNotNull()) \
         .select(*readings.SNAPSHOT_COLUMNS)
-    appended = wh.insert_absent("status_fact", incoming).select(
+    appended = wh.insert_absent("status_fact", incoming, keep=True).select(
         "station_id", "snapshot_at", F.lit("appended").alias("origin"))
     stored = wh.read("status_fact")
     return (stored.join(appended, ["station_id", "snapshot_at"], "left")

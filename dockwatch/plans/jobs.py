@@ -109,7 +109,7 @@ def station_etl(wh: Warehouse, payloads: DataFrame, networks: DataFrame,
 
     fact_in = accepted.where(F.col("station_id").isNotNull()).select(*readings.SNAPSHOT_COLUMNS)
     submitted = fact_in.count()
-    appended = wh.insert_absent("status_fact", fact_in)
+    appended = wh.insert_absent("status_fact", fact_in, keep=True)
     snaps.unpersist()
     log.info("snapshot rows submitted: %d", submitted)
     return StationLoad(report, submitted, appended, dim_changes)

@@ -198,18 +198,22 @@ class Warehouse:
         self.replace_partitions(name, merged.drop("change"))
         return merged.where(F.col("change") != "kept").select(*spec.key, "change")
 
-    def insert_absent(self, name: str, incoming: DataFrame) -> DataFrame:
+    def insert_absent(self, name: str, incoming: DataFrame, keep: bool = False
+                      ) -> DataFrame | None:
         """Insert-if-absent: appends incoming rows whose key is not stored; stored rows win.
 
-        Returns the appended rows (checkpointed before the append, so that the
-        result does not change once they are stored).
+        Appending reads only the touched partitions' keys and never rewrites stored
+        files.  With ``keep`` the appended rows are checkpointed first and returned,
+        so the result does not change once they are stored.
         """
         spec = SPECS[name]
         cols = [f.name for f in spec.schema.fields]
         current = self.touched(name, incoming).select(*spec.key)
-        fresh = merge.new_rows(current, incoming.select(*cols), spec.key).checkpoint()
+        fresh = merge.new_rows(current, incoming.select(*cols), spec.key)
+        if keep:
+            fresh = fresh.checkpoint()
         self.append(name, fresh)
-        return fresh
+        return fresh if keep else None
 
     def keep_greatest(self, name: str, incoming: DataFrame, order: Sequence[Column]) -> None:
         """Per key keep the row that is greatest by ``order``, stored or incoming.

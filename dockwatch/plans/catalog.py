@@ -497,9 +497,14 @@ def marts_build(spark, tables_dir):
 
 
 def run_by_run_backfill(spark, tables_dir):
-    """What each accepted run adds when runs are applied one at a time."""
+    """What each accepted run adds when runs are applied one at a time; the warehouse is
+    left as one batch load of all accepted runs, which equals that sequence."""
     status, dim = _status_dim(spark, tables_dir)
-    return backfill.run_by_run_backfill(_snapshots(spark, tables_dir), dim, status)
+    snaps = _snapshots(spark, tables_dir)
+    report = backfill.run_by_run_backfill(snaps, dim, status).checkpoint()
+    wh = _warehouse(spark, "backfill", tables_dir, ("station_dim", "status_fact"))
+    jobs.load_accepted_runs(wh, snaps, checks.quality_gate(snaps), AS_OF)
+    return report
 
 
 # ---------------------------------------------------------------------- streaming

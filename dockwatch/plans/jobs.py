@@ -82,8 +82,8 @@ def station_etl(wh: Warehouse, payloads: DataFrame, networks: DataFrame,
     """Decode landed station feeds, gate every run, archive accepted payloads, upsert the
     dimension and append unseen snapshots - in that order, dimension before facts.
 
-    Rejected runs are recorded (gate report, run audit) and change no station table
-    or archive; rerunning the same input changes nothing.  With ``require_records`` a
+    Rejected runs are recorded (gate report, run audit; unreadable payloads also in
+    ``station_feed_quarantine``) and change no station table or archive; rerunning the same input changes nothing.  With ``require_records`` a
     batch that yields no reading at all stops the load (after the runs are recorded).
     """
     snaps = feeds.decoded_snapshots(payloads, networks).persist(StorageLevel.MEMORY_AND_DISK)
@@ -91,6 +91,9 @@ def station_etl(wh: Warehouse, payloads: DataFrame, networks: DataFrame,
                               freshness_limit=freshness_limit, with_required=True,
                               snapshots=snaps).checkpoint()
     wh.insert_absent("gate_report", report)
+    wh.insert_absent("station_feed_quarantine",
+                     report.where(F.col("message") == checks.MSG_UNREADABLE)
+                     .withColumn("reason", F.col("message")))
     wh.insert_absent("run_audit", run_audit(report, pipeline_name))
     for row in report.where(~F.col("passed")).select("network_id", "extracted_at", "message") \
                      .limit(20).collect():
@@ -199,3 +202,17 @@ def marts_build(wh: Warehouse, weather_fact: DataFrame, status: DataFrame,
         spark.read.parquet(path).createOrReplaceTempView(name)
         built.append((name, spark.table(name).count()))
     return spark.createDataFrame(built, "mart string, row_count bigint")
+
+
+def load_accepted_runs(wh: Warehouse, snapshots: DataFrame, report: DataFrame,
+                       as_of: datetime = DEFAULT_AS_OF) -> None:
+    """One batch load of the runs a gate report accepts: dimension upsert, then the
+    snapshot append.  Because stored rows win and each station takes its latest run,
+    this leaves the same tables as applying the runs one at a time in time order."""
+    acc = snapshots.join(report.where("passed").select(*checks.RUN_KEYS),
+                         list(checks.RUN_KEYS), "left_semi")
+    wh.upsert("station_dim", merge.stamp(
+        readings.complete_dimension(readings.latest_first_reading(
+            acc.where(F.col("station_id").isNotNull()))), as_of))
+    wh.insert_absent("status_fact", acc.where(F.col("station_id").isNotNull())
+                     .select(*readings.SNAPSHOT_COLUMNS))

@@ -32,6 +32,9 @@ QUARANTINE_FORECAST = schemas.struct(("fetch_id", schemas.L), ("city", schemas.S
                                      ("extracted_at", schemas.TS), ("reason", schemas.S))
 QUARANTINE_WEATHER = schemas.struct(*[(f.name, f.dataType) for f in schemas.WEATHER_FACT.fields],
                                     ("reason", schemas.S))
+QUARANTINE_STATION_FEED = schemas.struct(
+    ("fetch_id", schemas.L), ("source", schemas.S), ("network_id", schemas.S),
+    ("extracted_at", schemas.TS), ("reason", schemas.S))
 QUARANTINE_READING = schemas.struct(("fetch_id", schemas.L), ("position", schemas.I),
                                     ("network", schemas.S), ("snapshot_at", schemas.TS),
                                     ("station_id", schemas.S), ("reason", schemas.S))
@@ -96,6 +99,8 @@ SPECS: dict[str, TableSpec] = {
                              _month_of("extracted_at")),
     "forecast_quarantine": TableSpec(QUARANTINE_FORECAST, ("fetch_id",), "extracted_month",
                                      _month_of("extracted_at")),
+    "station_feed_quarantine": TableSpec(QUARANTINE_STATION_FEED, ("fetch_id",),
+                                         "extracted_month", _month_of("extracted_at")),
     "weather_quarantine": TableSpec(QUARANTINE_WEATHER, ("city", "observed_at", "extracted_at"),
                                     "observed_month",
                                     lambda: F.trunc(F.to_date("observed_at"), "month")),

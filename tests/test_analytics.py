@@ -128,6 +128,18 @@ def test_backfill_equals_applying_runs_one_at_a_time(spark):
         status = status.unionByName(app)
         want.append((run["snapshot_at"].isoformat(), new, n_app, dim.count()))
     assert got == sorted(want)
+    # One batch load of all accepted runs leaves the tables of the sequence.
+    import tempfile
+    from dockwatch.plans import jobs
+    from dockwatch.plans.warehouse import Warehouse
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/wh")
+    wh.replace_partitions("station_dim", store_dim)
+    wh.replace_partitions("status_fact", store_status)
+    jobs.load_accepted_runs(wh, snaps, checks.quality_gate(snaps), datetime(2026, 5, 1))
+    assert sorted(map(tuple, wh.read("station_dim").collect())) == \
+        sorted(map(tuple, dim.select(*wh.read("station_dim").columns).collect()))
+    assert sorted(map(tuple, wh.read("status_fact").collect())) == \
+        sorted(map(tuple, status.collect()))
 
 
 def test_day_split_sequences_equal_plain_windows(spark):

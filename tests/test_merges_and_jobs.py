@@ -155,12 +155,15 @@ def test_empty_station_batch_stops_only_the_station_load(spark, tmp_path):
     import pytest
     from dockwatch.operators import checks
     wh = _wh(spark, tmp_path)
+    # Truncated JSON, made up for the test.
     unreadable = station_payload_rows(spark, [(1, "dockfeed_villo", "villo",
                                                "2026-08-15T10:01:00+00:00",
                                                "2026-08-15T10:02:00+00:00", "{not json")])
     with pytest.raises(checks.QualityGateError, match="No bike-share station records"):
         jobs.station_etl(wh, unreadable, networks(spark), AS_OF)
     assert wh.read("run_audit").count() == 1
+    (q,) = wh.read("station_feed_quarantine").collect()
+    assert q["fetch_id"] == 1 and q["reason"] == "Unreadable station payload."
     p = forecast_payload(["2026-08-14T08:00"], [20.0], [0.0], [1])
     w, s = jobs.hourly_etl(wh, forecast_rows(spark, [(1, "Ghent", "2026-08-14T06:00:00+00:00",
                                                       "2026-08-14T06:01:00+00:00", p)]),

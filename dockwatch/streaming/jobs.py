@@ -70,11 +70,14 @@ def ledger_batch(wh: Warehouse, batch: DataFrame) -> DataFrame:
 
 def gate_report_batch(wh: Warehouse, batch: DataFrame, minimum: int = checks.MIN_STATIONS
                       ) -> None:
-    """Re-judge every run the batch touches on all of its readings in the ledger."""
+    """Re-judge every run the batch touches on all of its readings in the ledger.
+
+    The touched runs are joined without a broadcast hint: their number grows with the
+    batch, so the planner and AQE choose the join from the actual sizes.
+    """
     snaps = ledger_batch(wh, batch)
     runs = snaps.select(*checks.RUN_KEYS).distinct()
-    ledger = wh.touched("reading_ledger", snaps).join(F.broadcast(runs), list(checks.RUN_KEYS),
-                                                      "left_semi")
+    ledger = wh.touched("reading_ledger", snaps).join(runs, list(checks.RUN_KEYS), "left_semi")
     wh.upsert("run_gate", checks.gate(checks.run_stats(ledger), minimum))
 
 
@@ -99,7 +102,7 @@ def empty_counts_batch(wh: Warehouse, batch: DataFrame) -> None:
     windows = snaps.select("network", F.date_trunc("hour", "snapshot_at").alias("w")).distinct()
     ledger = (wh.touched("reading_ledger", snaps)
               .withColumn("w", F.date_trunc("hour", "snapshot_at"))
-              .join(F.broadcast(windows), ["network", "w"], "left_semi"))
+              .join(windows, ["network", "w"], "left_semi"))
     wh.upsert("empty_counts", hourly_counts(ledger))
 
 

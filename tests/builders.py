@@ -36,7 +36,7 @@ def decoded_rows(spark, rows):
         "precipitation_mm double, weather_code int, extracted_at timestamp, landed_at timestamp")
 
 
-def reading(seq, station="a1", *, network="villo", city="Brussels", name="Central", lat=50.8,
+def reading(seq, station="a1", *, network="ringcity", city="Brussels", name="Central", lat=50.8,
             lon=4.3, capacity="10", bikes="0", ebikes="0", docks="10", renting="true",
             returning="true", source="2026-08-15T10:00:00+00:00",
             snapshot="2026-08-15T10:01:00+00:00"):
@@ -48,14 +48,14 @@ def records(spark, rows):
     return spark.createDataFrame(rows, schemas.STATION_RECORDS)
 
 
-def run_of(n, snapshot="2026-08-15T10:01:00+00:00", network="villo", start=0, **kw):
+def run_of(n, snapshot="2026-08-15T10:01:00+00:00", network="ringcity", start=0, **kw):
     """``n`` readings of distinct stations in one run."""
     return [reading(start + i, f"s{start + i:04d}", network=network, snapshot=snapshot,
                     bikes="5", docks="5", **kw) for i in range(n)]
 
 
-def station_payload(stations, name="Villo", include_list=True) -> str:
-    net = {"id": "villo", "name": name}
+def station_payload(stations, name="Ring City", include_list=True) -> str:
+    net = {"id": "ringcity", "name": name}
     if include_list:
         net["stations"] = stations
     return json.dumps({"network": net})
@@ -78,7 +78,7 @@ def station_payload_rows(spark, rows):
 
 
 def networks(spark):
-    return spark.createDataFrame([("villo", "Villo", "Brussels", "dockfeed_villo", "BE")],
+    return spark.createDataFrame([("ringcity", "Ring City", "Brussels", "dockfeed_ringcity", "BE")],
                                  schemas.BIKE_NETWORKS)
 
 

@@ -104,7 +104,7 @@ def test_backfill_equals_applying_runs_one_at_a_time(spark):
     bad = run_of(10, snapshot="2026-08-15T12:01:00+00:00", start=900)
     snaps = readings.derive(records(spark, a + b + c + bad))
     store_dim = spark.createDataFrame(
-        [("s0000", "villo", "Brussels", "x", 1.0, 1.0, 1, datetime(2026, 1, 1, tzinfo=timezone.utc))],
+        [("s0000", "ringcity", "Brussels", "x", 1.0, 1.0, 1, datetime(2026, 1, 1, tzinfo=timezone.utc))],
         schemas.STATION_DIM)
     store_status = readings.derive(records(spark, run_of(5, snapshot="2026-08-15T11:01:00+00:00",
                                                          start=50))) \

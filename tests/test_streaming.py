@@ -85,11 +85,11 @@ def test_forecast_stream_equals_weather_fact(spark, tmp_path):
 def test_incremental_ingest_equals_batch_station_job(spark, tmp_path):
     b1 = [feed_station(i) for i in range(100)]
     b2 = [feed_station(i, free_bikes=0) for i in range(100)]
-    rows = [(1, "dockfeed_villo", "villo", "2026-08-15T10:01:00+00:00",
+    rows = [(1, "dockfeed_ringcity", "ringcity", "2026-08-15T10:01:00+00:00",
              "2026-08-15T10:02:00+00:00", station_payload(b1)),
-            (2, "dockfeed_villo", "villo", "2026-08-15T11:01:00+00:00",
+            (2, "dockfeed_ringcity", "ringcity", "2026-08-15T11:01:00+00:00",
              "2026-08-15T11:02:00+00:00", station_payload(b2[:50])),
-            (3, "dockfeed_villo", "villo", "2026-08-15T12:01:00+00:00",
+            (3, "dockfeed_ringcity", "ringcity", "2026-08-15T12:01:00+00:00",
              "2026-08-15T12:02:00+00:00", station_payload(b2))]
     land_s, land_f = tmp_path / "stations", tmp_path / "forecasts"
     for i, r in enumerate(rows):

@@ -204,8 +204,8 @@ RUN_BY_RUN_BACKFILL = stations_sql._SNAPSHOTS + stations_sql._RUNS + """, runs_o
                  LEFT JOIN app a ON r.network = a.network AND r.snapshot_at = a.snapshot_at
 )
 SELECT network, snapshot_at, new_stations, appended_snapshots,
-       (SELECT count(*) FROM station_store)
+       CAST((SELECT count(*) FROM station_store)
          + sum(dim_growth) OVER (ORDER BY snapshot_at, network
                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
-         AS stations_total
+         AS BIGINT) AS stations_total
 FROM per_run"""

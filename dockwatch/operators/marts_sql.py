@@ -22,7 +22,7 @@ LIVE_SNAPSHOT = _LIVE + "\nSELECT * FROM live"
 
 LIVE_KPIS = _LIVE + """
 SELECT max(snapshot_at) AS latest_at, count(*) AS live_stations,
-       coalesce(sum(available_bikes), 0) AS bikes_available,
+       CAST(coalesce(sum(available_bikes), 0) AS BIGINT) AS bikes_available,
        count(*) FILTER (WHERE available_bikes = 0) AS empty_stations
 FROM live"""
 
@@ -42,8 +42,8 @@ SELECT network, station_id, snapshot_at, station_name, available_bikes, availabl
 FROM h WHERE snapshot_at = (SELECT max(snapshot_at) FROM h h2 WHERE h2.network = h.network)"""
 
 LIVE_BIKES_ROLLUP = f"""WITH l AS ({LIVE_SNAPSHOT_BY_NETWORK})
-SELECT d.city, l.network, count(*) AS stations, sum(l.available_bikes) AS bikes,
-       sum(l.available_docks) AS docks, count(*) FILTER (WHERE l.available_bikes = 0) AS empty_stations
+SELECT d.city, l.network, count(*) AS stations, CAST(sum(l.available_bikes) AS BIGINT) AS bikes,
+       CAST(sum(l.available_docks) AS BIGINT) AS docks, count(*) FILTER (WHERE l.available_bikes = 0) AS empty_stations
 FROM l JOIN station_store d ON l.station_id = d.station_id
 GROUP BY ROLLUP (d.city, l.network)"""
 
@@ -99,9 +99,9 @@ WITH d AS (
   FROM status_store
 )
 SELECT station_id, day, count(*) AS pairs,
-       coalesce(sum(-delta) FILTER (WHERE delta < 0), 0) AS bikes_taken,
-       coalesce(sum(delta) FILTER (WHERE delta > 0), 0) AS bikes_returned,
-       coalesce(sum(abs(delta)), 0) AS turnover
+       CAST(coalesce(sum(-delta) FILTER (WHERE delta < 0), 0) AS BIGINT) AS bikes_taken,
+       CAST(coalesce(sum(delta) FILTER (WHERE delta > 0), 0) AS BIGINT) AS bikes_returned,
+       CAST(coalesce(sum(abs(delta)), 0) AS BIGINT) AS turnover
 FROM d WHERE delta IS NOT NULL GROUP BY station_id, day"""
 
 STATION_ANOMALY_ALERTS = """
@@ -131,7 +131,8 @@ FROM status_store GROUP BY 1, 2"""
 
 EBIKE_SHARE_DAILY = """
 SELECT network, CAST(timezone('UTC', snapshot_at) AS DATE) AS day,
-       sum(available_bikes) AS bikes, sum(available_ebikes) AS ebikes,
+       CAST(sum(available_bikes) AS BIGINT) AS bikes,
+       CAST(sum(available_ebikes) AS BIGINT) AS ebikes,
        CASE WHEN sum(available_bikes) = 0 THEN NULL
             ELSE sum(available_ebikes) / sum(available_bikes) END AS ebike_share
 FROM status_store GROUP BY 1, 2"""

@@ -50,6 +50,15 @@ def numbered(df: DataFrame, *order: Column, name: str = "row_no", purpose: str =
             .drop("_place", "_part", "_before"))
 
 
+def one_per_key(rows: DataFrame, copies: str, keys: list[str]) -> DataFrame:
+    """``rows`` with one row per key, where column ``copies`` says how many rows share it.
+
+    Only rows that have copies are shuffled to drop them.
+    """
+    return rows.filter(F.col(copies) == 1).unionByName(
+        rows.filter(F.col(copies) > 1).dropDuplicates(keys))
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.Table]:
     """Cut sorted Arrow batches into tables of about ``rows`` rows that never split a key."""
     held: list[pa.RecordBatch] = []

@@ -106,8 +106,8 @@ def mix(docs: DataFrame) -> DataFrame:
     sized = saved(measured(docs), "sizes")
     wanted = saved(targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"))),
                    "targets")
-    plan = wanted.join(thresholds(sized, wanted).withColumnRenamed("source", "_source"),
-                       F.col("source").eqNullSafe(F.col("_source"))).drop("source")
+    plan = saved(wanted.join(thresholds(sized, wanted).withColumnRenamed("source", "_source"),
+                             F.col("source").eqNullSafe(F.col("_source"))).drop("source"), "plan")
     extra = ((F.col("place") < F.col("threshold"))
              | F.col("place").eqNullSafe(F.col("filler"))).cast("long")
     return (sized.join(plan, F.col("source").eqNullSafe(F.col("_source")))

@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwatch.llm import exact_dedup, mixing, packing, sharding
+from dockwatch.llm import exact_dedup, fingerprints, language, mixing, packing, sharding, warc
 from dockwatch.llm.common import read_corpus
+from dockwatch.session import new_work_dir
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,3 +42,23 @@ def balanced_shards(spark: SparkSession, tables_dir: str, shards: int = 24) -> D
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
                          "slot", F.lit(None).cast("int").alias("grown_shard"), "virtual_slot",
                          "map_version")
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of its edited text, compared with the next document."""
+    return fingerprints.compare_with_next(read_corpus(spark, tables_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every page to WARC archives in the shared work folder and read them back."""
+    path = new_work_dir(spark, "warc") + "/archives"
+    warc.write_archives(read_corpus(spark, tables_dir, "pages"), path)
+    return warc.page_report(warc.read_pages(spark, path))
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document (``doc_id``) and every web page (``page_id``)."""
+    docs = read_corpus(spark, tables_dir, "documents")
+    texts = language.from_documents(docs).unionByName(
+        language.from_pages(read_corpus(spark, tables_dir, "pages")))
+    return language.identify(texts, language.fit(docs))

@@ -8,6 +8,7 @@ no sequence has room is a remainder cut, so almost nothing is padded and no row
 
 from __future__ import annotations
 
+import functools
 import os
 import zlib
 from collections.abc import Callable, Iterable, Iterator
@@ -22,34 +23,60 @@ WINDOW_TOKENS = 1024 * SEQUENCE_TOKENS  # tokens packed together; more need more
 END_OF_DOCUMENT = 1
 QUADRATIC = 1 / 4096  # cost of a piece of n tokens: n + QUADRATIC * n * n
 CACHED_CHUNKS = 1_000_000
+MARKS = ".,;:!?*$%&#)"        # behind a word; the tokenizer splits them off as a run of their own
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
 
 
+@functools.lru_cache(maxsize=2)
 def chunk_encoder(tokenizer_json: str) -> Callable[[str], bytes]:
     """A function from a text to its token ids as little-endian unsigned 32-bit integers.
 
-    The tokenizer drops white space and never joins across it, so a text's ids are those of
-    its chunks between spaces and line ends; most chunks recur and are looked up.
+    The tokenizer drops white space and never joins across it, nor letters with the marks
+    behind them. So a text's ids are those of its chunks between spaces and line ends, most
+    of which recur and are looked up; a worker keeps what it knows for its next task.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    known: dict[str, bytes] = {"": b""}
+    chunks_known: dict[str, bytes] = {}
+    words_known: dict[str, bytes] = {"": b""}
+
+    def learn(words: list[str]) -> None:
+        letters = [w for w in words if w.lower().isalpha()]  # each stays one unit, so they can go together
+        if letters:
+            joined = tokenizer.encode(" ".join(letters), add_special_tokens=False)
+            data = np.array(joined.ids, "<u4").tobytes()
+            cuts = np.searchsorted(joined.word_ids, np.arange(len(letters) + 1)) * 4
+            for word, start, end in zip(letters, cuts.tolist(), cuts[1:].tolist()):
+                words_known[word] = data[start:end]
+        others = [w for w in words if not w.lower().isalpha()]
+        for word, e in zip(others, tokenizer.encode_batch(others, add_special_tokens=False)):
+            words_known[word] = np.array(e.ids, "<u4").tobytes()
+
+    def before_marks(chunk: str) -> str:
+        word = chunk.rstrip(MARKS)
+        return word if word[-1:].lower().isalnum() else chunk
 
     def encode(text: str) -> bytes:
         chunks = text.replace("\n", " ").split(" ")
-        new = [c for c in set(chunks) if c not in known]
+        new = {c for c in chunks if c not in chunks_known}
         if new:
-            if len(known) > CACHED_CHUNKS:
-                known.clear()
-                known[""] = b""
-                new = [c for c in set(chunks) if c]
-            for chunk, e in zip(new, tokenizer.encode_batch(new, add_special_tokens=False)):
-                known[chunk] = np.array(e.ids, "<u4").tobytes()
-        return b"".join(map(known.__getitem__, chunks))
+            if len(chunks_known) > CACHED_CHUNKS:
+                chunks_known.clear()
+                words_known.clear()
+                words_known[""] = b""
+                new = set(chunks)
+            parts = {c: before_marks(c) for c in new}
+            marks = {c[len(w):] for c, w in parts.items()}
+            missing = [w for w in {*parts.values(), *marks} if w not in words_known]
+            if missing:
+                learn(missing)
+            for chunk, word in parts.items():
+                chunks_known[chunk] = words_known[word] + words_known[chunk[len(word):]]
+        return b"".join(map(chunks_known.__getitem__, chunks))
 
     return encode
 

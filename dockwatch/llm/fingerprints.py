@@ -104,7 +104,7 @@ def successors(docs: DataFrame) -> DataFrame:
 
 def keyed(docs: DataFrame) -> DataFrame:
     body = F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"),
+    return docs.select(F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"),
                        F.xxhash64(body).alias("h"), body.alias("body"))
 
 
@@ -122,12 +122,12 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
         F.col("to_id").alias("id"), F.col("to_h").alias("h"), F.expr("left(body, lend)").alias("tail"))
     edited = F.concat(F.expr("left(body, n_chars - borrow)"), F.col("tail"))
     prints = saved(texts.join(links, ["id", "h"]).join(lent, ["id", "h"]).select(
-        "doc_id", "id", "h", "n_chars", "next_id", "next_h", fingerprint(F.col("body")).alias("own"),
+        "id", "h", "n_chars", "next_id", "next_h", fingerprint(F.col("body")).alias("own"),
         F.sha2(edited, 256).alias("edited_sha256"), fingerprint(edited).alias("edited")), "prints")
     following = prints.select(F.col("id").alias("next_id"), F.col("h").alias("next_h"),
                               F.col("own").alias("following")).dropDuplicates(["next_id", "next_h"])
     return prints.join(following, ["next_id", "next_h"]).select(
-        "doc_id", "n_chars", "edited_sha256", as_text(F.col("own")).alias("fingerprint"),
+        F.when(F.col("id") != LAST_ID, F.col("id")).alias("doc_id"), "n_chars", "edited_sha256", as_text(F.col("own")).alias("fingerprint"),
         as_text(F.col("edited")).alias("edited_fingerprint"),
         likeness(F.col("own"), F.col("edited")).alias("near_edited"),
         likeness(F.col("own"), F.col("following")).alias("near_next"))

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwatch.llm import exact_dedup, fingerprints, language, mixing, packing, sharding, warc
+from dockwatch.llm import (exact_dedup, fingerprints, language, mixing, near_dedup, packing,
+                           sharding, suffix_dedup, warc)
 from dockwatch.llm.common import read_corpus
 from dockwatch.session import new_work_dir
 
@@ -62,3 +63,13 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     texts = language.from_documents(docs).unionByName(
         language.from_pages(read_corpus(spark, tables_dir, "pages")))
     return language.identify(texts, language.fit(docs))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the class of near-duplicates it belongs to."""
+    return near_dedup.classes(read_corpus(spark, tables_dir, "documents")).drop("text_key")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with what is left of it without passages that occur earlier."""
+    return suffix_dedup.repeated_passages(read_corpus(spark, tables_dir, "documents")).drop("removed")

@@ -89,11 +89,10 @@ def alike(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> bool:
     n = min(len(a), len(b))
     if np.count_nonzero(a[:n] != b[:n]) + longest - n <= most:
         return True
-    both = np.sort(np.concatenate((np.unique(a), np.unique(b))))
-    common = both[1:][both[1:] == both[:-1]]
-    if max(len(a) - np.count_nonzero(np.isin(a, common)),
-           len(b) - np.count_nonzero(np.isin(b, common))) > most:
-        return False  # words the other text does not hold must all be edited
+    pairs = [x[1:].astype(np.uint64) * STEP + x[:-1] for x in (a, b)]
+    for own, other in (pairs, pairs[::-1]):  # an edit breaks two neighbouring pairs of words
+        if len(own) - np.count_nonzero(np.isin(own, other)) > 2 * most:
+            return False
     band = min(most, 8)
     while True:
         if banded_distance(a, b, band) <= most:
@@ -164,13 +163,12 @@ def classes(docs: DataFrame) -> DataFrame:
 def candidates(entries: DataFrame) -> DataFrame:
     """Distinct pairs ``src, dst`` of texts that share a sketch.
 
-    Each text is paired with the first text of its bucket and with the one before it, in an
-    order that differs from sketch to sketch; so a bucket gives pairs in proportion to its size
-    and similar texts, which share many buckets, meet in several of them.
+    Each text is paired with the first text of its bucket and with the one before it, so a
+    bucket gives pairs in proportion to its size. Similar texts share many buckets with
+    different neighbours and meet in several of them.
     """
-    place = F.xxhash64("text_key", "part")
-    bucket = Window.partitionBy("part", "value").orderBy("place", "text_key")
-    met = entries.withColumn("place", place).select(
+    bucket = Window.partitionBy("part", "value").orderBy("text_key")
+    met = entries.select(
         "text_key", F.first("text_key").over(bucket).alias("leader"),
         F.lag("text_key").over(bucket).alias("before"))
     return (met.filter("before IS NOT NULL")

@@ -79,8 +79,8 @@ def sketches(words: np.ndarray) -> np.ndarray:
 def alike(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> bool:
     """Whether the edit distance of two word sequences leaves ``similarity`` of the longer one.
 
-    The alignment runs in a band that widens up to the most edits allowed; any band's
-    distance is an upper bound, so most pairs are settled in a narrow one.
+    The alignment runs in a narrow band first and then in one as wide as the most edits
+    allowed; any band's distance is an upper bound, so most pairs are settled early.
     """
     longest = max(len(a), len(b))
     most = int((1 - similarity) * longest + 1e-9)
@@ -93,35 +93,46 @@ def alike(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> bool:
     for own, other in (pairs, pairs[::-1]):  # an edit breaks two neighbouring pairs of words
         if len(own) - np.count_nonzero(np.isin(own, other)) > 2 * most:
             return False
-    band = min(most, 8)
-    while True:
-        if banded_distance(a, b, band) <= most:
+    for band in sorted({min(most, 16), most}):
+        if banded_distance(a, b, band, most) <= most:
             return True
-        if band == most:
-            return False
-        band = min(most, band * 4)
+    return False
+
 
+def banded_distance(a: np.ndarray, b: np.ndarray, band: int, most: int) -> int:
+    """Edit distance of ``a`` and ``b`` over alignments that stay within ``band`` places of the
+    diagonal, or ``most + 1`` if it is above ``most``.
 
-def banded_distance(a: np.ndarray, b: np.ndarray, band: int) -> int:
-    """Edit distance of ``a`` and ``b`` over alignments that stay within ``band`` places of
-    the diagonal; exact if it is at most ``band``."""
-    far = len(a) + len(b) + 1
+    With each further edit the alignment reaches further on every diagonal of the band, and
+    then runs on over equal words. Runs are looked up block by block, so memory stays bounded.
+    """
     shift = np.arange(-band, band + 1)
-    after = band + max(0, len(a) - len(b))
-    padded = np.concatenate((np.zeros(band, b.dtype), b, np.zeros(after, b.dtype)))
-    row = np.where(shift >= 0, shift, far)  # before any word of a: insert words of b
-    row[shift > len(b)] = far
-    for i in range(1, len(a) + 1):
-        column = i + shift
-        replaced = row + (padded[i - 1:i + 2 * band] != a[i - 1])
-        replaced[column < 1] = far
-        removed = np.append(row[1:], far) + 1
-        best = np.minimum(replaced, removed)
-        best[(column < 0) | (column > len(b))] = far
-        row = np.minimum.accumulate(best - shift) + shift  # inserting runs on from the left
-        row[(column < 0) | (column > len(b))] = far
-    end = len(b) - len(a)
-    return int(row[end + band]) if abs(end) <= band else far
+    end = band + len(b) - len(a)
+    if not 0 <= end < len(shift):
+        return most + 1
+    limit = np.minimum(len(a), len(b) - shift)  # where a diagonal leaves the texts
+    reach = np.full(len(shift), -1)
+    reach[band] = 0
+    for edits in range(most + 1):
+        if edits:
+            inserted = np.concatenate(([-1], reach[:-1]))
+            removed = np.concatenate((reach[1:], [-1]))
+            reach = np.maximum(inserted, np.maximum(reach, removed) + (np.maximum(reach, removed) >= 0))
+            reach = np.where((reach + shift >= 0) & (reach >= 0), np.minimum(reach, limit), -1)
+        running = np.flatnonzero((reach >= 0) & (reach < limit))
+        width = 8
+        while len(running):  # run on over equal words, in growing steps
+            at = reach[running, None] + np.arange(width)
+            inside = at < limit[running, None]
+            same = inside & (a[np.where(inside, at, 0)]
+                             == b[np.where(inside, at + shift[running, None], 0)])
+            steps = np.where(same.all(1), width, same.argmin(1))
+            reach[running] += steps
+            running = running[steps == width]
+            width = min(width * 2, 1024)
+        if reach[end] >= len(a):
+            return edits
+    return most + 1
 
 
 def classes(docs: DataFrame) -> DataFrame:
@@ -149,7 +160,7 @@ def classes(docs: DataFrame) -> DataFrame:
     entries = saved(one_each.select("text_key", F.posexplode("sketch").alias("part", "value")),
                     "sketches")
     pairs = saved(candidates(entries), "candidates")
-    links = verified(texts, pairs)
+    links = starred(verified(texts, pairs))
     labels = connected_components(
         docs.sparkSession, members.select(F.col("text_key").alias("id")).distinct(),
         links.select("src", "dst").unionByName(links.select(F.col("dst").alias("src"),
@@ -177,6 +188,14 @@ def candidates(entries: DataFrame) -> DataFrame:
             .distinct())
 
 
+def starred(links: DataFrame) -> DataFrame:
+    """Links between the same texts as ``links``, directly or over others, but fewer: whatever
+    links to a text is linked to the smallest one among them instead."""
+    centre = F.min("src").over(Window.partitionBy("dst"))
+    return (links.select(F.explode(F.array("src", "dst")).alias("dst"), centre.alias("src"))
+            .filter("src != dst").distinct())
+
+
 def verified(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """The ``pairs`` whose texts align. Texts travel as 32-bit word hashes."""
     def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,6 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
 def half_even(col: Column, digits: int = 0) -> Column:
     """Round to ``digits`` decimals with ties to the even neighbour (98.5 -> 98)."""
     return F.bround(col, digits)
@@ -16,9 +19,11 @@ def loose_int(text: Column) -> Column:
 
     ``'7.7'`` gives 7, ``'24.0'`` gives 24, ``'-1'`` stays -1; NULL, empty or
     non-numeric text gives 0.  Going through double is needed because a direct
-    cast of ``'7.7'`` to int is NULL.
+    cast of ``'7.7'`` to int is NULL; the pattern keeps out text such as ``'7d'``,
+    which the cast would take for a number.
     """
-    return F.coalesce(text.try_cast("double").try_cast("int"), F.lit(0))
+    number = F.when(F.trim(text).rlike(_NUMBER), text.try_cast("double"))
+    return F.coalesce(number.try_cast("int"), F.lit(0))
 
 
 def loose_flag(text: Column) -> Column:

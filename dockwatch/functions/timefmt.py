@@ -14,7 +14,7 @@ WEEKDAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday
 # Local hours that earn the commute bonus in the demand score.
 COMMUTE_HOURS = (7, 8, 9, 16, 17, 18)
 
-_OFFSET_SUFFIX = r"(Z|z|[+-]\d{2}(:?\d{2})?)$"
+_LAST_SECOND = 253_402_300_799  # end of the year 9999
 
 
 def parse_local_hour(text: Column) -> Column:
@@ -38,13 +38,14 @@ def parse_instant_strict(text: Column) -> Column:
 
 
 def parse_instant_lenient(text: Column) -> Column:
-    """ISO-8601 text ending in an offset or Z as that instant; digits (not 0) as epoch
-    seconds; NULL for anything else (NULL, empty, 0, junk)."""
+    """ISO-8601 date and time with an offset or Z as that instant; digits (not 0) as epoch
+    seconds up to the year 9999; NULL for anything else (NULL, empty, 0, a date or a time
+    alone, junk)."""
     t = F.trim(text)
     digits = t.rlike(r"^\d+$")
     epoch = t.try_cast("bigint")
-    return (F.when(digits & (epoch > 0), F.timestamp_seconds(epoch))
-            .when(t.rlike(_OFFSET_SUFFIX), F.try_to_timestamp(t)))
+    return (F.when(digits, F.when((epoch > 0) & (epoch <= _LAST_SECOND), F.timestamp_seconds(epoch)))
+            .when(t.rlike(_ISO_INSTANT), F.try_to_timestamp(t)))
 
 
 def weekday_name(local: Column) -> Column:

@@ -99,7 +99,7 @@ def lowest_availability(live: DataFrame, k: int = LOWEST_K) -> DataFrame:
 
 def city_demand_series(weather: DataFrame, city: DataFrame) -> DataFrame:
     """Demand by hour of the given city (a one-column frame), ascending; past and future alike."""
-    return (weather.join(F.broadcast(city.select("city").limit(1)), "city", "left_semi")
+    return (weather.join(city.select("city"), "city", "left_semi")
             .select("observed_at", "estimated_mobility_demand").orderBy("observed_at"))
 
 

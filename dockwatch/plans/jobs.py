@@ -95,9 +95,9 @@ def station_etl(wh: Warehouse, payloads: DataFrame, networks: DataFrame,
                      report.where(F.col("message") == checks.MSG_UNREADABLE)
                      .withColumn("reason", F.col("message")))
     wh.insert_absent("run_audit", run_audit(report, pipeline_name))
-    for row in report.where(~F.col("passed")).select("network_id", "extracted_at", "message") \
-                     .limit(20).collect():
-        log.warning("rejected run %s@%s: %s", row[0], row[1], row[2])
+    kind = F.regexp_replace("message", r"\d+(\.\d+)?", "N")
+    for row in report.where(~F.col("passed")).groupBy(kind.alias("kind")).count().collect():
+        log.warning("rejected runs: %s: %s", row[1], row[0])
     if require_records:
         checks.require_non_empty(snaps, checks.MSG_NO_STATIONS)
 

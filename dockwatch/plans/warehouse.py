@@ -206,6 +206,7 @@ class Warehouse:
     def insert_absent(self, name: str, incoming: DataFrame, keep: bool = False
                       ) -> DataFrame | None:
         """Insert-if-absent: appends incoming rows whose key is not stored; stored rows win.
+        Of incoming rows with one key the least by its columns, in their order, is stored.
 
         Appending reads only the touched partitions' keys and never rewrites stored
         files.  With ``keep`` the appended rows are checkpointed first and returned,
@@ -214,7 +215,8 @@ class Warehouse:
         spec = SPECS[name]
         cols = [f.name for f in spec.schema.fields]
         current = self.touched(name, incoming).select(*spec.key)
-        fresh = merge.new_rows(current, incoming.select(*cols), spec.key)
+        one_each = incoming.groupBy(*spec.key).agg(F.min(F.struct(*cols)).alias("row")).select("row.*")
+        fresh = merge.new_rows(current, one_each, spec.key)
         if keep:
             fresh = fresh.checkpoint()
         self.append(name, fresh)

@@ -53,18 +53,6 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast ``df`` only when it provably holds at most ``max_rows`` rows.
-
-    The bound is checked with a ``limit(max_rows + 1)`` count, which stops
-    early on a large input.  Above the bound the frame is returned unhinted
-    and the planner falls back to a shuffle join (or AQE's runtime choice).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def scale_conf(input_bytes: int, cores: int, target_partition_bytes: int = 256 << 20
                ) -> dict[str, str]:
     """Settings sized for a run over ``input_bytes`` of input on ``cores`` executor cores.

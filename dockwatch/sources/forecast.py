@@ -5,37 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockwatch import schemas
-from dockwatch.session import bounded_broadcast
+from dockwatch.functions.jsontext import with_body
 from dockwatch.sources.tables import distinct_fetches
 
-_BODY = schemas.FORECAST_BODY + ", _corrupt_record string"
 _ARRAYS = ("time", "temperature_2m", "precipitation", "weather_code")
+# Elements are read as text, so that one odd value does not hide the whole list.
+_BODY = f"hourly struct<{', '.join(f'{name}: array<string>' for name in _ARRAYS)}>"
 
 
 def _with_body(fetches: DataFrame) -> DataFrame:
-    return fetches.withColumn("_body", F.from_json("payload", _BODY))
+    return with_body(fetches, _BODY)
 
 
 def _reject_reason() -> Column:
-    """Why a parsed forecast body cannot be decoded, or NULL when it can.
-
-    ``from_json`` keeps malformed text in ``_corrupt_record``; it also puts a
-    valid non-object body there, which is a missing ``hourly`` rather than
-    invalid JSON, so only corrupt rows are parsed a second time to tell them apart.
-    """
-    body = F.col("_body")
-    hourly = body["hourly"]
-    arrays = [hourly[a] for a in _ARRAYS]
-    sizes = [F.size(a) for a in arrays]
-    missing = hourly.isNull()
+    """Why a forecast body cannot be decoded, or NULL when it can."""
+    arrays = [F.col("_body.hourly")[a] for a in _ARRAYS]
+    missing, unequal = F.lit(False), F.lit(False)
     for a in arrays:
         missing = missing | a.isNull()
-    unequal = F.lit(False)
-    for s in sizes[1:]:
-        unequal = unequal | (s != sizes[0])
-    return (F.when(body["_corrupt_record"].isNotNull() & F.try_parse_json("payload").isNull(),
-                   F.lit("invalid_json"))
+        unequal = unequal | (F.size(a) != F.size(arrays[0]))
+    return (F.when(~F.coalesce("_valid", F.lit(False)), F.lit("invalid_json"))
             .when(missing, F.lit("missing_hourly"))
             .when(unequal, F.lit("unequal_arrays")))
 
@@ -54,7 +43,7 @@ def forecast_decode(payloads: DataFrame) -> DataFrame:
 
     Copies of a fetch count once.  Fetches with invalid JSON, without the four
     arrays, or with arrays of unequal length give no rows (see
-    :func:`forecast_quarantine`).  Element values stay as they are, NULL included.
+    :func:`forecast_quarantine`).  NULL elements stay NULL, and so does text that is no number.
     """
     h = F.col("_body.hourly")
     zipped = F.arrays_zip(*[h[a].alias(a) for a in _ARRAYS])
@@ -64,9 +53,9 @@ def forecast_decode(payloads: DataFrame) -> DataFrame:
                     F.posexplode(zipped).alias("position", "e"))
             .select("fetch_id", "position", "city",
                     F.col("e.time").alias("observed_at"),
-                    F.col("e.temperature_2m").alias("temperature_c"),
-                    F.col("e.precipitation").alias("precipitation_mm"),
-                    F.col("e.weather_code").alias("weather_code"),
+                    F.col("e.temperature_2m").try_cast("double").alias("temperature_c"),
+                    F.col("e.precipitation").try_cast("double").alias("precipitation_mm"),
+                    F.col("e.weather_code").try_cast("double").try_cast("int").alias("weather_code"),
                     "extracted_at", "landed_at"))
 
 
@@ -74,6 +63,6 @@ def forecast_union_locations(decoded: DataFrame, sites: DataFrame) -> DataFrame:
     """Decoded rows of the configured locations only (exact city match), all repeats kept,
     with each site's coordinates.  ``sites`` is a small configuration table."""
     loc = sites.select("city", "latitude", "longitude").dropDuplicates(["city"])
-    return decoded.join(bounded_broadcast(loc), "city", "inner").select(
+    return decoded.join(loc, "city", "inner").select(
         "fetch_id", "position", "city", "observed_at", "temperature_c", "precipitation_mm",
         "weather_code", "extracted_at", "landed_at", "latitude", "longitude")

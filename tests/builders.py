@@ -36,10 +36,13 @@ def decoded_rows(spark, rows):
         "precipitation_mm double, weather_code int, extracted_at timestamp, landed_at timestamp")
 
 
-def reading(seq, station="a1", *, network="ringcity", city="Brussels", name="Central", lat=50.8,
-            lon=4.3, capacity="10", bikes="0", ebikes="0", docks="10", renting="true",
-            returning="true", source="2026-08-15T10:00:00+00:00",
-            snapshot="2026-08-15T10:01:00+00:00"):
+RUN = "2025-12-04T14:00:07.250000+00:00"
+
+
+def reading(seq, station="q7", *, network="ringcity", city="Aalst", name="Wharf Lane", lat=51.31,
+            lon=3.77, capacity="24", bikes="9", ebikes="4", docks="15", renting="1", returning="1",
+            source="1764856500", snapshot=RUN):
+    """An invented reading: 24 docks, 9 bikes, last updated 5.1 minutes before the run."""
     return (seq, network, city, station, name, lat, lon, capacity, bikes, ebikes, docks,
             renting, returning, source, snapshot)
 
@@ -48,7 +51,7 @@ def records(spark, rows):
     return spark.createDataFrame(rows, schemas.STATION_RECORDS)
 
 
-def run_of(n, snapshot="2026-08-15T10:01:00+00:00", network="ringcity", start=0, **kw):
+def run_of(n, snapshot=RUN, network="ringcity", start=0, **kw):
     """``n`` readings of distinct stations in one run."""
     return [reading(start + i, f"s{start + i:04d}", network=network, snapshot=snapshot,
                     bikes="5", docks="5", **kw) for i in range(n)]

@@ -98,15 +98,15 @@ def test_quantiles_within_one_percent_of_rank(spark):
 
 
 def test_backfill_equals_applying_runs_one_at_a_time(spark):
-    a = run_of(100, snapshot="2026-08-15T10:01:00+00:00")
-    b = run_of(100, snapshot="2026-08-15T11:01:00+00:00", start=50)
+    a = run_of(100, snapshot="2025-12-04T14:00:07.250000+00:00")
+    b = run_of(100, snapshot="2025-12-04T15:00:07.250000+00:00", start=50)
     c = run_of(100, snapshot="2026-08-16T01:01:00+00:00", start=120)
-    bad = run_of(10, snapshot="2026-08-15T12:01:00+00:00", start=900)
+    bad = run_of(10, snapshot="2025-12-04T16:00:07.250000+00:00", start=900)
     snaps = readings.derive(records(spark, a + b + c + bad))
     store_dim = spark.createDataFrame(
         [("s0000", "ringcity", "Brussels", "x", 1.0, 1.0, 1, datetime(2026, 1, 1, tzinfo=timezone.utc))],
         schemas.STATION_DIM)
-    store_status = readings.derive(records(spark, run_of(5, snapshot="2026-08-15T11:01:00+00:00",
+    store_status = readings.derive(records(spark, run_of(5, snapshot="2025-12-04T15:00:07.250000+00:00",
                                                          start=50))) \
         .select(*readings.SNAPSHOT_COLUMNS)
     got = sorted((r["snapshot_at"].isoformat(), r["new_stations"], r["appended_snapshots"],
@@ -177,11 +177,11 @@ def test_scale_conf_sizes_partitions_from_input():
 
 
 def test_backfill_counts_new_ids_but_grows_dimension_only_with_complete_rows(spark):
-    a = run_of(99, snapshot="2026-08-15T10:01:00+00:00") + [
-        reading(99, "nameless", name=None, snapshot="2026-08-15T10:01:00+00:00", bikes="5",
+    a = run_of(99, snapshot="2025-12-04T14:00:07.250000+00:00") + [
+        reading(99, "nameless", name=None, snapshot="2025-12-04T14:00:07.250000+00:00", bikes="5",
                 docks="5")]
-    b = run_of(99, snapshot="2026-08-15T11:01:00+00:00") + [
-        reading(199, "nameless", snapshot="2026-08-15T11:01:00+00:00", bikes="5", docks="5")]
+    b = run_of(99, snapshot="2025-12-04T15:00:07.250000+00:00") + [
+        reading(199, "nameless", snapshot="2025-12-04T15:00:07.250000+00:00", bikes="5", docks="5")]
     snaps = readings.derive(records(spark, a + b))
     dim = spark.createDataFrame([], schemas.STATION_DIM)
     status = spark.createDataFrame([], schemas.STATUS_FACT)

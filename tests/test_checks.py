@@ -22,7 +22,7 @@ def test_99_fails_and_100_passes(spark):
     r99 = gate_of(spark, run_of(99)).collect()[0]
     r100 = gate_of(spark, run_of(100)).collect()[0]
     assert not r99["passed"] and r99["message"] == "Expected at least 100 stations; received 99."
-    assert r100["passed"] and r100["message"] is None and r100["avg_occupancy_pct"] == 50.0
+    assert r100["passed"] and r100["message"] is None and r100["avg_occupancy_pct"] == 20.8
 
 
 def test_first_failure_only(spark):
@@ -49,8 +49,8 @@ def test_duplicate_count_treats_null_ids_as_one_key(spark):
 
 
 @pytest.mark.parametrize("source,passed", [
-    ("2026-08-15T07:01:00+00:00", True),        # 180 minutes
-    ("2026-08-15T07:00:30+00:00", False),       # 180.5 minutes
+    ("2025-12-04T11:00:07.250000+00:00", True),        # 180 minutes
+    ("2025-12-04T10:59:37.250000+00:00", False),       # 180.5 minutes
     (None, True),
 ])
 def test_freshness_boundary(spark, source, passed):
@@ -83,7 +83,7 @@ def test_not_null_and_foreign_key(spark):
     df = records(spark, rows)
     nn = {r["column_name"]: r["null_readings"] for r in checks.check_not_null(df).collect()}
     assert nn["station_id"] == 1 and nn["station_name"] == 1 and nn["network"] == 0
-    dim = spark.createDataFrame([("a1",)], "station_id string")
+    dim = spark.createDataFrame([("q7",)], "station_id string")
     fk = checks.check_foreign_key(readings.derive(df), dim).collect()
     assert [(r["station_id"], r["readings"]) for r in fk] == [("zz", 1)]
 

@@ -58,7 +58,7 @@ def test_incomplete_winner_is_quarantined(spark, tmp_path):
     assert wh.read("weather_quarantine").count() == 1
 
 
-def _station_batch(spark, n=100, fetch=1, extracted="2026-08-15T10:01:00+00:00", **over):
+def _station_batch(spark, n=100, fetch=1, extracted="2025-12-04T14:00:07.250000+00:00", **over):
     stations = [feed_station(i, **over) for i in range(n)]
     return station_payload_rows(spark, [(fetch, "dockfeed_ringcity", "ringcity", extracted,
                                          extracted, station_payload(stations))])
@@ -92,11 +92,11 @@ def test_rejected_run_leaves_station_tables_and_archive_untouched(spark, tmp_pat
 
 def test_unreadable_and_empty_feeds_are_reported(spark, tmp_path):
     rows = station_payload_rows(spark, [
-        (1, "dockfeed_ringcity", "ringcity", "2026-08-15T10:01:00+00:00", "2026-08-15T10:02:00+00:00",
+        (1, "dockfeed_ringcity", "ringcity", "2025-12-04T14:00:07.250000+00:00", "2025-12-04T14:01:07.250000+00:00",
          '{"network": {"id": "ringcity", "stations": [{"id": "x"'),
-        (2, "dockfeed_ringcity", "ringcity", "2026-08-15T11:01:00+00:00", "2026-08-15T11:02:00+00:00",
+        (2, "dockfeed_ringcity", "ringcity", "2025-12-04T15:00:07.250000+00:00", "2025-12-04T15:01:07.250000+00:00",
          station_payload([])),
-        (3, "dockfeed_ringcity", "ringcity", "2026-08-15T12:01:00+00:00", "2026-08-15T12:02:00+00:00",
+        (3, "dockfeed_ringcity", "ringcity", "2025-12-04T16:00:07.250000+00:00", "2025-12-04T16:01:07.250000+00:00",
          station_payload([], include_list=False))])
     from dockwatch.operators import feeds
     rep = {r["fetch_id"]: r for r in feeds.feed_gate_report(rows, networks(spark)).collect()}
@@ -110,16 +110,16 @@ def test_station_without_extra_is_unavailable_with_zero_capacity(spark):
     from dockwatch.operators import feeds
     s = feed_station(1)
     del s["extra"]
-    rows = station_payload_rows(spark, [(1, "dockfeed_ringcity", "ringcity", "2026-08-15T10:01:00+00:00",
-                                         "2026-08-15T10:02:00+00:00", station_payload([s]))])
+    rows = station_payload_rows(spark, [(1, "dockfeed_ringcity", "ringcity", "2025-12-04T14:00:07.250000+00:00",
+                                         "2025-12-04T14:01:07.250000+00:00", station_payload([s]))])
     (r,) = feeds.decoded_snapshots(rows, networks(spark)).collect()
     assert r["capacity"] == 0 and r["availability_state"] == "unavailable"
     assert r["source_updated_at"] is not None
 
 
 def test_replay_equals_successive_runs(spark, tmp_path):
-    b1 = _station_batch(spark, fetch=1, extracted="2026-08-15T10:01:00+00:00")
-    b2 = _station_batch(spark, fetch=2, extracted="2026-08-15T11:01:00+00:00", name="Renamed")
+    b1 = _station_batch(spark, fetch=1, extracted="2025-12-04T14:00:07.250000+00:00")
+    b2 = _station_batch(spark, fetch=2, extracted="2025-12-04T15:00:07.250000+00:00", name="Renamed")
     one = _wh(spark, tmp_path / "a")
     jobs.station_etl(one, b1, networks(spark), AS_OF)
     jobs.station_etl(one, b2, networks(spark), AS_OF)
@@ -157,8 +157,8 @@ def test_empty_station_batch_stops_only_the_station_load(spark, tmp_path):
     wh = _wh(spark, tmp_path)
     # Truncated JSON, made up for the test.
     unreadable = station_payload_rows(spark, [(1, "dockfeed_ringcity", "ringcity",
-                                               "2026-08-15T10:01:00+00:00",
-                                               "2026-08-15T10:02:00+00:00", "{not json")])
+                                               "2025-12-04T14:00:07.250000+00:00",
+                                               "2025-12-04T14:01:07.250000+00:00", "{not json")])
     with pytest.raises(checks.QualityGateError, match="No bike-share station records"):
         jobs.station_etl(wh, unreadable, networks(spark), AS_OF)
     assert wh.read("run_audit").count() == 1

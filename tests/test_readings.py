@@ -58,13 +58,13 @@ def test_lenient_source_times(spark):
 
 def test_dimension_keeps_first_reading_of_latest_run(spark):
     df = records(spark, [
-        reading(5, name="Old", snapshot="2026-08-15T09:01:00+00:00"),
-        reading(7, name="Second", snapshot="2026-08-15T10:01:00+00:00"),
-        reading(6, name="First", snapshot="2026-08-15T10:01:00+00:00"),
+        reading(5, name="Old", snapshot="2025-12-04T13:00:07.250000+00:00"),
+        reading(7, name="Second", snapshot="2025-12-04T14:00:07.250000+00:00"),
+        reading(6, name="First", snapshot="2025-12-04T14:00:07.250000+00:00"),
         reading(8, station=None, name="No id"),
     ])
     rows = readings.station_dimension(df).collect()
-    assert [(r["station_id"], r["station_name"]) for r in rows] == [("a1", "First")]
+    assert [(r["station_id"], r["station_name"]) for r in rows] == [("q7", "First")]
 
 
 def test_snapshot_time_of_another_form_is_an_error(spark):

@@ -1,27 +1,45 @@
-"""Reading stored tables with declared schemas, and the checked broadcast."""
+"""Reading stored tables with declared schemas, and strict decoding of landed payloads."""
 
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from dockwatch.plans import catalog
-from dockwatch.session import bounded_broadcast
+from dockwatch.functions.numeric import loose_int
+from dockwatch.functions.timefmt import parse_instant_lenient
+from dockwatch.sources import forecast
 from dockwatch.sources.tables import SchemaMismatch, read_checked
-from tests.builders import plan_text
+from tests.builders import forecast_payload, forecast_rows, plan_text
 from tests.conftest import scale_dir
 
 
-def test_broadcast_only_below_the_row_bound(spark):
-    small = spark.range(10).withColumnRenamed("id", "k")
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    probe = spark.range(100_000).withColumnRenamed("id", "k")
-    assert "BroadcastExchange" in plan_text(probe.join(bounded_broadcast(small, 100), "k"))
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        plan = plan_text(probe.join(bounded_broadcast(big, 100), "k"))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "BroadcastExchange" not in plan
+# Deliberately broken payloads, made up for the test, beside valid ones.
+GOOD = forecast_payload(["2025-12-04T17:00"], [4.5], [0.5], [61])
+
+
+@pytest.mark.parametrize("payload,reason", [
+    (GOOD, None), (GOOD.replace("[61]", "[61.0]"), None), (GOOD.replace("4.5", '"cold"'), None),
+    (GOOD + " trailing", "invalid_json"), (GOOD + GOOD, "invalid_json"), (GOOD + "," + GOOD, "invalid_json"),
+    (GOOD.replace("4.5", "NaN"), "invalid_json"), (GOOD.replace('"', "'"), "invalid_json"),
+    ("", "invalid_json"), ("[1]", "missing_hourly"), ('{"hourly": 3}', "missing_hourly"),
+    (GOOD.replace("[61]", "[61, 3]"), "unequal_arrays")])
+def test_only_valid_forecasts_are_decoded(spark, payload, reason):
+    at = "2025-12-04T14:00:00+00:00"
+    rows = forecast_rows(spark, [(1, "Aalst", at, at, payload)])
+    assert [r["reason"] for r in forecast.forecast_quarantine(rows).collect()] == ([reason] if reason else [])
+    decoded = forecast.forecast_decode(rows)
+    assert [r["weather_code"] for r in decoded.collect()] == ([] if reason else [61])
+    assert plan_text(decoded).count("from_json") <= 2  # once in the initial plan, once in the final
+
+
+def test_loose_counts_and_times(spark):
+    frame = spark.createDataFrame([("7d",), ("7.7",), ("1e1",), ("NaN",)], "v string")
+    assert [r[0] for r in frame.select(loose_int(F.col("v"))).collect()] == [0, 7, 10, 0]
+    odd = ["2025-12-04", "2025-12", "12:30:00Z", "20260815100000", "99999999999999999999"]
+    frame = spark.createDataFrame([(v,) for v in [*odd, "1764856500"]], "v string")
+    found = [r[0] for r in frame.select(parse_instant_lenient(F.col("v")).cast("string")).collect()]
+    assert found == [None] * 5 + ["2025-12-04 13:55:00"]
 
 
 def test_stored_schema_must_match_the_declared_one(spark, tmp_path):

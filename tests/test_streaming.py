@@ -21,8 +21,8 @@ def _land(df, folder, name):
 def _landing(spark, tmp_path):
     """Readings landed in three files: a run split over two files, a re-delivered row,
     and an older run (with a repeated station) landing after a newer one."""
-    late = "2026-08-15T09:01:00+00:00"
-    new = "2026-08-15T10:01:00+00:00"
+    late = "2025-12-04T13:00:07.250000+00:00"
+    new = "2025-12-04T14:00:07.250000+00:00"
     f1 = run_of(60, snapshot=new)
     f2 = run_of(40, snapshot=new, start=60) + [f1[0]]
     f3 = run_of(100, snapshot=late, start=1000) + [
@@ -85,12 +85,12 @@ def test_forecast_stream_equals_weather_fact(spark, tmp_path):
 def test_incremental_ingest_equals_batch_station_job(spark, tmp_path):
     b1 = [feed_station(i) for i in range(100)]
     b2 = [feed_station(i, free_bikes=0) for i in range(100)]
-    rows = [(1, "dockfeed_ringcity", "ringcity", "2026-08-15T10:01:00+00:00",
-             "2026-08-15T10:02:00+00:00", station_payload(b1)),
-            (2, "dockfeed_ringcity", "ringcity", "2026-08-15T11:01:00+00:00",
-             "2026-08-15T11:02:00+00:00", station_payload(b2[:50])),
-            (3, "dockfeed_ringcity", "ringcity", "2026-08-15T12:01:00+00:00",
-             "2026-08-15T12:02:00+00:00", station_payload(b2))]
+    rows = [(1, "dockfeed_ringcity", "ringcity", "2025-12-04T14:00:07.250000+00:00",
+             "2025-12-04T14:01:07.250000+00:00", station_payload(b1)),
+            (2, "dockfeed_ringcity", "ringcity", "2025-12-04T15:00:07.250000+00:00",
+             "2025-12-04T15:01:07.250000+00:00", station_payload(b2[:50])),
+            (3, "dockfeed_ringcity", "ringcity", "2025-12-04T16:00:07.250000+00:00",
+             "2025-12-04T16:01:07.250000+00:00", station_payload(b2))]
     land_s, land_f = tmp_path / "stations", tmp_path / "forecasts"
     for i, r in enumerate(rows):
         _land(station_payload_rows(spark, [r]), land_s, f"part-{i}")

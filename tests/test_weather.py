@@ -11,17 +11,17 @@ from dockwatch.sources import forecast
 from tests.builders import decoded_rows, forecast_payload, forecast_rows
 
 
-def test_last_arrival_wins_and_derives_demand(spark):
+def test_fact_keeps_the_newest_landing_of_each_hour(spark):
+    """A wet winter evening fetched three times, and a dry night hour fetched once."""
+    evening, night = "2025-12-04T17:00", "2025-12-05T03:00"
     rows = decoded_rows(spark, [
-        (1, 0, "Ghent", "2026-08-14T08:00", 18.0, 0.0, 1, "2026-08-14T06:00:00+00:00",
-         "2026-08-14T06:01:00+00:00"),
-        (2, 0, "Ghent", "2026-08-14T08:00", 19.0, 1.0, 61, "2026-08-14T06:05:00+00:00",
-         "2026-08-14T06:06:00+00:00")])
-    out = weather.weather_fact(rows).collect()
-    assert len(out) == 1
-    assert out[0]["is_rainy"] is True
-    assert out[0]["estimated_mobility_demand"] == 108.0
-    assert out[0]["day_of_week"] == "Friday" and out[0]["hour"] == 8
+        (31, 17, "Aalst", evening, 4.5, 0.0, 3, "2025-12-03T21:10:00+00:00", "2025-12-03T21:11:00+00:00"),
+        (33, 17, "Aalst", evening, 3.25, 2.5, 63, "2025-12-04T09:10:00+00:00", "2025-12-04T09:12:00+00:00"),
+        (32, 17, "Aalst", evening, 5.0, 0.5, 51, "2025-12-04T03:10:00+00:00", "2025-12-04T03:11:00+00:00"),
+        (33, 27, "Aalst", night, -1.5, 0.0, 0, "2025-12-04T09:10:00+00:00", "2025-12-04T09:12:00+00:00")])
+    found = {r["hour"]: (r["temperature_c"], r["is_rainy"], r["day_of_week"],
+                         r["estimated_mobility_demand"]) for r in weather.weather_fact(rows).collect()}
+    assert found == {17: (3.25, True, "Thursday", 90.0), 3: (-1.5, False, "Friday", 100.0)}
 
 
 def test_last_landing_wins_even_with_older_extraction(spark):

@@ -13,9 +13,9 @@ def distinct_stations_approx(snapshots: DataFrame, rsd: float = 0.01) -> DataFra
 
     ``approx_count_distinct`` keeps a fixed-size sketch per group, so memory does
     not grow with the number of stations; ``rsd`` is its relative standard deviation.
+    A day whose readings all lack a station id counts 0.
     """
-    return (snapshots.where(F.col("station_id").isNotNull())
-            .groupBy("network", utc_date(F.col("snapshot_at")).alias("day"))
+    return (snapshots.groupBy("network", utc_date(F.col("snapshot_at")).alias("day"))
             .agg(F.approx_count_distinct("station_id", rsd).alias("stations_approx")))
 
 

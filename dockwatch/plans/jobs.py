@@ -83,8 +83,10 @@ def station_etl(wh: Warehouse, payloads: DataFrame, networks: DataFrame,
     dimension and append unseen snapshots - in that order, dimension before facts.
 
     Rejected runs are recorded (gate report, run audit; unreadable payloads also in
-    ``station_feed_quarantine``) and change no station table or archive; rerunning the same input changes nothing.  With ``require_records`` a
-    batch that yields no reading at all stops the load (after the runs are recorded).
+    ``station_feed_quarantine``) and change no station table or archive; rerunning the same
+    input changes nothing.  Accepted runs enter the run audit last, once their rows are stored.
+    With ``require_records`` a batch that yields no reading at all stops the load (after the
+    rejected runs are recorded).
     """
     snaps = feeds.decoded_snapshots(payloads, networks).persist(StorageLevel.MEMORY_AND_DISK)
     report = feeds.fetch_gate(payloads, networks, minimum=minimum,
@@ -94,12 +96,17 @@ def station_etl(wh: Warehouse, payloads: DataFrame, networks: DataFrame,
     wh.insert_absent("station_feed_quarantine",
                      report.where(F.col("message") == checks.MSG_UNREADABLE)
                      .withColumn("reason", F.col("message")))
-    wh.insert_absent("run_audit", run_audit(report, pipeline_name))
+    audit = run_audit(report, pipeline_name)
+    wh.insert_absent("run_audit", audit.where("status = 'rejected'"))
     kind = F.regexp_replace("message", r"\d+(\.\d+)?", "N")
     for row in report.where(~F.col("passed")).groupBy(kind.alias("kind")).count().collect():
         log.warning("rejected runs: %s: %s", row[1], row[0])
     if require_records:
-        checks.require_non_empty(snaps, checks.MSG_NO_STATIONS)
+        try:
+            checks.require_non_empty(snaps, checks.MSG_NO_STATIONS)
+        except checks.QualityGateError:
+            snaps.unpersist()
+            raise
 
     accepted = accepted_readings(snaps, report)
     archived = merge.earliest_landing(
@@ -113,6 +120,7 @@ def station_etl(wh: Warehouse, payloads: DataFrame, networks: DataFrame,
     fact_in = accepted.where(F.col("station_id").isNotNull()).select(*readings.SNAPSHOT_COLUMNS)
     submitted = fact_in.count()
     appended = wh.insert_absent("status_fact", fact_in, keep=True)
+    wh.insert_absent("run_audit", audit.where("status = 'succeeded'"))
     snaps.unpersist()
     log.info("snapshot rows submitted: %d", submitted)
     return StationLoad(report, submitted, appended, dim_changes)
@@ -186,21 +194,22 @@ def marts_build(wh: Warehouse, weather_fact: DataFrame, status: DataFrame,
                 dimension: DataFrame, build_id: str) -> DataFrame:
     """Publish the staging views and rebuild both marts as whole tables.
 
-    Each mart is written to a fresh build folder and only then published (as a
-    view over that folder), so a failed build leaves the previous marts readable.
+    Both marts are written to fresh build folders before either is published (as a
+    view over its folder), so a failed build leaves both previous marts readable.
     Returns the row count of each mart.
     """
     spark = wh.spark
     marts.stg_weather(weather_fact).createOrReplaceTempView("stg_weather")
     marts.stg_station_status(status, dimension).createOrReplaceTempView("stg_station_status")
-    built = []
+    paths = {}
     for name, df in (("mart_city_daily_demand", marts.city_daily_demand(weather_fact)),
                      ("mart_station_latest_status",
                       marts.station_latest_status(status, dimension))):
-        path = f"{wh.root}/marts/{name}/build={build_id}"
-        df.write.mode("overwrite").parquet(path)
+        paths[name] = f"{wh.root}/marts/{name}/build={build_id}"
+        df.write.mode("overwrite").parquet(paths[name])
+    for name, path in paths.items():
         spark.read.parquet(path).createOrReplaceTempView(name)
-        built.append((name, spark.table(name).count()))
+    built = [(name, spark.table(name).count()) for name in paths]
     return spark.createDataFrame(built, "mart string, row_count bigint")
 
 
@@ -208,7 +217,8 @@ def load_accepted_runs(wh: Warehouse, snapshots: DataFrame, report: DataFrame,
                        as_of: datetime = DEFAULT_AS_OF) -> None:
     """One batch load of the runs a gate report accepts: dimension upsert, then the
     snapshot append.  Because stored rows win and each station takes its latest run,
-    this leaves the same tables as applying the runs one at a time in time order."""
+    this leaves the same tables as applying the runs one at a time in time order, except
+    for a station whose latest accepted reading has no name: one batch leaves it out."""
     acc = snapshots.join(report.where("passed").select(*checks.RUN_KEYS),
                          list(checks.RUN_KEYS), "left_semi")
     wh.upsert("station_dim", merge.stamp(

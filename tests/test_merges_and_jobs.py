@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+import pytest
+from pyspark.sql import functions as F
 
+from dockwatch import schemas
 from dockwatch.operators import merge
 from dockwatch.plans import jobs
 from dockwatch.plans.warehouse import Warehouse
@@ -183,3 +186,37 @@ def test_run_audit_rerun_adds_no_second_row(spark, tmp_path):
     assert row["status"] == "succeeded" and row["rows_loaded"] == 100
     assert len(row["run_id"]) == 36 and row["run_id"].count("-") == 4
     assert '"stations":100' in row["details"]
+
+
+def test_load_that_breaks_leaves_no_succeeded_run(spark, tmp_path, monkeypatch):
+    wh = _wh(spark, tmp_path)
+    insert = wh.insert_absent
+
+    def breaks_at_facts(table, *args, **kwargs):
+        if table == "status_fact":
+            raise OSError("disk full")
+        return insert(table, *args, **kwargs)
+
+    monkeypatch.setattr(wh, "insert_absent", breaks_at_facts)
+    with pytest.raises(OSError):
+        jobs.station_etl(wh, _station_batch(spark), networks(spark), AS_OF)
+    assert wh.read("run_audit").count() == 0
+    monkeypatch.undo()
+    jobs.station_etl(wh, _station_batch(spark), networks(spark), AS_OF)
+    assert [r["status"] for r in wh.read("run_audit").collect()] == ["succeeded"]
+
+
+def test_failed_mart_leaves_both_previous_marts(spark, tmp_path, monkeypatch):
+    wh = _wh(spark, tmp_path)
+    stored = [spark.createDataFrame([], schemas.TABLES[t])
+              for t in ("weather_store", "status_store", "station_store")]
+    monkeypatch.setattr(jobs.marts, "city_daily_demand", lambda *_: spark.range(3))
+    monkeypatch.setattr(jobs.marts, "station_latest_status", lambda *_: spark.range(4))
+    jobs.marts_build(wh, *stored, "first")
+    monkeypatch.setattr(jobs.marts, "city_daily_demand", lambda *_: spark.range(5))
+    monkeypatch.setattr(jobs.marts, "station_latest_status",
+                        lambda *_: spark.range(1).select(F.raise_error(F.lit("broken")).alias("id")))
+    with pytest.raises(Exception, match="broken"):
+        jobs.marts_build(wh, *stored, "second")
+    assert spark.table("mart_city_daily_demand").count() == 3
+    assert spark.table("mart_station_latest_status").count() == 4

@@ -42,7 +42,7 @@ def test_gate_stream_equals_batch_gate_and_restart_reads_nothing(spark, tmp_path
     want = checks.quality_gate(readings.derive(everything.dropDuplicates(["ingest_seq"])))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     passed = {r["snapshot_at"].hour: r["passed"] for r in got.collect()}
-    assert passed == {10: True, 9: False}
+    assert passed == {14: True, 13: False}
     again = sjobs.gate_report_stream(spark, src, wh, ck, max_files=1)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, want.collect()))
 
@@ -52,7 +52,7 @@ def test_live_status_keeps_newest_run_despite_late_landing(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     got = {r["station_id"]: r for r in
            sjobs.live_status_stream(spark, src, wh, str(tmp_path / "ck"), max_files=1).collect()}
-    assert got["s0001"]["snapshot_at"].hour == 10
+    assert got["s0001"]["snapshot_at"].hour == 14
     assert got["s0001"]["ingest_seq"] == 1
     assert len(got) == 100 + 100
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,13 +19,19 @@ def is_json(text: Column) -> Column:
             & F.try_variant_get(wrapped, "$[1]", "variant").isNull())
 
 
-def with_body(fetches: DataFrame, schema: str) -> DataFrame:
+def with_body(fetches: DataFrame, schema: str, verbatim: Sequence[str] = ()) -> DataFrame:
     """Add ``_valid`` and ``_body``, the payload parsed by ``schema`` (NULL if it is not JSON).
 
     The generator keeps the planner from copying the parse into every use of the body.
+    Numbers in the text fields named in ``verbatim`` are quoted first, so ``7.70`` stays
+    ``7.70``; the parser would write it anew as ``7.7``.
     """
+    text = F.col("payload")
+    if verbatim:
+        number = r'("(?:%s)"\s*:\s*)(-?\d[\d.eE+-]*)' % "|".join(verbatim)
+        text = F.regexp_replace(text, number, '$1"$2"')
     parsed = F.struct(is_json(F.col("payload")).alias("valid"),
-                      F.from_json("payload", schema).alias("body"))
+                      F.from_json(text, schema).alias("body"))
     return (fetches.select("*", F.explode(F.array(parsed)).alias("_parsed"))
             .withColumn("_valid", F.col("_parsed.valid"))
             .withColumn("_body", F.when(F.col("_parsed.valid"), F.col("_parsed.body")))

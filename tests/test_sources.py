@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from dockwatch.plans import catalog
 from dockwatch.functions.numeric import loose_int
 from dockwatch.functions.timefmt import parse_instant_lenient
-from dockwatch.sources import forecast
+from dockwatch.sources import forecast, station_feed
 from dockwatch.sources.tables import SchemaMismatch, read_checked
-from tests.builders import forecast_payload, forecast_rows, plan_text
+from tests.builders import (forecast_payload, forecast_rows, networks, plan_text,
+                            station_payload_rows)
 from tests.conftest import scale_dir
 
 
@@ -33,6 +34,18 @@ def test_only_valid_forecasts_are_decoded(spark, payload, reason):
     assert plan_text(decoded).count("from_json") <= 2  # once in the initial plan, once in the final
 
 
+def test_station_numbers_stay_as_written(spark):
+    # A made-up station whose name looks like a field of the feed.
+    payload = (r'{"network": {"stations": [{"id": "a", "name": "\"slots\": 3", "free_bikes": 7.70,'
+               r' "empty_slots" : 1e2, "extra": {"slots": "12", "ebikes": -1, "renting": true}}]}}')
+    at = "2025-12-04T14:00:00+00:00"
+    rows = station_payload_rows(spark, [(1, "dockfeed_ringcity", "ringcity", at, at, payload)])
+    found = station_feed.station_decode(rows, networks(spark)).first()
+    assert [found[c] for c in ("station_name", "available_bikes", "available_docks", "capacity",
+                               "available_ebikes", "is_renting")] == \
+        ['"slots": 3', "7.70", "1e2", "12", "-1", "true"]
+
+
 def test_loose_counts_and_times(spark):
     frame = spark.createDataFrame([("7d",), ("7.7",), ("1e1",), ("NaN",)], "v string")
     assert [r[0] for r in frame.select(loose_int(F.col("v"))).collect()] == [0, 7, 10, 0]

@@ -3,8 +3,8 @@
 Features are built with DataFrame expressions (local hour, weekday, recent
 snapshots through per-station windows, the weather of the station's city and
 hour), training runs distributed in ``pyspark.ml``, and evaluation uses a
-time-based hold-out: the model is fitted on earlier snapshots and judged on
-later ones, never on rows it has seen.
+time-based hold-out: a model is fitted on earlier snapshots and judged on later
+ones, never on rows it has seen; the one that scores is then fitted on all.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockwatch.functions.timefmt import local_hour, local_wall_clock
+from dockwatch.session import checkpoint_root
 
 LOCAL_TZ = "Europe/Brussels"
 HORIZON_HOURS = 24
@@ -90,6 +91,8 @@ def risk_features(status: DataFrame, dimension: DataFrame, weather: DataFrame,
 
 
 def train_empty_risk(features: DataFrame) -> RiskModel:
+    """A model of the whole history, with the AUC on later snapshots of one fitted to the
+    earlier ones."""
     labelled = features.where(F.col("label").isNotNull())
     train, test = time_split(labelled)
     pipe = Pipeline(stages=[
@@ -98,14 +101,15 @@ def train_empty_risk(features: DataFrame) -> RiskModel:
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)])
     model = pipe.fit(train)
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
-    base = train.agg(F.avg("label")).first()[0] or 0.0
-    return RiskModel(model, auc, base)
+    base = labelled.agg(F.avg("label")).first()[0] or 0.0
+    return RiskModel(pipe.fit(labelled), auc, base)
 
 
 def empty_risk_model(status: DataFrame, dimension: DataFrame, weather: DataFrame) -> DataFrame:
     """The chance that each station is empty at its next run, scored from its latest
     snapshot, with the hold-out AUC of the model that produced it."""
-    feats = risk_features(status, dimension, weather)
+    checkpoint_root(status.sparkSession)
+    feats = risk_features(status, dimension, weather).checkpoint()
     rm = train_empty_risk(feats)
     scored = rm.model.transform(feats.where(F.col("label").isNull()))
     return scored.select("station_id", "snapshot_at", "available_bikes",
@@ -122,10 +126,14 @@ FORECAST_FEATURES = ("hour_sin", "hour_cos", "dow", "profile_occ", "station_mean
 @dataclass
 class DemandModel:
     model: PipelineModel
-    rmse: float
-    baseline_rmse: float
-    profile: DataFrame
-    station_mean: DataFrame
+    by_hour: DataFrame
+    by_station: DataFrame
+    overall: float
+    rmse: float = math.nan
+    baseline_rmse: float = math.nan
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        return self.model.transform(with_usual(rows, self.by_hour, self.by_station, self.overall))
 
 
 def _calendar(ts_col, tz: str) -> list:
@@ -142,48 +150,65 @@ def forecast_features(status: DataFrame, dimension: DataFrame, weather: DataFram
                     *_calendar(F.col("snapshot_at"), tz))
 
 
-def train_demand(features: DataFrame) -> DemandModel:
-    """GBT regression of occupancy on calendar, weather and the station's hourly profile
-    (computed on the training window only)."""
-    train, test = time_split(features)
-    profile = train.groupBy("station_id", "local_hour").agg(F.avg("occupancy_pct")
-                                                            .alias("profile_occ"))
-    station_mean = train.groupBy("station_id").agg(F.avg("occupancy_pct")
-                                                   .alias("station_mean_occ"))
-    global_mean = train.agg(F.avg("occupancy_pct")).first()[0] or 0.0
-
-    def enrich(df):
-        return (df.join(profile, ["station_id", "local_hour"], "left")
-                .join(station_mean, "station_id", "left")
-                .withColumn("station_mean_occ", F.coalesce("station_mean_occ",
-                                                           F.lit(global_mean)))
-                .withColumn("profile_occ", F.coalesce("profile_occ", "station_mean_occ")))
+def with_usual(rows: DataFrame, by_hour: DataFrame, by_station: DataFrame, overall: float,
+               own: str | None = None) -> DataFrame:
+    """Add the station's mean occupancy, overall and at that local hour.
+
+    Rows that are part of the history name their value in ``own``; it is left out of their
+    means, so a model cannot read the answer off them.
+    """
+    value, one = (F.col(own), F.lit(1)) if own else (F.lit(0.0), F.lit(0))
+    return (rows.join(by_hour, ["station_id", "local_hour"], "left")
+            .join(by_station, "station_id", "left")
+            .withColumn("station_mean_occ", F.coalesce(
+                F.try_divide(F.col("station_sum") - value, F.col("station_rows") - one),
+                F.lit(overall)))
+            .withColumn("profile_occ", F.coalesce(
+                F.try_divide(F.col("hour_sum") - value, F.col("hour_rows") - one),
+                F.col("station_mean_occ"))))
+
+
+def fit_demand(history: DataFrame) -> DemandModel:
+    """GBT regression of occupancy on calendar, weather and the station's usual occupancy."""
+    def totals(prefix: str, *keys: str) -> DataFrame:
+        return history.groupBy(*keys).agg(F.sum("occupancy_pct").alias(f"{prefix}_sum"),
+                                          F.count("occupancy_pct").alias(f"{prefix}_rows"))
+
+    by_hour, by_station = totals("hour", "station_id", "local_hour"), totals("station", "station_id")
+    overall = float(history.agg(F.avg("occupancy_pct")).first()[0] or 0.0)
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=list(FORECAST_FEATURES), outputCol="features"),
         GBTRegressor(featuresCol="features", labelCol="occupancy_pct", maxIter=20, maxDepth=5,
                      seed=7)])
-    model = pipe.fit(enrich(train))
-    scored = model.transform(enrich(test))
-    ev = RegressionEvaluator(labelCol="occupancy_pct", predictionCol="prediction",
-                             metricName="rmse")
-    rmse = ev.evaluate(scored)
-    base = ev.evaluate(scored.withColumn("prediction", F.lit(float(global_mean))))
-    return DemandModel(model, rmse, base, profile, station_mean)
+    model = pipe.fit(with_usual(history, by_hour, by_station, overall, own="occupancy_pct"))
+    return DemandModel(model, by_hour, by_station, overall)
+
+
+def train_demand(features: DataFrame) -> DemandModel:
+    """A model of the whole history, with the error on later snapshots of one fitted to the
+    earlier ones, beside the error of each station's own mean."""
+    train, test = time_split(features)
+    scored = fit_demand(train).predict(test)
+    ev = RegressionEvaluator(labelCol="occupancy_pct", metricName="rmse")
+    final = fit_demand(features)
+    final.rmse = ev.evaluate(scored)
+    final.baseline_rmse = ev.evaluate(scored.withColumn("prediction", F.col("station_mean_occ")))
+    return final
 
 
 def demand_forecast(status: DataFrame, dimension: DataFrame, weather: DataFrame,
                     horizon_hours: int = HORIZON_HOURS, tz: str = LOCAL_TZ) -> DataFrame:
     """Occupancy and bikes forecast per station for each of the ``horizon_hours`` hours after
-    its last snapshot, with the model's hold-out RMSE and that of the mean predictor."""
-    feats = forecast_features(status, dimension, weather, tz)
+    the newest run of all, with the hold-out RMSE of the model and of the station's mean."""
+    checkpoint_root(status.sparkSession)
+    feats = forecast_features(status, dimension, weather, tz).checkpoint()
     dm = train_demand(feats)
-    last = status.groupBy("station_id").agg(F.max("snapshot_at").alias("last_at"))
-    future = (last.join(dimension.select("station_id", "city", "capacity"), "station_id")
+    newest = status.agg(F.max(F.unix_seconds("snapshot_at"))).first()[0]
+    future = (status.select("station_id").distinct().join(dimension.select("station_id", "city", "capacity"), "station_id")
               .select("station_id", "city", "capacity",
-                      F.explode(F.sequence(F.lit(1), F.lit(horizon_hours))).alias("h"),
-                      "last_at")
+                      F.explode(F.sequence(F.lit(1), F.lit(horizon_hours))).alias("h"))
               .withColumn("snapshot_at",
-                          F.timestamp_seconds(F.floor(F.unix_seconds("last_at") / 3600) * 3600
+                          F.timestamp_seconds(F.lit((newest or 0) // 3600 * 3600)
                                               + F.col("h") * 3600)))
     hour = F.date_trunc("hour", local_wall_clock(F.col("snapshot_at"), tz)).cast("timestamp_ntz")
     w = weather.select("city", "observed_at", F.col("temperature_c").alias("t"),
@@ -197,11 +222,7 @@ def demand_forecast(status: DataFrame, dimension: DataFrame, weather: DataFrame,
                    F.coalesce(F.col("r"), F.lit(False)).cast("double").alias("rainy"),
                    F.col("t").isNotNull().cast("double").alias("has_weather"),
                    *_calendar(F.col("snapshot_at"), tz)))
-    fut = (fut.join(dm.profile, ["station_id", "local_hour"], "left")
-           .join(dm.station_mean, "station_id", "left")
-           .withColumn("station_mean_occ", F.coalesce("station_mean_occ", F.lit(0.0)))
-           .withColumn("profile_occ", F.coalesce("profile_occ", "station_mean_occ")))
-    pred = dm.model.transform(fut)
+    pred = dm.predict(fut)
     occ = F.greatest(F.lit(0.0), F.col("prediction"))
     return pred.select("station_id", F.col("snapshot_at").alias("forecast_at"),
                        occ.alias("predicted_occupancy_pct"),

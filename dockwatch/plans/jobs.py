@@ -37,14 +37,16 @@ def weather_winners(payloads: DataFrame) -> DataFrame:
     return weather.weather_fact(forecast.forecast_decode(payloads), ordered=False)
 
 
-def weather_etl(wh: Warehouse, payloads: DataFrame) -> WeatherLoad:
+def weather_etl(wh: Warehouse, payloads: DataFrame, winners: DataFrame | None = None
+                ) -> WeatherLoad:
     """Decode, derive and upsert the weather fact; quarantine what cannot be stored.
 
     Undecodable fetches go to ``forecast_quarantine`` with their reason and winners
-    holding a NULL go to ``weather_quarantine``; neither reaches the fact.
+    holding a NULL go to ``weather_quarantine``; neither reaches the fact.  ``winners``
+    gives the rows to store where earlier batches count as well.
     """
     wh.insert_absent("forecast_quarantine", forecast.forecast_quarantine(payloads))
-    winners = weather_winners(payloads).checkpoint()
+    winners = (weather_winners(payloads) if winners is None else winners).checkpoint()
     wh.insert_absent("weather_quarantine", weather.incomplete_rows(winners)
                      .withColumn("reason", F.lit(WEATHER_REASON_INCOMPLETE)))
     incoming = weather.complete_rows(winners)
@@ -75,6 +77,20 @@ def accepted_readings(snapshots: DataFrame, report: DataFrame) -> DataFrame:
     return snapshots.join(report.where("passed").select("fetch_id"), "fetch_id", "left_semi")
 
 
+def newer_stations(wh: Warehouse, accepted: DataFrame, as_of: datetime
+                   ) -> tuple[DataFrame, DataFrame]:
+    """Dimension rows of the accepted readings, without stations whose stored row comes from
+    a newer run, and the run behind each row."""
+    rows = merge.stamp(readings.complete_dimension(readings.latest_first_reading(accepted)), as_of)
+    runs = (accepted.groupBy("station_id").agg(F.max("snapshot_at").alias("snapshot_at"))
+            .join(rows, "station_id", "left_semi"))
+    stored = wh.touched("station_run", runs).select("station_id", F.col("snapshot_at").alias("_at"))
+    runs = (runs.join(stored, "station_id", "left")
+            .where(F.col("_at").isNull() | (F.col("_at") <= F.col("snapshot_at")))
+            .drop("_at").checkpoint())
+    return rows.join(runs, "station_id", "left_semi"), runs
+
+
 def station_etl(wh: Warehouse, payloads: DataFrame, networks: DataFrame,
                 as_of: datetime = DEFAULT_AS_OF, pipeline_name: str = "station_etl",
                 minimum: int = checks.MIN_STATIONS, freshness_limit: float = 0.0,
@@ -113,9 +129,9 @@ def station_etl(wh: Warehouse, payloads: DataFrame, networks: DataFrame,
         payloads.join(report.where("passed").select("fetch_id"), "fetch_id", "left_semi"))
     wh.insert_absent("raw_payload", archived)
 
-    dim_in = merge.stamp(readings.complete_dimension(readings.latest_first_reading(accepted)),
-                         as_of)
+    dim_in, runs = newer_stations(wh, accepted, as_of)
     dim_changes = wh.upsert("station_dim", dim_in)
+    wh.keep_greatest("station_run", runs, [F.col("snapshot_at")])
 
     fact_in = accepted.where(F.col("station_id").isNotNull()).select(*readings.SNAPSHOT_COLUMNS)
     submitted = fact_in.count()
@@ -194,25 +210,36 @@ def marts_build(wh: Warehouse, weather_fact: DataFrame, status: DataFrame,
                 dimension: DataFrame, build_id: str) -> DataFrame:
     """Publish the staging views and rebuild both marts as whole tables.
 
-    Both marts are written to fresh build folders before either is published (as a
-    view over its folder), so a failed build leaves both previous marts readable.
+    Both marts are written to the folders of a new ``build_id`` first; one appended record
+    then publishes them together, so a failed build leaves both previous marts readable.
+    :func:`read_mart` reads them from any session, and this session also gets them as views.
     Returns the row count of each mart.
     """
     spark = wh.spark
     marts.stg_weather(weather_fact).createOrReplaceTempView("stg_weather")
     marts.stg_station_status(status, dimension).createOrReplaceTempView("stg_station_status")
-    paths = {}
+    built = []
     for name, df in (("mart_city_daily_demand", marts.city_daily_demand(weather_fact)),
                      ("mart_station_latest_status",
                       marts.station_latest_status(status, dimension))):
-        paths[name] = f"{wh.root}/marts/{name}/build={build_id}"
-        df.write.mode("overwrite").parquet(paths[name])
-    for name, path in paths.items():
-        spark.read.parquet(path).createOrReplaceTempView(name)
-    built = [(name, spark.table(name).count()) for name in paths]
+        path = f"{wh.root}/marts/{name}/build={build_id}"
+        df.write.parquet(path)
+        built.append((name, spark.read.parquet(path).count()))
+    (spark.range(1).select(F.current_timestamp().alias("published_at"),
+                           F.lit(build_id).alias("build_id"))
+     .coalesce(1).write.mode("append").parquet(f"{wh.root}/marts/published"))
+    for name, _ in built:
+        read_mart(wh, name).createOrReplaceTempView(name)
     return spark.createDataFrame(built, "mart string, row_count bigint")
 
 
+def read_mart(wh: Warehouse, name: str) -> DataFrame:
+    """The last published build of a mart."""
+    published = wh.spark.read.parquet(f"{wh.root}/marts/published")
+    build_id = published.agg(F.max(F.struct("published_at", "build_id"))["build_id"]).first()[0]
+    return wh.spark.read.parquet(f"{wh.root}/marts/{name}/build={build_id}")
+
+
 def load_accepted_runs(wh: Warehouse, snapshots: DataFrame, report: DataFrame,
                        as_of: datetime = DEFAULT_AS_OF) -> None:
     """One batch load of the runs a gate report accepts: dimension upsert, then the

@@ -88,6 +88,10 @@ SPECS: dict[str, TableSpec] = {
                               lambda: F.trunc(F.to_date("observed_at"), "month")),
     "station_dim": TableSpec(schemas.STATION_DIM, ("station_id",), "station_bucket",
                              lambda: F.pmod(F.xxhash64("station_id"), F.lit(DIM_BUCKETS))),
+    # The run behind each dimension row, so that a late older run does not replace it.
+    "station_run": TableSpec(schemas.struct(("station_id", schemas.S), ("snapshot_at", schemas.TS)),
+                             ("station_id",), "station_bucket",
+                             lambda: F.pmod(F.xxhash64("station_id"), F.lit(DIM_BUCKETS))),
     "status_fact": TableSpec(schemas.STATUS_FACT, ("station_id", "snapshot_at"),
                              "snapshot_date", _date_of("snapshot_at")),
     "raw_payload": TableSpec(schemas.RAW_PAYLOAD, ("source", "extracted_at"), "extracted_date",

@@ -114,13 +114,18 @@ def empty_counts_stream(spark: SparkSession, source: str, wh: Warehouse, checkpo
 
 
 # -------------------------------------------------------------- newest forecast
-def forecast_latest_batch(wh: Warehouse, batch: DataFrame) -> None:
+def forecast_latest_batch(wh: Warehouse, batch: DataFrame) -> DataFrame:
     """Fold a batch of forecast payloads into the newest-landed row per city and hour
-    (greatest landed_at, then fetch_id, then position)."""
+    (greatest landed_at, then fetch_id, then position).  Returns the fact rows now newest
+    for the hours of the batch, whichever batch they came from."""
     dec = forecast.forecast_decode(batch).withColumn("observed_at",
                                                      parse_local_hour(F.col("observed_at")))
-    wh.keep_greatest("forecast_latest", _derive_with_order(dec),
+    rows = _derive_with_order(dec).checkpoint()
+    wh.keep_greatest("forecast_latest", rows,
                      [F.col("landed_at"), F.col("fetch_id"), F.col("position")])
+    hours = rows.select("city", "observed_at").distinct()
+    return (wh.touched("forecast_latest", rows).join(hours, ["city", "observed_at"], "left_semi")
+            .select(*weather.FACT_COLUMNS))
 
 
 def _derive_with_order(dec: DataFrame) -> DataFrame:
@@ -151,12 +156,13 @@ def incremental_ingest(spark: SparkSession, forecast_source: str, station_source
 
     Rejected station runs are recorded in the gate report and run audit, never
     raised, so a bad run cannot fail the same micro-batch on every restart; an
-    empty or undecodable forecast batch is quarantined and skipped.
+    empty or undecodable forecast batch is quarantined and skipped.  Payloads may land in
+    any order: the newest-landed forecast and each station's newest run stay stored.
     """
 
     def weather_batch(batch: DataFrame, batch_id: int) -> None:
         try:
-            jobs.weather_etl(wh, batch)
+            jobs.weather_etl(wh, batch, winners=forecast_latest_batch(wh, batch))
         except checks.QualityGateError as exc:
             log.warning("forecast batch %d loaded nothing: %s", batch_id, exc)
 

@@ -220,3 +220,5 @@ def test_failed_mart_leaves_both_previous_marts(spark, tmp_path, monkeypatch):
         jobs.marts_build(wh, *stored, "second")
     assert spark.table("mart_city_daily_demand").count() == 3
     assert spark.table("mart_station_latest_status").count() == 4
+    assert jobs.read_mart(wh, "mart_city_daily_demand").count() == 3
+    assert jobs.read_mart(wh, "mart_station_latest_status").count() == 4

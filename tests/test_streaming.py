@@ -109,3 +109,21 @@ def test_incremental_ingest_equals_batch_station_job(spark, tmp_path):
     assert audit == {"succeeded", "rejected"}
     assert wh.read("weather_fact").count() == 1
     assert schemas.STATUS_FACT.fieldNames() == got.columns
+
+
+def test_late_landings_do_not_replace_newer_rows(spark, tmp_path):
+    # Made-up feeds: the newer forecast and run arrive in the first file, older ones later.
+    land_s, land_f = tmp_path / "stations", tmp_path / "forecasts"
+    for i, (hour, name, temperature) in enumerate([("09", "New Quay", 9.0), ("07", "Old Quay", 7.0)]):
+        at = f"2025-12-04T{hour}:00:00+00:00"
+        stations = [feed_station(k, name=name) for k in range(100)]
+        _land(station_payload_rows(spark, [(i, "dockfeed_ringcity", "ringcity", at, at,
+                                            station_payload(stations))]), land_s, f"part-{i}")
+        _land(forecast_rows(spark, [(i, "Ghent", at, at, forecast_payload(
+            ["2025-12-04T12:00"], [temperature], [0.0], [1]))]), land_f, f"part-{i}")
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    got = sjobs.incremental_ingest(spark, str(land_f) + "/*", str(land_s) + "/*",
+                                   networks(spark), wh, str(tmp_path / "ck"), max_files=1)
+    assert got.count() == 200
+    assert {r["station_name"] for r in wh.read("station_dim").collect()} == {"New Quay"}
+    assert [r["temperature_c"] for r in wh.read("weather_fact").collect()] == [9.0]

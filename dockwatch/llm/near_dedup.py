@@ -24,6 +24,9 @@ SHINGLE_WORDS = 5
 SKETCHES = 20
 KEPT = 4          # runs per sketch: texts that share 80 % of their runs miss all with p < 0.0001
 SIMILARITY = 0.8  # least share of words that stay in place
+SHORT = 150       # words that are aligned in full at once
+BLOCK = 256       # texts of a bucket that are compared with as many others at a time
+BINS = 1024       # hashed words counted to tell unlike texts apart
 
 SEEDS = np.random.default_rng(11).integers(1, 2 ** 63, SKETCHES, dtype=np.uint64) | np.uint64(1)
 BYTE_HASH = np.random.default_rng(12).integers(0, 2 ** 63, 256, dtype=np.uint64)
@@ -79,8 +82,8 @@ def sketches(words: np.ndarray) -> np.ndarray:
 def alike(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> bool:
     """Whether the edit distance of two word sequences leaves ``similarity`` of the longer one.
 
-    The alignment runs in a narrow band first and then in one as wide as the most edits
-    allowed; any band's distance is an upper bound, so most pairs are settled early.
+    What the texts share at their ends is left out. Long rests are aligned in a narrow band
+    first, which settles texts with few edits, and in full only if that does not decide.
     """
     longest = max(len(a), len(b))
     most = int((1 - similarity) * longest + 1e-9)
@@ -89,14 +92,40 @@ def alike(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> bool:
     n = min(len(a), len(b))
     if np.count_nonzero(a[:n] != b[:n]) + longest - n <= most:
         return True
-    pairs = [x[1:].astype(np.uint64) * STEP + x[:-1] for x in (a, b)]
-    for own, other in (pairs, pairs[::-1]):  # an edit breaks two neighbouring pairs of words
-        if len(own) - np.count_nonzero(np.isin(own, other)) > 2 * most:
-            return False
-    for band in sorted({min(most, 16), most}):
-        if banded_distance(a, b, band, most) <= most:
+    start = int(np.argmin(np.append(a[:n] == b[:n], False)))
+    a, b, n = a[start:], b[start:], n - start
+    end = int(np.argmin(np.append(a[::-1][:n] == b[::-1][:n], False)))
+    a, b = a[:len(a) - end], b[:len(b) - end]
+    if len(a) > SHORT:
+        pairs = [x[1:].astype(np.uint64) * STEP + x[:-1] for x in (a, b)]
+        for own, other in (pairs, pairs[::-1]):  # an edit breaks two neighbouring pairs of words
+            if len(own) - np.count_nonzero(np.isin(own, other)) > 2 * most:
+                return False
+        few = min(most, 8)
+        if banded_distance(a, b, few, few) <= few:
             return True
-    return False
+    return distance(a.tolist(), b.tolist()) <= most
+
+
+def distance(a: list[int], b: list[int]) -> int:
+    """Edit distance of ``a`` and ``b``, with a column of the table held in the bits of two numbers:
+    where it rises and where it falls from one word of ``a`` to the next."""
+    if not a:
+        return len(b)
+    places: dict[int, int] = {}
+    for k, word in enumerate(a):
+        places[word] = places.get(word, 0) | 1 << k
+    last, every = 1 << (len(a) - 1), (1 << len(a)) - 1
+    rises, falls, edits = every, 0, len(a)
+    for word in b:
+        same = places.get(word, 0)
+        level = same | falls
+        across = (((same & rises) + rises) ^ rises) | same
+        more, less = falls | (every & ~(across | rises)), rises & across
+        edits += bool(more & last) - bool(less & last)
+        more, less = more << 1 | 1, less << 1
+        rises, falls = (less | ~(level | more)) & every, more & level & every
+    return edits
 
 
 def banded_distance(a: np.ndarray, b: np.ndarray, band: int, most: int) -> int:
@@ -157,14 +186,14 @@ def classes(docs: DataFrame) -> DataFrame:
     texts = docs.select(text_key.alias("text_key"), folded(F.col("text")).alias("text"))
     one_each = (texts.mapInArrow(sketched, "text_key string, sketch array<long>")
                 .groupBy("text_key").agg(F.first("sketch").alias("sketch")))
-    entries = saved(one_each.select("text_key", F.posexplode("sketch").alias("part", "value")),
-                    "sketches")
+    known = saved(one_each, "sketches")
+    entries = known.select("text_key", F.posexplode("sketch").alias("part", "value"))
     pairs = saved(candidates(entries), "candidates")
-    links = starred(verified(texts, pairs))
+    words = word_lists(texts, pairs)
+    links = starred(verified(words, pairs))
     labels = connected_components(
-        docs.sparkSession, members.select(F.col("text_key").alias("id")).distinct(),
-        links.select("src", "dst").unionByName(links.select(F.col("dst").alias("src"),
-                                                            F.col("src").alias("dst"))))
+        docs.sparkSession, members.select(F.col("text_key").alias("id")).distinct(), both_ways(links))
+    labels = joined(labels, saved(crossing(entries, known, words, labels), "crossing"))
     labelled = saved(members.join(labels, F.col("text_key") == F.col("id")).drop("id"), "labelled")
     sizes = labelled.groupBy("label").agg(F.min("doc_id").alias("class_id"),
                                           F.count(F.lit(1)).alias("class_size"))
@@ -175,8 +204,8 @@ def candidates(entries: DataFrame) -> DataFrame:
     """Distinct pairs ``src, dst`` of texts that share a sketch.
 
     Each text is paired with the first text of its bucket and with the one before it, so a
-    bucket gives pairs in proportion to its size. Similar texts share many buckets with
-    different neighbours and meet in several of them.
+    bucket gives pairs in proportion to its size. That is all pairs of up to three texts;
+    ``crossing`` compares what else shares a bucket and is not linked by these.
     """
     bucket = Window.partitionBy("part", "value").orderBy("text_key")
     met = entries.select(
@@ -196,8 +225,13 @@ def starred(links: DataFrame) -> DataFrame:
             .filter("src != dst").distinct())
 
 
-def verified(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The ``pairs`` whose texts align. Texts travel as 32-bit word hashes."""
+def both_ways(links: DataFrame) -> DataFrame:
+    return links.select("src", "dst").unionByName(links.select(F.col("dst").alias("src"),
+                                                               F.col("src").alias("dst")))
+
+
+def word_lists(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``text_key, words`` of the texts in ``pairs``; words are 32-bit hashes."""
     def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = [(word_hashes(t.as_py()) >> np.uint64(32)).astype("<u4").tobytes()
@@ -205,22 +239,91 @@ def verified(texts: DataFrame, pairs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["text_key"], pa.array(words, pa.binary())],
                                              ["text_key", "words"])
 
+    wanted = pairs.select(F.explode(F.array("src", "dst")).alias("text_key")).distinct()
+    return saved(texts.join(wanted, "text_key", "left_semi")
+                 .mapInArrow(hashed, "text_key string, words binary")
+                 .groupBy("text_key").agg(F.first("words").alias("words")), "words")
+
+
+def verified(words: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``pairs`` whose texts align."""
     def aligned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = [alike(np.frombuffer(a.as_py(), "<u4"), np.frombuffer(b.as_py(), "<u4"))
                     for a, b in zip(batch["a"], batch["b"])]
             yield batch.select(["src", "dst"]).filter(pa.array(keep, pa.bool_()))
 
-    wanted = pairs.select(F.explode(F.array("src", "dst")).alias("text_key")).distinct()
-    words = saved(texts.join(wanted, "text_key", "left_semi")
-                  .mapInArrow(hashed, "text_key string, words binary")
-                  .groupBy("text_key").agg(F.first("words").alias("words")), "words")
     a = words.select(F.col("text_key").alias("src"), F.col("words").alias("a"))
     b = words.select(F.col("text_key").alias("dst"), F.col("words").alias("b"))
     return saved(pairs.join(a, "src").join(b, "dst").select("src", "dst", "a", "b")
                  .mapInArrow(aligned, "src string, dst string"), "links")
 
 
+def crossing(entries: DataFrame, known: DataFrame, words: DataFrame, labels: DataFrame) -> DataFrame:
+    """Links ``src, dst`` between the labels of alike texts that share a bucket but no label.
+
+    Every such pair is compared, in the first bucket it shares. A bucket is cut into blocks and
+    each pair of blocks is a group of its own. Texts of the most frequent label of a bucket need
+    no comparison with each other, so their blocks only meet those of the other texts.
+    """
+    bucket = ["part", "value"]
+    crowded = entries.groupBy(*bucket).agg(F.count(F.lit(1)).alias("n")).filter("n > 3").drop("n")
+    inside = saved(entries.join(crowded, bucket).join(
+        labels.select(F.col("id").alias("text_key"), "label"), "text_key"), "crowded")
+    shape = (inside.groupBy(*bucket, "label").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy(*bucket).agg(F.max(F.struct("n", "label")).alias("most"), F.sum("n").alias("n"))
+             .filter("n > most.n")
+             .select(*bucket, F.col("most.label").alias("main"),
+                     F.ceil((F.col("n") - F.col("most.n")) / BLOCK).alias("others"),
+                     F.ceil(F.col("most.n") / BLOCK).alias("mains")))
+    in_main, place = F.col("label") == F.col("main"), F.xxhash64("text_key")
+    own = F.when(in_main, F.col("others") + F.pmod(place, "mains")).otherwise(F.pmod(place, "others"))
+    met = F.sequence(F.lit(0).cast("long"),
+                     F.col("others") - 1 + F.when(in_main, 0).otherwise(F.col("mains")))
+    blocks = (inside.join(shape, bucket).withColumn("own", own).withColumn("met", F.explode(met))
+              .select("text_key", "label", *bucket, "own", F.least("own", "met").alias("low"),
+                      F.greatest("own", "met").alias("high")))
+    return (blocks.join(known, "text_key").join(words, "text_key").drop("text_key")
+            .groupBy(*bucket, "low", "high").applyInArrow(_crossing, "src string, dst string").distinct())
+
+
+def _crossing(block: pa.Table) -> pa.Table:
+    """Links between the labels of one pair of blocks, or within one block."""
+    part, low, high = (block[c][0].as_py() for c in ("part", "low", "high"))
+    texts = [np.frombuffer(w.as_py(), "<u4") for w in block["words"]]
+    names, label = np.unique(block["label"].to_numpy(), return_inverse=True)
+    group = label.copy()
+    sketch = np.array(block["sketch"].to_pylist(), np.int64)[:, :part]
+    sizes = np.array([len(t) for t in texts])
+    counts = np.stack([np.bincount(t % BINS, minlength=BINS) for t in texts]).astype(np.int32)
+    own = block["own"].to_numpy()
+    links = []
+    for i in np.flatnonzero(own == low):
+        other = np.flatnonzero((own == high) & (group != group[i]))
+        if low == high:
+            other = other[other > i]
+        most = ((1 - SIMILARITY) * np.maximum(sizes[other], sizes[i]) + 1e-9).astype(np.int64)
+        other = other[(abs(sizes[other] - sizes[i]) <= most) & ~(sketch[other] == sketch[i]).any(1)
+                      # an edit takes one word away and brings one in
+                      & (abs(counts[other] - counts[i]).sum(1) <= 2 * most)]
+        for j in other:
+            if group[i] != group[j] and alike(texts[i], texts[j]):
+                links.append((names[label[i]], names[label[j]]))
+                group[group == group[j]] = group[i]
+    return pa.table({"src": pa.array([a for a, _ in links], pa.string()),
+                     "dst": pa.array([b for _, b in links], pa.string())})
+
+
+def joined(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` (``id, label``) where labels that ``links`` connect have become one."""
+    if links.isEmpty():
+        return labels
+    edges = both_ways(links)
+    new = connected_components(labels.sparkSession, edges.select(F.col("src").alias("id")).distinct(),
+                               edges).select(F.col("id").alias("label"), F.col("label").alias("new"))
+    return labels.join(new, "label", "left").select("id", F.coalesce("new", "label").alias("label"))
+
+
 def deduplicated(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` with one document left per class: the one with the smallest id.
 

@@ -62,6 +62,20 @@ def test_near_copies_share_a_class_and_others_do_not(docs):
     assert near_dedup.deduplicated(docs).count() == 9
 
 
+def test_near_copies_meet_in_buckets_of_a_common_passage(spark):
+    """Invented texts that share 77 % of their words; each has one near copy."""
+    passage, rows = prose(1, 385), []
+    for i in range(100):
+        own = prose(1000 + i, 115).split()
+        rows.append((2 * i, f"{passage} {' '.join(own)}"))
+        own[::9] = prose(5000 + i, len(own[::9])).split()
+        rows.append((2 * i + 1, f"{passage} {' '.join(own)}"))
+    found = {r.doc_id: r.class_id for r in near_dedup.classes(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(found[2 * i] == found[2 * i + 1] for i in range(100))
+    assert len(set(found.values())) == 100
+
+
 def test_star_links_keep_chains_together(spark):
     links = spark.createDataFrame([("a", "c"), ("b", "c"), ("b", "d")], "src string, dst string")
     stars = {(r.src, r.dst) for r in near_dedup.starred(links).collect()}

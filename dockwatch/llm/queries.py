@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwatch.llm import (exact_dedup, fingerprints, language, mixing, near_dedup, packing,
-                           sharding, suffix_dedup, warc)
+from dockwatch.llm import (class_model, exact_dedup, fingerprints, importance, language, mixing,
+                           near_dedup, packing, sharding, suffix_dedup, token_alignment, warc)
 from dockwatch.llm.common import read_corpus
 from dockwatch.session import new_work_dir
 
@@ -73,3 +73,29 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with what is left of it without passages that occur earlier."""
     return suffix_dedup.repeated_passages(read_corpus(spark, tables_dir, "documents")).drop("removed")
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two public tokenizers line up in every document."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as f:
+        pieces = f.read()
+    return token_alignment.report(read_corpus(spark, tables_dir, "documents"),
+                                  read_tokenizer(folder, "byte_bpe_50k.json"), pieces)
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much every document resembles the benchmark's texts, and which tenth is drawn."""
+    return importance.resample(read_corpus(spark, tables_dir, "documents"),
+                               read_corpus(spark, tables_dir, "benchmark"))
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str, folds: int = 5) -> DataFrame:
+    """The log10 probability of every document; one of ``folds`` parts is kept out of training."""
+    fold = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds
+    docs = read_corpus(spark, tables_dir, "documents").select("doc_id", "text",
+                                                              (fold == 1).alias("held_out"))
+    model = class_model.fit(docs.filter("NOT held_out"))
+    return class_model.score(docs, model).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")

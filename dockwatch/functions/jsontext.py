@@ -8,15 +8,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+_STANDARD = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def is_json(text: Column) -> Column:
-    """Whether ``text`` is exactly one JSON value.
+    """Whether ``text`` is exactly one standard JSON value, repeated names included.
 
-    The lenient parser also reads text that only starts with JSON. Inside brackets such text
-    fails to parse, and several values in a row show up as a second element.
+    The parser stops at the end of the first value it is given. So the text is read once as the
+    element of a list and once as the member of an object: whatever could follow a value in one
+    of them is an error in the other.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return (F.coalesce(F.try_variant_get(wrapped, "$[0]", "variant").isNotNull(), F.lit(False))
-            & F.try_variant_get(wrapped, "$[1]", "variant").isNull())
+    def reads(before: str, after: str) -> Column:
+        return F.from_json(F.concat(F.lit(before), text, F.lit(after)), "array<string>",
+                           _STANDARD).isNotNull()
+    return F.coalesce(reads("[", "]") & reads('[{"":', "}]"), F.lit(False))
 
 
 def with_body(fetches: DataFrame, schema: str, verbatim: Sequence[str] = ()) -> DataFrame:

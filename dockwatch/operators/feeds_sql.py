@@ -209,3 +209,39 @@ SELECT network, snapshot_at, new_stations, appended_snapshots,
                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
          AS BIGINT) AS stations_total
 FROM per_run"""
+
+STATION_PAYLOAD_QUARANTINE = _DECODED + """
+SELECT fetch_id, source, network_id, extracted_at,
+       CASE WHEN json_valid(payload) THEN 'missing_stations' ELSE 'invalid_json' END AS reason
+FROM meta WHERE NOT readable"""
+
+COLLECTION_GAPS = _DECODED + _GATE.format(required=_REQUIRED) + """, covered AS (
+  SELECT DISTINCT network, date_trunc('hour', snapshot_at) AS hour FROM status_store
+), following AS (
+  SELECT network, hour + INTERVAL 1 HOUR AS gap_start,
+         coalesce(lead(hour) OVER (PARTITION BY network ORDER BY hour),
+                  (SELECT max(hour) + INTERVAL 1 HOUR FROM covered)) AS gap_end
+  FROM covered
+)
+SELECT f.network, gap_start, gap_end, CAST(epoch(gap_end - gap_start) / 3600 AS BIGINT) AS missing_hours,
+       count(g.fetch_id) AS landed_fetches,
+       count(g.fetch_id) FILTER (WHERE g.message IS NULL) AS loadable_fetches
+FROM following f LEFT JOIN gate g ON g.network_id = f.network AND g.extracted_at >= gap_start
+                                 AND g.extracted_at < gap_end
+WHERE gap_start < gap_end GROUP BY ALL"""
+
+DEMAND_SIGNAL_CHECK = f"""
+WITH runs AS (
+  SELECT network, snapshot_at, avg(available_bikes) AS docked FROM status_store GROUP BY 1, 2
+), matched AS (
+  SELECT r.network, docked, estimated_mobility_demand AS demand, precipitation_mm AS rain
+  FROM runs r JOIN bike_networks n ON n.network_id = r.network
+  JOIN ({weather_sql.WEATHER_ETL_RUN}) w ON w.city = n.city
+   AND w.observed_at = date_trunc('hour', r.snapshot_at AT TIME ZONE 'Europe/Brussels')
+)
+SELECT network, count(*) AS runs,
+  CASE WHEN min(docked) < max(docked) AND min(demand) < max(demand) THEN corr(docked, demand) END
+    AS demand_correlation,
+  CASE WHEN min(docked) < max(docked) AND min(rain) < max(rain) THEN corr(docked, rain) END
+    AS rain_correlation
+FROM matched GROUP BY network"""

@@ -8,7 +8,7 @@ station far busier than the rest.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockwatch.functions.numeric import minutes_between, occupancy_pct
@@ -195,3 +195,46 @@ def station_attribute_changes(feed_dim: DataFrame, stored_dim: DataFrame) -> Dat
     return (stored.join(feed, ["station_id", "field"], "inner")
             .where(~F.col("stored_value").eqNullSafe(F.col("feed_value")))
             .select("station_id", "field", "stored_value", "feed_value"))
+
+
+def network_weekly_trend(status: DataFrame) -> DataFrame:
+    """Mean occupancy and share of empty stations per network and week (Monday to Sunday, UTC),
+    each with its change against the calendar week just before; NULL if that has no snapshots."""
+    week = F.date_trunc("week", utc_date(F.col("snapshot_at"))).cast("date")
+    weekly = (status.groupBy("network", week.alias("week_start"))
+              .agg(F.count(F.lit(1)).alias("snapshots"),
+                   F.avg("occupancy_pct").alias("avg_occupancy_pct"),
+                   F.avg((F.col("available_bikes") == 0).cast("double")).alias("empty_share")))
+    before = weekly.select("network", F.date_add("week_start", 7).alias("week_start"),
+                           F.col("avg_occupancy_pct").alias("_occupancy"),
+                           F.col("empty_share").alias("_empty"))
+    return (weekly.join(before, ["network", "week_start"], "left")
+            .select(*weekly.columns,
+                    (F.col("avg_occupancy_pct") - F.col("_occupancy")).alias("occupancy_change"),
+                    (F.col("empty_share") - F.col("_empty")).alias("empty_share_change")))
+
+
+def demand_signal_check(status: DataFrame, networks: DataFrame, weather: DataFrame,
+                        tz: str = LOCAL_TZ) -> DataFrame:
+    """Per network, how docked bikes move with the demand signal and with rain.
+
+    Each run counts once, with the mean bikes of its stations and the weather of its network's
+    city in its local hour; runs without weather drop out. A correlation is NULL where either
+    side has fewer than two different values. Below zero, docks empty as the signal rises.
+    """
+    runs = status.groupBy("network", "snapshot_at").agg(F.avg("available_bikes").alias("docked"))
+    hour = F.date_trunc("hour", local_wall_clock(F.col("snapshot_at"), tz)).cast("timestamp_ntz")
+    cities = networks.select(F.col("network_id").alias("network"), "city").dropDuplicates(["network"])
+    matched = (runs.join(cities, "network").withColumn("observed_at", hour)
+               .join(weather.select("city", "observed_at", "estimated_mobility_demand",
+                                    "precipitation_mm"), ["city", "observed_at"]))
+
+    def correlation(other: str) -> Column:
+        varied = (F.min("docked") < F.max("docked")) & (F.min(other) < F.max(other))
+        return F.when(varied, F.try_divide(F.covar_pop("docked", other),
+                                           F.stddev_pop("docked") * F.stddev_pop(other)))
+
+    return matched.groupBy("network").agg(
+        F.count(F.lit(1)).alias("runs"),
+        correlation("estimated_mobility_demand").alias("demand_correlation"),
+        correlation("precipitation_mm").alias("rain_correlation"))

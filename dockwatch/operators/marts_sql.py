@@ -194,3 +194,14 @@ UNION ALL
 SELECT 'status_store', count(*),
        (SELECT count(*) FROM (SELECT DISTINCT station_id, snapshot_at FROM status_store))
 FROM status_store"""
+
+NETWORK_WEEKLY_TREND = """
+WITH weekly AS (
+  SELECT network, CAST(date_trunc('week', snapshot_at AT TIME ZONE 'UTC') AS DATE) AS week_start,
+         count(*) AS snapshots, avg(occupancy_pct) AS avg_occupancy_pct,
+         avg(CASE WHEN available_bikes = 0 THEN 1.0::DOUBLE ELSE 0 END) AS empty_share
+  FROM status_store GROUP BY 1, 2
+)
+SELECT w.*, w.avg_occupancy_pct - b.avg_occupancy_pct AS occupancy_change,
+       w.empty_share - b.empty_share AS empty_share_change
+FROM weekly w LEFT JOIN weekly b ON b.network = w.network AND b.week_start = w.week_start - 7"""

@@ -9,6 +9,8 @@ station density within about one radius, not by the size of a city or network.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,33 +20,43 @@ NEIGHBOR_RADIUS_M = 500.0
 CLUSTER_HOP_M = 300.0
 
 
+_CELL = ["cx", "cy", "cz"]
+
+
 def _cells(points: DataFrame, cell: float) -> DataFrame:
     x, y, z = unit_xyz(F.col("latitude"), F.col("longitude"))
-    return points.select("station_id", "latitude", "longitude",
-                         F.floor(x / cell).alias("cx"), F.floor(y / cell).alias("cy"),
+    return points.select("*", F.floor(x / cell).alias("cx"), F.floor(y / cell).alias("cy"),
                          F.floor(z / cell).alias("cz"))
 
 
-def pairs_within(points: DataFrame, radius_m: float) -> DataFrame:
-    """Ordered pairs of different stations within ``radius_m`` (both directions)."""
+def pairs_between(left: DataFrame, right: DataFrame, radius_m: float, on: Sequence[str] = ()
+                  ) -> DataFrame:
+    """Rows of ``left`` and ``right`` within ``radius_m`` of each other and equal in ``on``.
+
+    Both have ``latitude`` and ``longitude`` (rows without them have no pair); the result has
+    their other columns, which must differ in name, and ``distance_m``.
+    """
     cell = chord_for_arc(radius_m) * 1.000001
-    pts = _cells(points.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()),
-                 cell)
-    offsets = F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"), F.lit(c).alias("dz"))
+    located = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    offsets = F.array(*[F.struct(*[F.lit(v).alias(c) for c, v in zip(_CELL, (a, b, c))])
                         for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)])
-    probe = (pts.select(F.col("station_id").alias("neighbor_id"),
-                        F.col("latitude").alias("lat2"), F.col("longitude").alias("lon2"),
-                        "cx", "cy", "cz", F.explode(offsets).alias("o"))
-             .select("neighbor_id", "lat2", "lon2", (F.col("cx") + F.col("o.dx")).alias("cx"),
-                     (F.col("cy") + F.col("o.dy")).alias("cy"),
-                     (F.col("cz") + F.col("o.dz")).alias("cz")))
-    d = haversine_m(F.col("latitude"), F.col("longitude"), F.col("lat2"), F.col("lon2"))
-    return (pts.join(probe, ["cx", "cy", "cz"], "inner")
-            .where(F.col("station_id") != F.col("neighbor_id"))
-            .select("station_id", "neighbor_id", d.alias("distance_m"))
+    probe = (_cells(right.where(located), cell).withColumn("_o", F.explode(offsets))
+             .withColumns({c: F.col(c) + F.col(f"_o.{c}") for c in _CELL}).drop("_o")
+             .withColumnsRenamed({"latitude": "_lat", "longitude": "_lon"}))
+    d = haversine_m(F.col("latitude"), F.col("longitude"), F.col("_lat"), F.col("_lon"))
+    return (_cells(left.where(located), cell).join(probe, [*on, *_CELL], "inner")
+            .withColumn("distance_m", d)
+            .drop(*_CELL, "latitude", "longitude", "_lat", "_lon")
             .where(F.col("distance_m") <= radius_m))
 
 
+def pairs_within(points: DataFrame, radius_m: float) -> DataFrame:
+    """Ordered pairs of different stations within ``radius_m`` (both directions)."""
+    own = points.select("station_id", "latitude", "longitude")
+    return (pairs_between(own, own.withColumnRenamed("station_id", "neighbor_id"), radius_m)
+            .where(F.col("station_id") != F.col("neighbor_id")))
+
+
 def station_neighbors(dimension: DataFrame, radius_m: float = NEIGHBOR_RADIUS_M) -> DataFrame:
     return pairs_within(dimension.select("station_id", "latitude", "longitude"), radius_m)
 

@@ -209,3 +209,24 @@ DISTINCT_STATIONS_EXACT = _SNAPSHOTS + """
 SELECT network, CAST(timezone('UTC', snapshot_at) AS DATE) AS day,
        count(DISTINCT station_id) AS stations_approx
 FROM snaps WHERE station_id IS NOT NULL GROUP BY 1, 2"""
+
+STATION_ATTRIBUTE_HISTORY = _ACCEPTED + """, known AS (
+  SELECT station_id, network, city, station_name, latitude, longitude, capacity, snapshot_at
+  FROM accepted WHERE station_id IS NOT NULL AND station_name IS NOT NULL
+                  AND latitude IS NOT NULL AND longitude IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY station_id, snapshot_at ORDER BY ingest_seq) = 1
+), marked AS (
+  SELECT *, row(network, city, station_name, latitude, longitude, capacity) IS DISTINCT FROM
+    lag(row(network, city, station_name, latitude, longitude, capacity)) OVER w AS is_new
+  FROM known WINDOW w AS (PARTITION BY station_id ORDER BY snapshot_at)
+), numbered AS (
+  SELECT *, count(*) FILTER (WHERE is_new) OVER (PARTITION BY station_id ORDER BY snapshot_at) AS version
+  FROM marked
+)
+SELECT station_id, any_value(network) AS network, any_value(city) AS city,
+       any_value(station_name) AS station_name, any_value(latitude) AS latitude,
+       any_value(longitude) AS longitude, any_value(capacity) AS capacity,
+       min(snapshot_at) AS valid_from,
+       lead(min(snapshot_at)) OVER (PARTITION BY station_id ORDER BY version) AS valid_to,
+       count(*) AS snapshots
+FROM numbered GROUP BY station_id, version"""

@@ -14,9 +14,9 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwatch.operators import (approx, checks, feeds, history, marts, merge, readings,
-                                 spatial, weather)
-from dockwatch.plans import backfill, jobs
+from dockwatch.operators import (approx, catchment, checks, coverage, feeds, history, marts, merge,
+                                 readings, rebalancing, spatial, weather)
+from dockwatch.plans import attribute_history, backfill, jobs
 from dockwatch.plans.warehouse import Warehouse
 from dockwatch.session import ensure_utc, new_work_dir
 from dockwatch.sources import forecast, station_feed
@@ -75,6 +75,14 @@ def forecast_quarantine(spark, tables_dir):
     return wh.read("forecast_quarantine")
 
 
+def station_payload_quarantine(spark, tables_dir):
+    """Undecodable station fetches with their reason, written to a quarantine table."""
+    wh = _warehouse(spark, "station-quarantine")
+    wh.insert_absent("station_feed_quarantine", station_feed.station_payload_quarantine(
+        _t(spark, tables_dir, "station_payloads")))
+    return wh.read("station_feed_quarantine")
+
+
 def station_decode(spark, tables_dir):
     """One loose reading per listed station of every readable station fetch."""
     return station_feed.station_decode(_t(spark, tables_dir, "station_payloads"),
@@ -434,6 +442,48 @@ def station_clusters(spark, tables_dir):
     return spatial.station_clusters(spark, _t(spark, tables_dir, "station_store"))
 
 
+def station_catchment(spark, tables_dir):
+    """The ground that each station serves best within walking distance, and its mean bikes."""
+    status, dim = _status_dim(spark, tables_dir)
+    return catchment.station_catchment(dim, status)
+
+
+def rebalancing_plan(spark, tables_dir):
+    """Bikes to move right now from full to empty stations, over the shortest hops."""
+    status, dim = _status_dim(spark, tables_dir)
+    return rebalancing.rebalancing_plan(marts.live_snapshot_by_network(status, dim).join(
+        dim.select("station_id", "latitude", "longitude"), "station_id"))
+
+
+def station_attribute_history(spark, tables_dir):
+    """Every version of every station's attributes with the time in which it was valid."""
+    wh = _warehouse(spark, "attribute-history")
+    attribute_history.record_attributes(wh, _accepted_snapshots(spark, tables_dir))
+    return attribute_history.station_attribute_history(wh)
+
+
+def network_weekly_trend(spark, tables_dir):
+    """Weekly occupancy and share of empty stations per network, with their changes."""
+    return history.network_weekly_trend(_t(spark, tables_dir, "status_store"))
+
+
+def demand_signal_check(spark, tables_dir):
+    """Whether bikes leave the docks when the demand signal is high, per network."""
+    return history.demand_signal_check(_t(spark, tables_dir, "status_store"),
+                                       _t(spark, tables_dir, "bike_networks"),
+                                       weather_etl_run(spark, tables_dir))
+
+
+def collection_gaps(spark, tables_dir):
+    """Hours for which nothing was stored per network, and landed fetches that could fill them."""
+    payloads = _t(spark, tables_dir, "station_payloads")
+    gaps = coverage.missing_stretches(_t(spark, tables_dir, "status_store")).checkpoint()
+    fetches = coverage.fetches_in_gaps(gaps, payloads).checkpoint()
+    report = feeds.fetch_gate(payloads.join(fetches, "fetch_id", "left_semi"),
+                              _t(spark, tables_dir, "bike_networks"), with_required=True)
+    return coverage.collection_gaps(gaps, fetches, report.where("passed"))
+
+
 def late_landings(spark, tables_dir):
     """Fetches of either feed that landed long after extraction."""
     return feeds.late_landings(_t(spark, tables_dir, "forecast_payloads"),

@@ -78,6 +78,6 @@ FORECAST_BODY = "hourly struct<time: array<string>, temperature_2m: array<double
 # "3.7", "4" or a flag written as 1 into NULL.
 STATION_BODY = (
     "network struct<id: string, name: string, stations: array<struct<"
-    "id: string, name: string, latitude: double, longitude: double, free_bikes: string, "
+    "id: string, name: string, latitude: string, longitude: string, free_bikes: string, "
     "empty_slots: string, timestamp: string, extra: struct<slots: string, ebikes: string, "
     "renting: string, returning: string, last_updated: string>>>>")

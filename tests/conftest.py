@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import duckdb
 import pytest
@@ -14,6 +15,9 @@ from pyspark.sql import SparkSession
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 
+os.environ["TZ"] = "UTC"  # collected instants come in the local time of this process
+time.tzset()
+
 TABLES = ("forecast_sites", "bike_networks", "forecast_payloads", "station_payloads",
           "station_records", "weather_store", "station_store", "status_store")
 

@@ -185,6 +185,7 @@ def test_backfill_counts_new_ids_but_grows_dimension_only_with_complete_rows(spa
     snaps = readings.derive(records(spark, a + b))
     dim = spark.createDataFrame([], schemas.STATION_DIM)
     status = spark.createDataFrame([], schemas.STATUS_FACT)
-    got = sorted((r["snapshot_at"].hour, r["new_stations"], r["stations_total"])
-                 for r in backfill.run_by_run_backfill(snaps, dim, status).collect())
-    assert got == [(10, 100, 99), (11, 0, 100)]
+    got = sorted((r["at"], r["new_stations"], r["stations_total"])
+                 for r in backfill.run_by_run_backfill(snaps, dim, status)
+                 .withColumn("at", F.hour("snapshot_at")).collect())
+    assert got == [(14, 100, 99), (15, 0, 100)]

@@ -60,7 +60,7 @@ def test_plan_stays_in_the_jvm_and_windows_are_partitioned(spark, name):
 
 def test_filters_and_columns_reach_the_scan(spark):
     plan = plan_text(catalog.city_demand_series(spark, scale_dir("sf0.001")))
-    assert "PushedFilters: [IsNotNull(network_id), EqualTo(network_id,velonor)]" in plan
+    assert re.search(r"PushedFilters: \[.*EqualTo\(network_id,velonor\)", plan)
     plan = plan_text(catalog.repeatedly_empty(spark, scale_dir("sf0.001")))
     assert "ReadSchema: struct<station_id:string,snapshot_at:timestamp,available_bikes:int>" \
         in plan

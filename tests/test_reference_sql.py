@@ -85,6 +85,11 @@ CASES = {
     "forecast_stream_latest": feeds_sql.FORECAST_STREAM_LATEST,
     "live_status_stream": feeds_sql.LIVE_STATUS_STREAM,
     "empty_counts_stream": feeds_sql.EMPTY_COUNTS_STREAM,
+    "station_attribute_history": stations_sql.STATION_ATTRIBUTE_HISTORY,
+    "network_weekly_trend": marts_sql.NETWORK_WEEKLY_TREND,
+    "station_payload_quarantine": feeds_sql.STATION_PAYLOAD_QUARANTINE,
+    "collection_gaps": feeds_sql.COLLECTION_GAPS,
+    "demand_signal_check": feeds_sql.DEMAND_SIGNAL_CHECK,
     "run_by_run_backfill": feeds_sql.RUN_BY_RUN_BACKFILL,
 }
 

@@ -24,14 +24,18 @@ def test_fact_keeps_the_newest_landing_of_each_hour(spark):
     assert found == {17: (3.25, True, "Thursday", 90.0), 3: (-1.5, False, "Friday", 100.0)}
 
 
-def test_last_landing_wins_even_with_older_extraction(spark):
+def test_clock_change_and_a_straggler_leave_one_row_per_hour(spark):
+    """The hour that an autumn night repeats, a fetch that landed a day late, and a city in capitals."""
+    repeated, morning = "2025-10-26T02:00", "2025-10-26T05:00"
     rows = decoded_rows(spark, [
-        (1, 0, "Ghent", "2026-08-14T08:00", 18.0, 0.0, 1, "2026-08-14T07:00:00+00:00",
-         "2026-08-14T07:01:00+00:00"),
-        (2, 0, "Ghent", "2026-08-14T08:00", 25.0, 0.0, 1, "2026-08-14T05:00:00+00:00",
-         "2026-08-14T09:00:00+00:00")])
-    (row,) = weather.weather_dedup_last(rows).collect()
-    assert row["temperature_c"] == 25.0 and row["fetch_id"] == 2
+        (70, 2, "Huy", repeated, 9.5, 0.0, 2, "2025-10-25T19:58:00+00:00", "2025-10-25T20:00:00+00:00"),
+        (70, 3, "Huy", repeated, 8.75, 0.0, 2, "2025-10-25T19:58:00+00:00", "2025-10-25T20:00:00+00:00"),
+        (71, 6, "Huy", morning, 7.0, 1.5, 61, "2025-10-26T01:58:00+00:00", "2025-10-26T02:00:00+00:00"),
+        (64, 30, "Huy", morning, 11.25, 0.0, 0, "2025-10-24T22:58:00+00:00", "2025-10-27T11:30:00+00:00"),
+        (71, 6, "HUY", morning, 6.0, 1.5, 61, "2025-10-26T01:58:00+00:00", "2025-10-26T02:00:00+00:00")])
+    found = {(r["city"], r["observed_at"].hour): (r["fetch_id"], r["temperature_c"])
+             for r in weather.weather_dedup_last(rows).collect()}
+    assert found == {("Huy", 2): (70, 8.75), ("Huy", 5): (64, 11.25), ("HUY", 5): (71, 6.0)}
 
 
 @pytest.mark.parametrize("hour,mm,rainy,demand", [

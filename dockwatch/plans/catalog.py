@@ -524,8 +524,8 @@ def hourly_etl_run(spark, tables_dir):
 def payload_replay(spark, tables_dir):
     """The snapshot fact rebuilt from the landed payloads alone."""
     wh = _warehouse(spark, "replay")
-    jobs.station_etl(wh, _t(spark, tables_dir, "station_payloads"),
-                     _t(spark, tables_dir, "bike_networks"), AS_OF, "payload_replay")
+    jobs.payload_replay(wh, _t(spark, tables_dir, "station_payloads"),
+                        _t(spark, tables_dir, "bike_networks"), AS_OF)
     return wh.read("status_fact")
 
 

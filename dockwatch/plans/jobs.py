@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from dockwatch.operators import checks, feeds, marts, merge, readings, weather
 from dockwatch.plans.warehouse import Warehouse
-from dockwatch.sources import forecast
+from dockwatch.sources import forecast, slices
+from dockwatch.sources.slices import SLICE_BYTES
 
 log = logging.getLogger("dockwatch.jobs")
 
@@ -142,6 +143,25 @@ def station_etl(wh: Warehouse, payloads: DataFrame, networks: DataFrame,
     return StationLoad(report, submitted, appended, dim_changes)
 
 
+def payload_replay(wh: Warehouse, payloads: DataFrame, networks: DataFrame,
+                   as_of: datetime = DEFAULT_AS_OF, slice_bytes: int = SLICE_BYTES) -> None:
+    """Rebuild the station tables from archived payloads, slice by slice in order of extraction.
+
+    How far a replay has come is recorded in the warehouse after every slice. Started again, it
+    goes on from there; the slice under way when it stopped is loaded anew, which changes no row
+    twice. A replay covers the payloads that were archived when it began.
+    """
+    path = f"{wh.root}/replay_progress"
+    schema = "done_until bigint"
+    wh.spark.createDataFrame([], schema).write.mode("append").parquet(path)
+    done = wh.spark.read.schema(schema).parquet(path).agg(F.max("done_until")).first()[0]
+    if done is not None:
+        payloads = payloads.where(F.unix_micros("extracted_at") >= done * slices.HOUR)
+    for end, part in slices.in_slices(payloads, "extracted_at", slice_bytes):
+        station_etl(wh, part, networks, as_of, "payload_replay", require_records=False)
+        wh.spark.createDataFrame([(end,)], schema).coalesce(1).write.mode("append").parquet(path)
+
+
 def run_id(source: Column, started_at: Column) -> Column:
     """A UUID-shaped id that is the same on every rerun for the same run."""
     h = F.md5(F.concat_ws("|", source, F.date_format(started_at, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX")))

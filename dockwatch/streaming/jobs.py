@@ -17,6 +17,7 @@ from dockwatch.operators import checks, readings, weather
 from dockwatch.plans import jobs
 from dockwatch.plans.warehouse import Warehouse
 from dockwatch.sources import forecast
+from dockwatch.sources.slices import SLICE_BYTES, in_slices
 from dockwatch.sources.tables import distinct_readings
 
 log = logging.getLogger("dockwatch.streaming")
@@ -25,13 +26,17 @@ LIVE_COLUMNS = ("station_id", "network", "snapshot_at", "available_bikes", "avai
                 "occupancy_pct", "availability_state", "ingest_seq")
 
 
+BATCH_BYTES = 64 << 30  # of landed files in a micro-batch, unless a single file is larger
+
+
 def file_stream(spark: SparkSession, source: str, schema, max_files: int | None = None
                 ) -> DataFrame:
-    """A file stream of landed Parquet files with a declared schema, oldest files first."""
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source)
+    """A file stream of landed Parquet files with a declared schema, oldest files first.
+
+    A micro-batch takes ``max_files`` files, or as many as make up ``BATCH_BYTES``.
+    """
+    limit = ("maxFilesPerTrigger", max_files) if max_files else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(schema).option(*limit).parquet(source)
 
 
 def drain(stream: DataFrame, name: str, checkpoint: str,
@@ -149,11 +154,15 @@ def forecast_stream_latest(spark: SparkSession, source: str, wh: Warehouse, chec
 # ---------------------------------------------------------- incremental ingest
 def incremental_ingest(spark: SparkSession, forecast_source: str, station_source: str,
                        networks: DataFrame, wh: Warehouse, checkpoint_root: str,
-                       as_of: datetime = jobs.DEFAULT_AS_OF, max_files: int | None = None
-                       ) -> DataFrame:
+                       as_of: datetime = jobs.DEFAULT_AS_OF, max_files: int | None = None,
+                       slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Stream newly landed forecast and station payloads into the warehouse, each
     micro-batch processed like the hourly job.
 
+    Micro-batches are bounded in size, and one is worked off in slices of at most
+    ``slice_bytes`` of payload text in landing order, so a long backlog in few large files is
+    never handled at once. A batch that stopped half-way is run again and changes nothing twice.
+
     Rejected station runs are recorded in the gate report and run audit, never
     raised, so a bad run cannot fail the same micro-batch on every restart; an
     empty or undecodable forecast batch is quarantined and skipped.  Payloads may land in
@@ -161,14 +170,16 @@ def incremental_ingest(spark: SparkSession, forecast_source: str, station_source
     """
 
     def weather_batch(batch: DataFrame, batch_id: int) -> None:
-        try:
-            jobs.weather_etl(wh, batch, winners=forecast_latest_batch(wh, batch))
-        except checks.QualityGateError as exc:
-            log.warning("forecast batch %d loaded nothing: %s", batch_id, exc)
+        for _, part in in_slices(batch, "landed_at", slice_bytes):
+            try:
+                jobs.weather_etl(wh, part, winners=forecast_latest_batch(wh, part))
+            except checks.QualityGateError as exc:
+                log.warning("forecast batch %d loaded nothing: %s", batch_id, exc)
 
     def station_batch(batch: DataFrame, batch_id: int) -> None:
-        jobs.station_etl(wh, batch, networks, as_of, pipeline_name="incremental_ingest",
-                         require_records=False)
+        for _, part in in_slices(batch, "landed_at", slice_bytes):
+            jobs.station_etl(wh, part, networks, as_of, pipeline_name="incremental_ingest",
+                             require_records=False)
 
     drain(file_stream(spark, forecast_source, schemas.FORECAST_PAYLOADS, max_files),
           "ingest_forecasts", f"{checkpoint_root}/forecasts", weather_batch)

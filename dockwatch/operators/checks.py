@@ -27,6 +27,7 @@ MSG_REQUIRED = "Station readings are missing required values."
 MSG_UNREADABLE = "Unreadable station payload."
 
 RUN_KEYS = ("network", "snapshot_at")
+COUNTED = ("available_bikes", "available_ebikes", "available_docks", "occupancy_pct")
 
 
 class QualityGateError(ValueError):
@@ -53,8 +54,7 @@ def run_stats(snapshots: DataFrame, run_keys: Sequence[str] = RUN_KEYS,
     ``newest_source_at`` and ``missing_required`` (readings with a NULL in any
     of ``required``).
     """
-    negative = F.least("available_bikes", "available_ebikes", "available_docks",
-                       "occupancy_pct") < 0
+    negative = F.least(*COUNTED) < 0
     missing = F.lit(False)
     for c in required:
         missing = missing | F.col(c).isNull()
@@ -77,6 +77,16 @@ def run_stats(snapshots: DataFrame, run_keys: Sequence[str] = RUN_KEYS,
         F.sum("miss").alias("missing_required"))
 
 
+def by_run(snapshots: DataFrame) -> DataFrame:
+    """Distinct derived readings, dealt out by run.
+
+    Copies of a reading belong to the same run, and a run is small. So one shuffle by run serves
+    the removal of copies and every count of :func:`run_stats`.
+    """
+    return (snapshots.select("ingest_seq", *RUN_KEYS, "station_id", "source_updated_at", *COUNTED)
+            .repartition(*RUN_KEYS).dropDuplicates([*RUN_KEYS, "ingest_seq"]))
+
+
 def _age(stats: DataFrame, clock: Column | None) -> Column:
     now = F.col("snapshot_at") if clock is None else clock
     return minutes_between(now, F.col("newest_source_at"))

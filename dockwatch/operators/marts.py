@@ -61,15 +61,20 @@ def station_history(status: DataFrame, dimension: DataFrame, *, ordered: bool =
     return hist.orderBy(F.col("snapshot_at").desc()) if ordered else hist
 
 
+def newest_known(status: DataFrame, dimension: DataFrame) -> DataFrame:
+    """One row with the greatest ``snapshot_at`` of a known station (NULL without any)."""
+    known = status.join(dimension.select("station_id"), "station_id", "left_semi")
+    return known.agg(F.max("snapshot_at").alias("snapshot_at"))
+
+
 def live_snapshot(status: DataFrame, dimension: DataFrame) -> DataFrame:
     """History rows at the single greatest snapshot_at; stations missing from that run drop out.
 
-    The maximum is a one-row aggregate joined back on equality, so the join
-    broadcasts a single row and the filter reaches the scan as a runtime filter.
+    The newest run is found on two columns; only its rows are then joined with the dimension.
     """
-    hist = station_history(status, dimension, ordered=False)
-    latest = hist.agg(F.max("snapshot_at").alias("snapshot_at"))
-    return hist.join(F.broadcast(latest), "snapshot_at", "left_semi").select(*hist.columns)
+    latest = F.broadcast(newest_known(status, dimension))  # one row
+    return station_history(status.join(latest, "snapshot_at", "left_semi").select(*status.columns),
+                           dimension, ordered=False)
 
 
 def live_kpis(live: DataFrame) -> DataFrame:

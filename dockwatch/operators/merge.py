@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+FILTER_BITS = 1 << 26  # of the filter over stored keys; broadcast as one number per 64 bits
+
+
 def upsert(current: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Incoming rows replace stored rows of the same key, whatever their timestamps.
 
@@ -21,17 +24,24 @@ def upsert(current: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> Data
     Planned as a union and one grouped ``max_by`` keyed on the merge key: a single
     shuffle with map-side partial aggregation, so a hot key cannot pile up.
     """
+    return upsert_marked(current, incoming, keys).drop("differs")
+
+
+def upsert_marked(current: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """As :func:`upsert`, with ``differs``: whether the key's row is not what was stored."""
     cols = [c for c in current.columns]
     tagged = (current.select(*cols, F.lit(0).alias("_src"))
               .unionByName(incoming.select(*cols, F.lit(1).alias("_src"))))
     non_key = [c for c in cols if c not in keys]
     merged = tagged.groupBy(*keys).agg(
         F.max_by(F.struct(*non_key), F.col("_src")).alias("_row"),
-        F.max("_src").alias("_new"), F.count(F.lit(1)).alias("_n"))
+        F.max("_src").alias("_new"), F.count(F.lit(1)).alias("_n"),
+        (~F.min(F.struct(*non_key)).eqNullSafe(F.max(F.struct(*non_key)))).alias("_unequal"))
     change = (F.when(F.col("_n") > 1, F.lit("updated"))
               .when(F.col("_new") == 1, F.lit("inserted")).otherwise(F.lit("kept")))
     return merged.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in cols],
-                         change.alias("change"))
+                         change.alias("change"),
+                         (F.col("_unequal") | (change == "inserted")).alias("differs"))
 
 
 def stamp(incoming: DataFrame, as_of: datetime, column: str = "updated_at") -> DataFrame:
@@ -50,9 +60,31 @@ def append_absent(current: DataFrame, incoming: DataFrame, keys: Sequence[str])
             .unionByName(new.select(*cols).withColumn("origin", F.lit("appended"))))
 
 
+def possibly_stored(current: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``incoming`` with ``_seen``: false only for keys that are certainly not in ``current``.
+
+    Every stored key sets one of ``FILTER_BITS`` bits (a Bloom filter with one hash), so the
+    broadcast filter has a fixed size, however many keys are stored.
+    """
+    place = F.pmod(F.xxhash64(*keys), F.lit(FILTER_BITS))
+    word, bit = F.floor(place / 64).alias("_word"), F.expr("shiftleft(1L, CAST(_place % 64 AS INT))")
+    bits = (current.select(place.alias("_place")).select(F.floor(F.col("_place") / 64).alias("_word"),
+                                                         bit.alias("_bit"))
+            .groupBy("_word").agg(F.bit_or("_bit").alias("_bits")))
+    return (incoming.select("*", place.alias("_place"), word).join(F.broadcast(bits), "_word", "left")
+            .withColumn("_seen", F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False)))
+            .select(*incoming.columns, "_seen"))
+
+
 def new_rows(current: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Incoming rows whose key is not in ``current``: what an insert-if-absent adds."""
-    return incoming.join(current.select(*keys), list(keys), "left_anti")
+    """Incoming rows whose key is not in ``current``: what an insert-if-absent adds.
+
+    Only rows that may be stored take part in the join, so new rows are not shuffled for it.
+    ``incoming`` is read twice; pass rows that are computed already.
+    """
+    marked = possibly_stored(current, incoming, keys)
+    return marked.where("NOT _seen").drop("_seen").unionByName(
+        marked.where("_seen").drop("_seen").join(current.select(*keys), list(keys), "left_anti"))
 
 
 def earliest_landing(fetches: DataFrame, keys: Sequence[str] = ("source", "extracted_at")

@@ -27,15 +27,17 @@ def _first_run(df: DataFrame, key: list[str]) -> DataFrame:
 
 
 def run_by_run_backfill(snapshots: DataFrame, store_dim: DataFrame, store_status: DataFrame,
-                        minimum: int = checks.MIN_STATIONS) -> DataFrame:
+                        minimum: int = checks.MIN_STATIONS, report: DataFrame | None = None
+                        ) -> DataFrame:
     """Per accepted run in time order: new stations, appended snapshots and the dimension
     size after the run.
 
     The running total is a prefix sum in two levels - a window partitioned by UTC
     day inside the day, plus the totals of earlier days - so no window spans all
-    runs in one partition.
+    runs in one partition. ``snapshots`` are read several times, so pass stored ones;
+    ``report`` is their gate report where that is known already.
     """
-    report = checks.quality_gate(snapshots, minimum)
+    report = checks.quality_gate(snapshots, minimum) if report is None else report
     runs = report.where("passed").select(*checks.RUN_KEYS)
     acc = snapshots.join(runs, list(checks.RUN_KEYS), "left_semi")
 

@@ -35,6 +35,13 @@ def _decoded(spark, tables_dir):
     return forecast.forecast_decode(_t(spark, tables_dir, "forecast_payloads"))
 
 
+def _weather(spark, tables_dir):
+    """The stored weather fact as it is after an upsert of all landed forecasts."""
+    landed = weather.complete_rows(jobs.weather_winners(_t(spark, tables_dir, "forecast_payloads")))
+    stored = _t(spark, tables_dir, "weather_store")
+    return merge.upsert(stored, landed.select(*stored.columns), ("city", "observed_at")).drop("change")
+
+
 def _readings(spark, tables_dir):
     return distinct_readings(_t(spark, tables_dir, "station_records"))
 
@@ -51,8 +58,12 @@ def _warehouse(spark, purpose: str, tables_dir: str | None = None,
     return wh.seed(tables_dir, seed) if seed else wh
 
 
+def _runs(spark, tables_dir):
+    return checks.by_run(readings.derive(_t(spark, tables_dir, "station_records")))
+
+
 def _gate(spark, tables_dir):
-    return checks.quality_gate(_snapshots(spark, tables_dir))
+    return checks.quality_gate(_runs(spark, tables_dir))
 
 
 # ------------------------------------------------------------------------ sources
@@ -182,27 +193,27 @@ def check_non_empty(spark, tables_dir):
 
 def check_min_stations(spark, tables_dir):
     """Per run: readings against the minimum count."""
-    return checks.check_min_stations(checks.run_stats(_snapshots(spark, tables_dir)))
+    return checks.check_min_stations(checks.run_stats(_runs(spark, tables_dir)))
 
 
 def check_non_negative(spark, tables_dir):
     """Per run: readings with negative counts or occupancy."""
-    return checks.check_non_negative(checks.run_stats(_snapshots(spark, tables_dir)))
+    return checks.check_non_negative(checks.run_stats(_runs(spark, tables_dir)))
 
 
 def check_duplicate_keys(spark, tables_dir):
     """Per run: readings repeating a station."""
-    return checks.check_duplicate_keys(checks.run_stats(_snapshots(spark, tables_dir)))
+    return checks.check_duplicate_keys(checks.run_stats(_runs(spark, tables_dir)))
 
 
 def check_freshness(spark, tables_dir):
     """Per run: age of the newest source update against the staleness limit."""
-    return checks.check_freshness(checks.run_stats(_snapshots(spark, tables_dir)))
+    return checks.check_freshness(checks.run_stats(_runs(spark, tables_dir)))
 
 
 def quality_summary(spark, tables_dir):
     """Per run: readings, empty and full stations and mean occupancy."""
-    return checks.quality_summary(checks.run_stats(_snapshots(spark, tables_dir)))
+    return checks.quality_summary(checks.run_stats(_runs(spark, tables_dir)))
 
 
 def quality_gate(spark, tables_dir):
@@ -253,7 +264,7 @@ def weather_upsert(spark, tables_dir):
 
 def _accepted_snapshots(spark, tables_dir):
     snaps = _snapshots(spark, tables_dir)
-    runs = checks.quality_gate(snaps).where("passed").select(*checks.RUN_KEYS)
+    runs = _gate(spark, tables_dir).where("passed").select(*checks.RUN_KEYS)
     return snaps.join(runs, list(checks.RUN_KEYS), "left_semi")
 
 
@@ -471,7 +482,7 @@ def demand_signal_check(spark, tables_dir):
     """Whether bikes leave the docks when the demand signal is high, per network."""
     return history.demand_signal_check(_t(spark, tables_dir, "status_store"),
                                        _t(spark, tables_dir, "bike_networks"),
-                                       weather_etl_run(spark, tables_dir))
+                                       _weather(spark, tables_dir))
 
 
 def collection_gaps(spark, tables_dir):
@@ -550,10 +561,11 @@ def run_by_run_backfill(spark, tables_dir):
     """What each accepted run adds when runs are applied one at a time; the warehouse is
     left as one batch load of all accepted runs, which equals that sequence."""
     status, dim = _status_dim(spark, tables_dir)
-    snaps = _snapshots(spark, tables_dir)
-    report = backfill.run_by_run_backfill(snaps, dim, status).checkpoint()
     wh = _warehouse(spark, "backfill", tables_dir, ("station_dim", "status_fact"))
-    jobs.load_accepted_runs(wh, snaps, checks.quality_gate(snaps), AS_OF)
+    snaps = _snapshots(spark, tables_dir).checkpoint()
+    gate = checks.quality_gate(snaps).checkpoint()
+    report = backfill.run_by_run_backfill(snaps, dim, status, report=gate).checkpoint()
+    jobs.load_accepted_runs(wh, snaps, gate, AS_OF)
     return report
 
 
@@ -616,11 +628,11 @@ def empty_risk_model(spark, tables_dir):
     """Chance that each station is empty at its next run."""
     from dockwatch.operators import models
     status, dim = _status_dim(spark, tables_dir)
-    return models.empty_risk_model(status, dim, _t(spark, tables_dir, "weather_store"))
+    return models.empty_risk_model(status, dim, _weather(spark, tables_dir))
 
 
 def demand_forecast(spark, tables_dir):
     """Occupancy forecast per station for the coming hours."""
     from dockwatch.operators import models
     status, dim = _status_dim(spark, tables_dir)
-    return models.demand_forecast(status, dim, _t(spark, tables_dir, "weather_store"))
+    return models.demand_forecast(status, dim, _weather(spark, tables_dir))

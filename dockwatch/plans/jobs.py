@@ -260,6 +260,20 @@ def read_mart(wh: Warehouse, name: str) -> DataFrame:
     return wh.spark.read.parquet(f"{wh.root}/marts/{name}/build={build_id}")
 
 
+def live_snapshot(wh: Warehouse) -> DataFrame:
+    """The newest run of the warehouse, read from the newest day backwards.
+
+    A day on which only unknown stations reported is passed over; older days are not read.
+    """
+    status, dimension = wh.read("status_fact", keep_partition=True), wh.read("station_dim")
+    days = [r[0] for r in status.select("snapshot_date").distinct().orderBy(F.desc("snapshot_date")).collect()]
+    for day in days:
+        own = status.where(F.col("snapshot_date") == day).drop("snapshot_date")
+        if marts.newest_known(own, dimension).first()[0] is not None:
+            return marts.live_snapshot(own, dimension)
+    return marts.live_snapshot(status.drop("snapshot_date").limit(0), dimension)
+
+
 def load_accepted_runs(wh: Warehouse, snapshots: DataFrame, report: DataFrame,
                        as_of: datetime = DEFAULT_AS_OF) -> None:
     """One batch load of the runs a gate report accepts: dimension upsert, then the

@@ -199,12 +199,17 @@ class Warehouse:
         """Keyed upsert: incoming rows replace stored rows of their key.
 
         Returns the incoming keys with ``change`` (``inserted`` or ``updated``),
-        materialised by a reliable checkpoint before the table is rewritten.
+        materialised by a reliable checkpoint before the table is rewritten. Partitions in
+        which every row stays as it was are not rewritten.
         """
         spec = SPECS[name]
+        incoming = incoming.select(*spec.schema.names).checkpoint()
         current = self.touched(name, incoming).drop(spec.partition)
-        merged = merge.upsert(current, incoming.select(*current.columns), spec.key).checkpoint()
-        self.replace_partitions(name, merged.drop("change"))
+        merged = merge.upsert_marked(current, incoming, spec.key).checkpoint()
+        part = spec.partition_expr()
+        changed = [r[0] for r in merged.where("differs").select(part).distinct().collect()]
+        if changed:
+            self.replace_partitions(name, merged.where(part.isin(changed)))
         return merged.where(F.col("change") != "kept").select(*spec.key, "change")
 
     def insert_absent(self, name: str, incoming: DataFrame, keep: bool = False
@@ -212,14 +217,15 @@ class Warehouse:
         """Insert-if-absent: appends incoming rows whose key is not stored; stored rows win.
         Of incoming rows with one key the least by its columns, in their order, is stored.
 
-        Appending reads only the touched partitions' keys and never rewrites stored
-        files.  With ``keep`` the appended rows are checkpointed first and returned,
-        so the result does not change once they are stored.
+        The incoming rows are computed once.  Appending reads only the touched partitions'
+        keys and never rewrites stored files.  With ``keep`` the appended rows are
+        checkpointed first and returned, so the result does not change once they are stored.
         """
         spec = SPECS[name]
         cols = [f.name for f in spec.schema.fields]
-        current = self.touched(name, incoming).select(*spec.key)
-        one_each = incoming.groupBy(*spec.key).agg(F.min(F.struct(*cols)).alias("row")).select("row.*")
+        one_each = (incoming.groupBy(*spec.key).agg(F.min(F.struct(*cols)).alias("row"))
+                    .select("row.*").checkpoint())
+        current = self.touched(name, one_each).select(*spec.key)
         fresh = merge.new_rows(current, one_each, spec.key)
         if keep:
             fresh = fresh.checkpoint()
@@ -235,6 +241,7 @@ class Warehouse:
         spec = SPECS[name]
         cols = [f.name for f in spec.schema.fields]
         non_key = [c for c in cols if c not in spec.key]
+        incoming = incoming.select(*cols).checkpoint()
         current = self.touched(name, incoming).select(*cols)
         both = current.unionByName(incoming.select(*cols))
         best = (both.groupBy(*spec.key)

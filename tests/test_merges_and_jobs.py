@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timezone
 
 import pytest
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 from dockwatch import schemas
 from dockwatch.operators import merge
 from dockwatch.plans import jobs
-from dockwatch.plans.warehouse import Warehouse
-from tests.builders import (feed_station, forecast_payload, forecast_rows, networks,
-                            station_payload, station_payload_rows)
+from dockwatch.plans.warehouse import SPECS, Warehouse
+from tests.builders import (feed_station, forecast_payload, forecast_rows, networks, plan_text,
+                            station_payload, station_payload_rows, ts)
 
 AS_OF = datetime(2026, 5, 1, tzinfo=timezone.utc)
 
@@ -222,3 +223,57 @@ def test_failed_mart_leaves_both_previous_marts(spark, tmp_path, monkeypatch):
     assert spark.table("mart_station_latest_status").count() == 4
     assert jobs.read_mart(wh, "mart_city_daily_demand").count() == 3
     assert jobs.read_mart(wh, "mart_station_latest_status").count() == 4
+
+
+def _files(folder):
+    return sorted(str(p) for p in folder.rglob("*.parquet"))
+
+
+def test_equal_rows_are_reported_as_updated_but_not_written_again(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    rows = [(i, "Ath", f"2026-{m:02d}-11T06:00:00+00:00", f"2026-{m:02d}-11T06:01:00+00:00",
+             forecast_payload([f"2026-{m:02d}-11T08:00"], [float(m)], [0.0], [1])) for i, m in enumerate((1, 2))]
+    jobs.weather_etl(wh, forecast_rows(spark, rows))
+    before = _files(tmp_path / "wh" / "weather_fact")
+    again = jobs.weather_etl(wh, forecast_rows(spark, rows))
+    assert _files(tmp_path / "wh" / "weather_fact") == before
+    assert [r.change for r in again.changes.collect()] == ["updated"] * 2
+    rows[1] = (*rows[1][:4], rows[1][4].replace("2.0", "2.5"))
+    jobs.weather_etl(wh, forecast_rows(spark, rows))
+    kept = {*before} & {*_files(tmp_path / "wh" / "weather_fact")}
+    assert [("2026-01" in f, "2026-02" in f) for f in kept] == [(True, False)]
+
+
+def test_only_rows_that_may_be_stored_reach_the_join(spark):
+    stored = spark.range(5000).selectExpr("id AS k", "id % 7 AS t")
+    incoming = spark.range(4000, 9000).selectExpr("id AS k", "id % 7 AS t", "'x' AS v")
+    marked = merge.possibly_stored(stored, incoming, ["k", "t"])
+    assert marked.where("k < 5000 AND NOT _seen").isEmpty() and marked.where("_seen").count() < 1010
+    assert sorted(r.k for r in merge.new_rows(stored, incoming, ["k", "t"]).collect()) == list(range(5000, 9000))
+
+
+def test_live_view_skips_days_of_unknown_stations(spark, tmp_path):
+    """The newest day only has a station that is not in the dimension."""
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    def snapshot(station, day, hour):
+        return (station, "n", ts(f"2026-03-{day:02d}T{hour:02d}:00:00+00:00"), None, 1, 0, 1, True, True, 50.0, "healthy")
+    wh.replace_partitions("status_fact", spark.createDataFrame(
+        [snapshot("a", 1, 5), snapshot("a", 2, 5), snapshot("b", 2, 6), snapshot("ghost", 2, 7), snapshot("ghost", 3, 1)],
+        schemas.STATUS_FACT))
+    wh.replace_partitions("station_dim", spark.createDataFrame(
+        [(s, "n", "Ath", s.upper(), 50.0, 4.0, 2, ts("2026-03-01T00:00:00+00:00")) for s in "ab"], schemas.STATION_DIM))
+    live = jobs.live_snapshot(wh)
+    assert [(r.station_id, r.station_name) for r in live.collect()] == [("b", "B")]
+    assert re.search(r"PartitionFilters: \[.*snapshot_date#\d+ = 2026-03-02", plan_text(live))
+
+
+def test_init_creates_every_table_once_and_keeps_rows(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.init()
+    assert {r.row_count for r in wh.table_report().collect()} == {0}
+    wh.replace_partitions("station_dim", spark.createDataFrame(
+        [("a", "n", "Ath", "A", 50.0, 4.0, 2, ts("2026-03-01T00:00:00+00:00"))], schemas.STATION_DIM))
+    wh.init()
+    report = {r.table_name: (r.key_columns, r.partition_column, r.row_count) for r in wh.table_report().collect()}
+    assert report.pop("station_dim") == ("station_id", "station_bucket", 1)
+    assert {*report} == {*SPECS} - {"station_dim"} and {r[2] for r in report.values()} == {0}

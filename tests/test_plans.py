@@ -77,3 +77,9 @@ def test_merge_reads_only_touched_partitions(spark, tmp_path):
     plan = plan_text(wh.touched("weather_fact", incoming))
     assert re.search(r"PartitionFilters: .*observed_month#\d+ = 2026-03-01", plan)
     assert wh.touched("weather_fact", incoming).count() == 1
+
+
+def test_the_gate_shuffles_readings_once(spark):
+    plan = plan_text(catalog.quality_gate(spark, scale_dir("sf0.001")))
+    tree = plan.split("\n\n")[0]
+    assert len(re.findall(r"\bExchange\b", tree)) == 1

@@ -29,7 +29,9 @@ class BlindTrie:
     def insert(self, value: int) -> None:
         node = self.root
         while not isinstance(node, int):
-            node = node[1].get(self._byte(value, node[0])) or next(iter(node[1].values()))
+            below = node[1]
+            branch = self._byte(value, node[0])
+            node = below[branch] if branch in below else next(iter(below.values()))
         shared = self.width - (value ^ node).bit_length() / 8
         depth = int(shared // 1)
         above, branch, node = None, 0, self.root

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockwatch.llm.common import saved
@@ -28,9 +28,9 @@ from dockwatch.llm.common import saved
 CLASSES = 64           # class 0 holds the end mark alone
 ROUNDS = 12
 TURNS = 4              # a unit may move in every fourth round
-UNIT_WORDS = 8_192     # most frequent words: each is clustered by itself
-UNIT_ENDINGS = 1_024   # most frequent endings of the other words
-COMMON_WORDS = 65_536  # most frequent words whose counts travel with every task
+UNIT_WORDS = 8_192     # at most; most frequent words: each is clustered by itself
+UNIT_ENDINGS = 1_024   # at most; most frequent endings of the other words
+COMMON_WORDS = 65_536  # at most; most frequent words whose counts travel with every task
 ENDING = 3             # bytes
 UNSEEN = 0.5           # added to every count of a word
 PRIOR_WEIGHT = 1.0     # transitions from a class that are believed in before any is seen
@@ -100,17 +100,24 @@ def word_counts(texts: DataFrame) -> DataFrame:
         .groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def chosen_units(vocabulary: DataFrame, frequent: list[tuple[bytes, int]]
-                 ) -> tuple[Units, np.ndarray]:
+def least_count(rows: DataFrame, most: int) -> int:
+    """The least ``n`` that no more than ``most`` of ``rows`` reach; equal counts stay together."""
+    by_count = rows.groupBy("n").agg(F.count(F.lit(1)).alias("rows"))  # few rows: one per count
+    reach = by_count.select("n", F.sum("rows").over(Window.orderBy(F.desc("n"))).alias("reach"))
+    least = reach.where(F.col("reach") <= most).agg(F.min("n")).first()[0]
+    return 1 << 62 if least is None else least
+
+
+def chosen_units(vocabulary: DataFrame, common: dict[bytes, int]) -> tuple[Units, np.ndarray]:
     """The units, and how many different words each stands for."""
-    rest = vocabulary.filter(F.col("word") != END)
-    if frequent:
-        word, n = frequent[-1]
-        rest = rest.filter((F.col("n") < n) | ((F.col("n") == n) & (F.col("word") > F.lit(bytes(word)))))
-    endings = rest.groupBy(F.expr(f"right(hex(word), {2 * ENDING})").alias("ending")) \
-        .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words"))
-    first = endings.orderBy(F.desc("n"), "ending").limit(UNIT_ENDINGS).collect()
-    units = Units([w for w, _ in frequent], [bytes.fromhex(r.ending) for r in first])
+    words = vocabulary.filter(F.col("word") != END)
+    least = least_count(words, min(UNIT_WORDS, COMMON_WORDS))
+    frequent = [w for w, n in common.items() if n >= least]
+    rest = words.filter(F.col("n") < least)
+    endings = saved(rest.groupBy(F.expr(f"right(hex(word), {2 * ENDING})").alias("ending"))
+                    .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")), "endings")
+    first = endings.filter(F.col("n") >= least_count(endings, UNIT_ENDINGS)).orderBy("ending").collect()
+    units = Units(frequent, [bytes.fromhex(r.ending) for r in first])
     others = rest.count() - sum(r.words for r in first)
     return units, np.array([1, *[1] * len(frequent), *[r.words for r in first], others])
 
@@ -240,15 +247,16 @@ def fit(texts: DataFrame) -> ClassModel:
     vocabulary = saved(word_counts(texts), "vocabulary")
     tokens, distinct, ends = vocabulary.agg(*[F.coalesce(c, F.lit(0)) for c in (
         F.sum("n"), F.count(F.lit(1)), F.sum(F.when(F.col("word") == END, F.col("n"))))]).first()
-    common = [(bytes(w), n) for w, n in vocabulary.filter(F.col("word") != END)
-              .orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()]
-    units, words = chosen_units(vocabulary, common[:UNIT_WORDS])
+    words = vocabulary.filter(F.col("word") != END)
+    common = {bytes(w): n for w, n in words.filter(F.col("n") >= least_count(words, COMMON_WORDS))
+              .orderBy(F.desc("n"), "word").collect()}
+    units, words = chosen_units(vocabulary, common)
     places = saved(neighbours(texts, units), "neighbours")
     classes, bigrams = exchanged(places, units.size)
     share = (bigrams.sum(0) + 1) / (bigrams.sum() + CLASSES)
     transitions = (bigrams + PRIOR_WEIGHT * share) / (bigrams.sum(1, keepdims=True) + PRIOR_WEIGHT)
     sizes = bigrams.sum(0) + UNSEEN * (np.bincount(classes, words, CLASSES) + 1)
-    return ClassModel(vocabulary, dict(common), tokens, distinct, ends, units, classes,
+    return ClassModel(vocabulary, common, tokens, distinct, ends, units, classes,
                       np.log10(transitions), np.log10(sizes))
 
 

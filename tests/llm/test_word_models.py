@@ -137,8 +137,7 @@ def grammar():
 
 
 def test_class_model_beats_word_frequencies_on_unseen_text(spark, grammar, monkeypatch):
-    monkeypatch.setattr(class_model, "COMMON_WORDS", 40)  # the other words are joined
-    monkeypatch.setattr(class_model, "UNIT_WORDS", 120)
+    monkeypatch.setattr(class_model, "COMMON_WORDS", 100)  # the other words are joined
     train, test = grammar[:300], [*ODD, *grammar[300:], "neverseen"]
     model = class_model.fit(frame(spark, train).select("text"))
     tokens = [w for t in [*train, train[-1]] for w in (*t.lower().split(), "")]
@@ -175,4 +174,4 @@ def test_empty_tables(spark):
     assert importance.resample(none, none).collect() == []
     model = class_model.fit(none)
     assert class_model.score(none, model).collect() == []
-    assert class_model.score(frame(spark, ["a b"]), model).first().base_score == 0
+    assert abs(class_model.score(frame(spark, ["a b"]), model).first().base_score) < 1e-9

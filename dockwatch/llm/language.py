@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from dockwatch.llm.common import saved
 
 TRAINING_ROWS = 2_000     # labelled documents the letter model is fitted on, at most
-LANGUAGES = 64            # most languages it learns: the most frequent labels of that sample
 BUCKETS = 1 << 15         # hashed runs of three letters
 LETTERS_TRUSTED = 300.0   # a text never counts for more than this many letters
 LETTER_WEIGHT = 1 / 3     # neighbouring runs of three share letters
 SMOOTHING = 20.0          # pages' worth of belief that a host takes over from its site
 ACCEPTED = 0.5            # least probability of the best language
+UNUSUAL = 5.0             # standard deviations below the usual fit at which a text is foreign
 
 LOWER = np.arange(256, dtype=np.uint32)
 LOWER[ord("A"):ord("Z") + 1] += 32
@@ -36,6 +36,13 @@ LETTER[128:] = True
 class LetterModel:
     languages: list[str]
     log_likelihood: np.ndarray  # BUCKETS x languages
+    usual_fit: np.ndarray       # by language: mean log-likelihood of a run in texts not learnt from
+    between: np.ndarray         # variance of that mean from text to text
+    within: np.ndarray          # variance from run to run in a text
+
+    def least_fit(self, runs: int) -> np.ndarray:
+        """What the mean log-likelihood of a text of ``runs`` runs reaches in its own language."""
+        return self.usual_fit - UNUSUAL * np.sqrt(self.between + self.within / runs)
 
 
 def runs_of_three(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -74,25 +81,61 @@ def fit(labelled: DataFrame, rows: int = TRAINING_ROWS) -> LetterModel:
 
     counts = (sample.mapInArrow(counted, "lang string, bucket int, n long")
               .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
-    languages = sorted(counts.groupby("lang").n.sum().nlargest(LANGUAGES).index)
+    languages = sorted(counts.lang.unique())
     table = np.full((BUCKETS, len(languages)), 0.5)
     for k, lang in enumerate(languages):
         own = counts[counts.lang == lang]
         table[own.bucket, k] += own.n
-    return LetterModel(languages, np.log(table / table.sum(0)).astype(np.float32))
+    return LetterModel(languages, np.log(table / table.sum(0)).astype(np.float32),
+                       *usual_fit(sample, languages, table))
+
+
+def usual_fit(sample: DataFrame, languages: list[str], table: np.ndarray
+              ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How well texts fit their own language: the last three fields of ``LetterModel``.
+
+    Each text is taken out of the counts in ``table`` before it is measured by them.
+    """
+    place, totals = {lang: k for k, lang in enumerate(languages)}, table.sum(0)
+
+    def measured(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for text, lang in zip(batch["text"], batch["lang"].to_pylist()):
+                raw = np.frombuffer(text.as_py().encode(), np.uint8)
+                if len(raw) > 2:
+                    bucket, letters = runs_of_three(raw)
+                    found, at, n = np.unique(bucket[letters], return_inverse=True, return_counts=True)
+                    if len(at):
+                        k = place[lang]
+                        fit = np.log((table[found, k] - n) / (totals[k] - len(at)))[at]
+                        rows.append((k, fit.mean(), fit.var()))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(zip(*rows) if rows else ([],) * 3,
+                                                (pa.int32(), pa.float64(), pa.float64()))],
+                ["k", "fit", "spread"])
+
+    rows = (sample.mapInArrow(measured, "k int, fit double, spread double").groupBy("k")
+            .agg(F.avg("fit"), F.var_pop("fit"), F.avg("spread")).collect())
+    found = np.zeros((3, len(languages)))
+    for k, *figures in rows:
+        found[:, k] = figures
+    return tuple(found)
 
 
 def text_evidence(texts: DataFrame, model: LetterModel) -> DataFrame:
-    """Add ``likelihood``, an array with the log-likelihood of the text in each language, and
-    ``letters``; ``text`` is dropped. Whole texts are read."""
+    """Add ``likelihood``, an array with the log-likelihood of the text in each language,
+    ``fits``, whether the text is as likely as others of that language, and ``letters``; ``text``
+    is dropped. Whole texts are read."""
     kept = [c for c in texts.columns if c != "text"]
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in texts.schema
-                        if f.name != "text"] + ["likelihood array<double>", "letters long"])
+                        if f.name != "text"] + ["likelihood array<double>", "fits array<boolean>", "letters long"])
     languages, table = len(model.languages), model.log_likelihood
 
     def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores, letters = np.zeros((batch.num_rows, languages)), np.zeros(batch.num_rows, np.int64)
+            fits = np.zeros((batch.num_rows, languages), bool)
             for i, text in enumerate(batch["text"]):
                 raw = np.frombuffer((text.as_py() or "").encode(), np.uint8)
                 if len(raw) < 3:
@@ -102,12 +145,12 @@ def text_evidence(texts: DataFrame, model: LetterModel) -> DataFrame:
                 letters[i] = len(seen)
                 if len(seen):
                     trust = LETTER_WEIGHT * min(1.0, LETTERS_TRUSTED / len(seen))
-                    scores[i] = trust * table[seen].sum(0, dtype=np.float64)
-            lists = pa.ListArray.from_arrays(
-                pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * languages),
-                pa.array(scores.ravel()))
-            yield pa.RecordBatch.from_arrays([*[batch[c] for c in kept], lists, pa.array(letters)],
-                                             [*kept, "likelihood", "letters"])
+                    sums = table[seen].sum(0, dtype=np.float64)
+                    scores[i], fits[i] = trust * sums, sums / len(seen) >= model.least_fit(len(seen))
+            ends = pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * languages)
+            lists = [pa.ListArray.from_arrays(ends, pa.array(x.ravel())) for x in (scores, fits)]
+            yield pa.RecordBatch.from_arrays([*[batch[c] for c in kept], *lists, pa.array(letters)],
+                                             [*kept, "likelihood", "fits", "letters"])
 
     return texts.mapInArrow(scored, schema)
 
@@ -167,14 +210,22 @@ def fused(evidence: DataFrame, languages: list[str]) -> DataFrame:
 def identify(texts: DataFrame, model: LetterModel) -> DataFrame:
     """The language of every row of ``text, declared, suffix, host, site`` and any keys.
 
-    Adds ``letters, language, confidence, text_language, accepted``. Texts without letters are
-    not accepted, nor texts no language explains with a probability of ``ACCEPTED``; null text
-    counts as empty. Repeated rows each get their result; an empty table gives no rows.
+    Adds ``letters, language, confidence, text_language, accepted``. A text is accepted if it has
+    letters, one language explains all evidence with a probability of ``ACCEPTED``, and the text
+    is about as likely in that language as others are; so unknown languages and random letters
+    are not. Null text counts as empty. A model that knows no language, for want of labelled
+    texts, judges nothing: ``language`` and ``accepted`` are null. Repeated rows each get their
+    result; an empty table gives no rows.
     """
     if not model.languages:
-        raise ValueError("the letter model knows no language: no labelled text was given")
+        return texts.drop("text").withColumns({c: F.lit(None).cast(t) for c, t in (
+            ("letters", "long"), ("language", "string"), ("confidence", "double"),
+            ("text_language", "string"), ("accepted", "boolean"))})
     found = fused(text_evidence(texts, model), model.languages)
-    return found.withColumn("accepted", (F.col("letters") > 0) & (F.col("confidence") >= ACCEPTED))
+    names = F.array(*map(F.lit, model.languages))
+    fits = F.col("fits")[(F.array_position(names, F.col("language")) - 1).cast("int")]
+    return found.withColumn("accepted", (F.col("letters") > 0) & (F.col("confidence") >= ACCEPTED)
+                            & fits).drop("fits")
 
 
 def from_documents(docs: DataFrame) -> DataFrame:
@@ -197,7 +248,7 @@ def from_pages(pages: DataFrame) -> DataFrame:
 
 
 def recognised(docs: DataFrame, model: LetterModel) -> DataFrame:
-    """The rows of ``docs`` whose language is accepted, with all their columns.
+    """The rows of ``docs`` whose language is not rejected, with all their columns.
 
     The rejected rows are few; they are saved as keys and taken out.
     """

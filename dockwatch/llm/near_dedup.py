@@ -21,9 +21,9 @@ from dockwatch.llm.exact_dedup import folded
 from dockwatch.operators.spatial import connected_components
 
 SHINGLE_WORDS = 5
-SKETCHES = 20
-KEPT = 4          # runs per sketch: texts that share 80 % of their runs miss all with p < 0.0001
-SIMILARITY = 0.8  # least share of words that stay in place
+SKETCHES = 40
+KEPT = 3          # runs per sketch: texts that keep 90 % of their words share one with p > 0.94
+SIMILARITY = 0.9  # least share of words that stay in place
 SHORT = 150       # words that are aligned in full at once
 BLOCK = 256       # texts of a bucket that are compared with as many others at a time
 BINS = 1024       # hashed words counted to tell unlike texts apart

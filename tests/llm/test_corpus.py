@@ -76,6 +76,22 @@ def test_near_copies_meet_in_buckets_of_a_common_passage(spark):
     assert len(set(found.values())) == 100
 
 
+def test_most_texts_with_a_tenth_of_their_words_edited_are_found(spark):
+    """Invented pairs at the threshold itself; texts with more edits stay apart."""
+    rows = []
+    for i in range(150):
+        words, rng = prose(20_000 + i, 300).split(), random.Random(i)
+        edits = 30 if i < 100 else 60
+        rows.append((2 * i, " ".join(words)))
+        for at in rng.sample(range(300), edits):
+            words[at] = f"edit{rng.random()}"
+        rows.append((2 * i + 1, " ".join(words)))
+    found = {r.doc_id: r.class_id for r in near_dedup.classes(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    together = [found[2 * i] == found[2 * i + 1] for i in range(150)]
+    assert sum(together[:100]) >= 90 and not any(together[100:])
+
+
 def test_star_links_keep_chains_together(spark):
     links = spark.createDataFrame([("a", "c"), ("b", "c"), ("b", "d")], "src string, dst string")
     stars = {(r.src, r.dst) for r in near_dedup.starred(links).collect()}
@@ -97,10 +113,21 @@ def test_alignment_equals_edit_distance():
     for _ in range(300):
         a = [rng.randrange(5) for _ in range(rng.randrange(25))]
         b = [x for x in a if rng.random() > 0.1] + [1] * rng.randrange(3)
-        near = distance(a, b) <= int(0.2 * max(len(a), len(b)) + 1e-9)
+        near = distance(a, b) <= int((1 - near_dedup.SIMILARITY) * max(len(a), len(b)) + 1e-9)
         assert near_dedup.alike(np.array(a, "u4"), np.array(b, "u4")) == near
 
 
+def test_suffixes_with_runs_of_nul_sort_like_bytes():
+    """Long common prefixes and bytes of value 0, as texts with NUL characters have them."""
+    rng = np.random.default_rng(6)
+    for _ in range(20):
+        rows = np.zeros((60, 128), np.uint8)
+        rows[np.arange(60), rng.integers(60, 128, 60)] = rng.integers(0, 3, 60)
+        order, _ = deep_shallow(rows)
+        ranked = [rows[i].tobytes() for i in order]
+        assert ranked == sorted(ranked)
+
+
 def test_suffixes_sort_like_bytes():
     rng = np.random.default_rng(4)
     rows = rng.integers(0, 2, (4, 104)).astype(np.uint8)[rng.integers(0, 4, 100)]
@@ -206,6 +233,15 @@ def test_languages_of_unseen_texts(spark):
     found = {r.doc_id: r for r in language.identify(language.from_documents(frame), model).collect()}
     assert all(found[i].language == ("aa" if i % 2 else "zz") for i in range(40, 80))
     assert not found[99].accepted and language.recognised(frame, model).count() == 80
+    foreign = [(i, text(i, "klmnop" if i % 2 else "абвгд"), "aa", "s", "x") for i in range(20)]
+    assert language.recognised(spark.createDataFrame(foreign, DOCS), model).isEmpty()
+
+
+def test_without_labelled_texts_no_language_is_judged(spark, docs):
+    model = language.fit(docs.withColumn("lang", F.lit(None).cast("string")))
+    rows = language.identify(language.from_documents(docs), model).collect()
+    assert {(r.language, r.accepted) for r in rows} == {(None, None)} and len(rows) == docs.count()
+    assert language.recognised(docs, model).count() == docs.count()
 
 
 def test_license_comes_from_the_file_or_the_nearest_directory(spark):
@@ -222,6 +258,9 @@ def test_license_comes_from_the_file_or_the_nearest_directory(spark):
 @pytest.mark.parametrize("apply", [
     exact_dedup.decisions, near_dedup.classes, suffix_dedup.repeated_passages, mixing.mix,
     fingerprints.compare_with_next, lambda d: sharding.assign(d, 3),
-    lambda d: packing.pack(d, read_tokenizer())])
+    lambda d: packing.pack(d, read_tokenizer()), exact_dedup.deduplicated, near_dedup.deduplicated,
+    mixing.mixed, lambda d: language.recognised(d, language.fit(d)),
+    lambda d: language.identify(language.from_documents(d), language.fit(d)),
+    lambda d: licenses.scan(d.sparkSession, d.select(F.col("source").alias("path"), "text"))])
 def test_an_empty_table_gives_no_rows(docs, apply):
-    assert apply(docs.limit(0)).count() == 0
+    assert apply(docs.limit(0)).collect() == []

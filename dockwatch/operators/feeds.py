@@ -3,12 +3,13 @@ forecast revisions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockwatch.functions.numeric import minutes_between
-from dockwatch.functions.timefmt import parse_local_hour
+from dockwatch.functions.timefmt import local_wall_clock, parse_local_hour
 from dockwatch.operators import checks, readings
+from dockwatch.operators.weather import demand_score
 from dockwatch.sources.station_feed import readable, station_decode, with_station_body
 from dockwatch.sources.tables import distinct_fetches
 
@@ -35,11 +36,12 @@ def fetch_gate(payloads: DataFrame, networks: DataFrame, *, minimum: int = check
     extracted_at, landed_at, station_count, stations, passed, message`` and the
     quality summary of passing runs.
     """
-    fetches = (with_station_body(distinct_fetches(payloads))
-               .select("fetch_id", "source", "network_id", "extracted_at", "landed_at",
-                       readable().alias("readable"),
-                       F.when(readable(), F.size("_body.network.stations")).cast("int")
-                       .alias("station_count")))
+    fetches = distinct_fetches(
+        with_station_body(payloads)
+        .select("fetch_id", "source", "network_id", "extracted_at", "landed_at",
+                readable().alias("readable"),
+                F.when(readable(), F.size("_body.network.stations")).cast("int")
+                .alias("station_count")))
     snaps = snapshots if snapshots is not None else decoded_snapshots(payloads, networks)
     stats = checks.run_stats(snaps, run_keys=FETCH_KEYS,
                              required=REQUIRED_FOR_LOAD if with_required else ())
@@ -111,3 +113,50 @@ def forecast_revisions(decoded: DataFrame) -> DataFrame:
             .select("city", "observed_at", "fetches", "min_precipitation", "max_precipitation",
                     "temperature_spread", F.col("first.temperature_c").alias("first_temperature"),
                     F.col("last.temperature_c").alias("last_temperature")))
+
+
+def forecast_lead_accuracy(decoded: DataFrame, tz: str = "Europe/Brussels") -> DataFrame:
+    """Error of the demand signal by whole hours between a forecast and the hour it is for.
+
+    Of each city and hour, the latest fetch made once the hour had begun is taken as the actual
+    weather; forecasts made before are compared with it. Rows without precipitation drop out, and
+    so do hours without actual weather. ``rain_hit_share`` counts forecasts that were right about
+    whether it rains.
+    """
+    local = F.col("observed_at")
+    lead = F.floor((F.unix_micros(local.cast("timestamp"))
+                    - F.unix_micros(local_wall_clock(F.col("extracted_at"), tz).cast("timestamp")))
+                   / F.lit(3_600_000_000)).cast("int")
+    hours = (decoded.where("precipitation_mm IS NOT NULL").withColumn("observed_at", parse_local_hour(local))
+             .groupBy("fetch_id", "city", "observed_at", "extracted_at")
+             .agg(F.max(F.struct("position", "precipitation_mm"))["precipitation_mm"].alias("rain"))
+             .select("*", lead.alias("lead_hours"), demand_score(F.hour("observed_at"), F.col("rain")).alias("demand")))
+    actual = (hours.where("lead_hours < 0").groupBy("city", "observed_at")
+              .agg(F.max(F.struct("extracted_at", "fetch_id", "rain", "demand")).alias("actual")))
+    return (hours.where("lead_hours >= 0").join(actual, ["city", "observed_at"]).groupBy("lead_hours")
+            .agg(F.count(F.lit(1)).alias("forecasts"),
+                 F.avg(F.abs(F.col("demand") - F.col("actual.demand"))).alias("demand_error"),
+                 F.avg(((F.col("rain") > 0) == (F.col("actual.rain") > 0)).cast("double"))
+                 .alias("rain_hit_share")))
+
+
+def repaired_runs(snapshots: DataFrame, report: DataFrame, minimum: int = checks.MIN_STATIONS
+                  ) -> DataFrame:
+    """Every reading of the rejected runs, with what is wrong with it and whether its run is won back.
+
+    Faulty are readings without a station id, name or coordinate, those with a negative value, and
+    all readings of a station that the run lists more than once. A run that keeps ``minimum``
+    readings without them is ``repaired``. ``snapshots`` are distinct derived readings.
+    """
+    rejected = report.where("NOT passed").select(*checks.RUN_KEYS)
+    run = [*checks.RUN_KEYS]
+    incomplete = F.lit(False)
+    for c in REQUIRED_FOR_LOAD:
+        incomplete = incomplete | F.col(c).isNull()
+    listed = F.count(F.lit(1)).over(Window.partitionBy(*run, "station_id"))
+    fault = (F.when(incomplete, F.lit("missing_required"))
+             .when(F.least(*checks.COUNTED) < 0, F.lit("negative"))
+             .when(listed > 1, F.lit("listed_more_than_once")))
+    kept = F.count_if(F.col("fault").isNull()).over(Window.partitionBy(*run))
+    return (snapshots.join(rejected, run, "left_semi").withColumn("fault", fault)
+            .withColumn("repaired", kept >= minimum))

@@ -230,3 +230,22 @@ SELECT station_id, any_value(network) AS network, any_value(city) AS city,
        lead(min(snapshot_at)) OVER (PARTITION BY station_id ORDER BY version) AS valid_to,
        count(*) AS snapshots
 FROM numbered GROUP BY station_id, version"""
+
+QUARANTINE_REPAIR = _ACCEPTED + """, rejected AS (
+  SELECT s.*, count(*) OVER (PARTITION BY s.network, s.snapshot_at, s.station_id) AS listed
+  FROM snaps s JOIN gate g ON s.network = g.network AND s.snapshot_at = g.snapshot_at
+  WHERE g.message IS NOT NULL
+), sound AS (
+  SELECT *, count(*) OVER (PARTITION BY network, snapshot_at) AS kept FROM rejected
+  WHERE listed = 1 AND station_id IS NOT NULL AND station_name IS NOT NULL AND latitude IS NOT NULL
+    AND longitude IS NOT NULL
+    AND least(available_bikes, available_ebikes, available_docks, occupancy_pct) >= 0
+)
+SELECT station_id, network, snapshot_at, source_updated_at, available_bikes, available_ebikes,
+       available_docks, is_renting, is_returning, occupancy_pct, availability_state
+FROM sound s WHERE kept >= 100
+  AND NOT EXISTS (SELECT 1 FROM status_store t WHERE t.station_id = s.station_id
+                    AND t.snapshot_at = s.snapshot_at)
+  AND NOT EXISTS (SELECT 1 FROM accepted a WHERE a.station_id = s.station_id
+                    AND a.snapshot_at = s.snapshot_at)
+QUALIFY row_number() OVER (PARTITION BY station_id, snapshot_at ORDER BY network) = 1"""

@@ -130,3 +130,19 @@ CITY_DEMAND_SERIES = """
 SELECT observed_at, estimated_mobility_demand FROM weather_store
 WHERE city = (SELECT city FROM bike_networks WHERE network_id = 'velonor')
 ORDER BY observed_at"""
+
+FORECAST_LEAD_ACCURACY = _PARSED + f""", hours AS (
+  SELECT fetch_id, city, observed_at, extracted_at, precipitation_mm AS rain,
+         {_DEMAND} AS demand,
+         CAST(floor(epoch(observed_at - (extracted_at AT TIME ZONE 'Europe/Brussels')) / 3600) AS INTEGER)
+           AS lead_hours
+  FROM parsed WHERE precipitation_mm IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY fetch_id, observed_at ORDER BY position DESC) = 1
+), actual AS (
+  SELECT * FROM hours WHERE lead_hours < 0
+  QUALIFY row_number() OVER (PARTITION BY city, observed_at ORDER BY extracted_at DESC, fetch_id DESC) = 1
+)
+SELECT h.lead_hours, count(*) AS forecasts, avg(abs(h.demand - a.demand)) AS demand_error,
+       avg(CASE WHEN (h.rain > 0) = (a.rain > 0) THEN 1.0::DOUBLE ELSE 0 END) AS rain_hit_share
+FROM hours h JOIN actual a ON a.city = h.city AND a.observed_at = h.observed_at
+WHERE h.lead_hours >= 0 GROUP BY 1"""

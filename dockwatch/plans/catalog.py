@@ -24,6 +24,7 @@ from dockwatch.sources.tables import distinct_readings, read_checked, read_table
 from dockwatch.sources.tables import warehouse_scan as scan_tables
 
 AS_OF = datetime(2026, 5, 1, tzinfo=timezone.utc)
+CAUGHT_UP = datetime(2026, 4, 1, tzinfo=timezone.utc)  # up to when a standing warehouse is loaded
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -35,6 +36,10 @@ def _decoded(spark, tables_dir):
     return forecast.forecast_decode(_t(spark, tables_dir, "forecast_payloads"))
 
 
+def _decoded_hours(spark, tables_dir):
+    return forecast.decoded_hours(_t(spark, tables_dir, "forecast_payloads"))
+
+
 def _weather(spark, tables_dir):
     """The stored weather fact as it is after an upsert of all landed forecasts."""
     landed = weather.complete_rows(jobs.weather_winners(_t(spark, tables_dir, "forecast_payloads")))
@@ -131,7 +136,7 @@ def weather_parse_times(spark, tables_dir):
 
 def weather_dedup_last(spark, tables_dir):
     """The last-arriving forecast row per city and local hour."""
-    return weather.weather_dedup_last(_decoded(spark, tables_dir))
+    return weather.weather_dedup_last(_decoded_hours(spark, tables_dir))
 
 
 def weather_rain_flag(spark, tables_dir):
@@ -151,7 +156,7 @@ def weather_demand_score(spark, tables_dir):
 
 def weather_fact(spark, tables_dir):
     """The deduplicated hourly weather fact with rain flag, calendar and demand score."""
-    return weather.weather_fact(_decoded(spark, tables_dir))
+    return weather.weather_fact(_decoded_hours(spark, tables_dir))
 
 
 # ----------------------------------------------------------------------- stations
@@ -506,6 +511,11 @@ def forecast_revisions(spark, tables_dir):
     return feeds.forecast_revisions(_decoded(spark, tables_dir))
 
 
+def forecast_lead_accuracy(spark, tables_dir):
+    """Error of the demand signal by the hours between a forecast and the hour it is for."""
+    return feeds.forecast_lead_accuracy(_decoded_hours(spark, tables_dir))
+
+
 # --------------------------------------------------------------------------- jobs
 def weather_etl_run(spark, tables_dir):
     """The weather job over the landed forecasts; returns the stored weather fact."""
@@ -532,6 +542,24 @@ def hourly_etl_run(spark, tables_dir):
     return jobs.counts_row(spark, w.submitted if w else 0, s.submitted if s else 0)
 
 
+def warehouse_catchup(spark, tables_dir, loaded_until: datetime = CAUGHT_UP):
+    """Loads what landed after ``loaded_until`` into a warehouse that holds all before, and
+    reports what changed in each table."""
+    wh = _warehouse(spark, "catch-up", tables_dir, ("weather_fact", "station_dim", "status_fact"))
+    landed = [_t(spark, tables_dir, name) for name in ("forecast_payloads", "station_payloads", "bike_networks")]
+    jobs.catch_up(wh, *landed, AS_OF, until=loaded_until)
+    return jobs.catch_up(wh, *landed, AS_OF)
+
+
+def quarantine_repair(spark, tables_dir):
+    """Snapshots won back from rejected runs by dropping their faulty readings."""
+    wh = _warehouse(spark, "repair", tables_dir, ("station_dim", "status_fact"))
+    snaps = _snapshots(spark, tables_dir).checkpoint()
+    gate = checks.quality_gate(snaps).checkpoint()
+    jobs.load_accepted_runs(wh, snaps, gate, AS_OF)
+    return jobs.repair_runs(wh, snaps, gate, AS_OF)
+
+
 def payload_replay(spark, tables_dir):
     """The snapshot fact rebuilt from the landed payloads alone."""
     wh = _warehouse(spark, "replay")

@@ -35,7 +35,7 @@ class WeatherLoad:
 
 def weather_winners(payloads: DataFrame) -> DataFrame:
     """The derived hourly fact of every decodable fetch, last arrival winning per key."""
-    return weather.weather_fact(forecast.forecast_decode(payloads), ordered=False)
+    return weather.weather_fact(forecast.decoded_hours(payloads), ordered=False)
 
 
 def weather_etl(wh: Warehouse, payloads: DataFrame, winners: DataFrame | None = None
@@ -220,6 +220,63 @@ def hourly_etl(wh: Warehouse, forecast_payloads: DataFrame, station_payloads: Da
     return w, s
 
 
+CATCH_UP_TABLES = {"weather": "weather_fact", "stations": "station_dim", "snapshots": "status_fact",
+                   "archive": "raw_payload"}
+
+
+def catch_up(wh: Warehouse, forecast_payloads: DataFrame, station_payloads: DataFrame,
+             networks: DataFrame, as_of: datetime = DEFAULT_AS_OF, until: datetime | None = None
+             ) -> DataFrame:
+    """Load what has landed since the last catch-up into the tables that are there.
+
+    The warehouse remembers up to which landing time it is loaded, so a job that is run again
+    loads nothing twice; one that stopped half-way loads the same fetches anew, which changes no
+    row twice. ``until`` leaves later landings to the next job. Returns one row per table:
+    ``table_name, rows_before, inserted, updated, rows_after``.
+    """
+    path, schema = f"{wh.root}/loaded_until", "micros bigint"
+    wh.spark.createDataFrame([], schema).write.mode("append").parquet(path)
+    since = wh.spark.read.schema(schema).parquet(path).agg(F.max("micros")).first()[0]
+    landed = F.unix_micros("landed_at")
+
+    def fresh(payloads: DataFrame) -> DataFrame:
+        rows = payloads if since is None else payloads.where(landed >= since)
+        return rows if until is None else rows.where(F.col("landed_at") < F.lit(until))
+
+    def sizes() -> dict[str, int]:
+        return {t: wh.read(name).count() for t, name in CATCH_UP_TABLES.items()}
+
+    batches = fresh(forecast_payloads), fresh(station_payloads)
+    newest = batches[0].select("landed_at").unionByName(batches[1].select("landed_at")) \
+        .agg(F.max(landed)).first()[0]
+    before, updated = sizes(), dict.fromkeys(CATCH_UP_TABLES, 0)
+    if newest is not None:
+        w, s = hourly_etl(wh, *batches, networks, as_of, "catch_up")
+        for table, changes in (("weather", w and w.changes), ("stations", s and s.dimension_changes)):
+            if changes is not None:
+                updated[table] = changes.where("change = 'updated'").count()
+        wh.spark.createDataFrame([(newest + 1,)], schema).coalesce(1).write.mode("append").parquet(path)
+    after = sizes()
+    return wh.spark.createDataFrame(
+        [(t, before[t], after[t] - before[t], updated[t], after[t]) for t in CATCH_UP_TABLES],
+        "table_name string, rows_before bigint, inserted bigint, updated bigint, rows_after bigint")
+
+
+def repair_runs(wh: Warehouse, snapshots: DataFrame, report: DataFrame,
+                as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Win back rejected runs that pass without their faulty readings; returns the snapshots added.
+
+    Unknown stations enter the dimension first. What is not stored stays in ``repair_quarantine``
+    with the reason. Stored rows win, so a second repair adds nothing.
+    """
+    rows = feeds.repaired_runs(snapshots, report).checkpoint()
+    won = rows.where("repaired AND fault IS NULL")
+    wh.insert_absent("repair_quarantine", rows.where("NOT repaired OR fault IS NOT NULL").withColumn(
+        "reason", F.coalesce("fault", F.lit("too_few_readings"))))
+    wh.insert_absent("station_dim", merge.stamp(readings.latest_first_reading(won), as_of))
+    return wh.insert_absent("status_fact", won.select(*readings.SNAPSHOT_COLUMNS), keep=True)
+
+
 def counts_row(spark: SparkSession, weather_rows: int, snapshot_rows: int) -> DataFrame:
     return spark.createDataFrame([(weather_rows, snapshot_rows, weather_rows + snapshot_rows)],
                                  "weather_rows bigint, snapshot_rows bigint, total_rows bigint")

@@ -110,6 +110,10 @@ SPECS: dict[str, TableSpec] = {
                                     lambda: F.trunc(F.to_date("observed_at"), "month")),
     "reading_quarantine": TableSpec(QUARANTINE_READING, ("fetch_id", "position"),
                                     "snapshot_date", _date_of("snapshot_at")),
+    "repair_quarantine": TableSpec(
+        schemas.struct(("ingest_seq", schemas.L), ("network", schemas.S), ("snapshot_at", schemas.TS),
+                       ("station_id", schemas.S), ("reason", schemas.S)),
+        ("ingest_seq",), "snapshot_date", _date_of("snapshot_at")),
     # State tables of the streaming jobs.
     "live_status": TableSpec(LIVE_STATUS, ("station_id",), "station_bucket",
                              lambda: F.pmod(F.xxhash64("station_id"), F.lit(DIM_BUCKETS))),

@@ -32,10 +32,10 @@ def _reject_reason() -> Column:
 def forecast_quarantine(payloads: DataFrame) -> DataFrame:
     """Every distinct forecast fetch that cannot be decoded, with the first reason that applies:
     ``invalid_json``, ``missing_hourly`` or ``unequal_arrays``."""
-    return (_with_body(distinct_fetches(payloads))
-            .withColumn("reason", _reject_reason())
-            .where(F.col("reason").isNotNull())
-            .select("fetch_id", "city", "extracted_at", "reason"))
+    return distinct_fetches(_with_body(payloads)
+                            .withColumn("reason", _reject_reason())
+                            .where(F.col("reason").isNotNull())
+                            .select("fetch_id", "city", "extracted_at", "reason"))
 
 
 def forecast_decode(payloads: DataFrame) -> DataFrame:
@@ -45,9 +45,17 @@ def forecast_decode(payloads: DataFrame) -> DataFrame:
     arrays, or with arrays of unequal length give no rows (see
     :func:`forecast_quarantine`).  NULL elements stay NULL, and so does text that is no number.
     """
+    return decoded_hours(payloads).dropDuplicates(["fetch_id", "position"])
+
+
+def decoded_hours(payloads: DataFrame) -> DataFrame:
+    """As :func:`forecast_decode`, but copies of a fetch keep their rows.
+
+    For whatever picks one row per hour anyway: nothing is shuffled to find the copies.
+    """
     h = F.col("_body.hourly")
     zipped = F.arrays_zip(*[h[a].alias(a) for a in _ARRAYS])
-    return (_with_body(distinct_fetches(payloads))
+    return (_with_body(payloads)
             .where(_reject_reason().isNull())
             .select("fetch_id", "city", "extracted_at", "landed_at",
                     F.posexplode(zipped).alias("position", "e"))

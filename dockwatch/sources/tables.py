@@ -36,7 +36,10 @@ def read_checked(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def distinct_fetches(payloads: DataFrame) -> DataFrame:
-    """One row per fetch: rows with equal ``fetch_id`` are copies of one landing."""
+    """One row per fetch: rows with equal ``fetch_id`` are copies of one landing.
+
+    Pass narrow rows where possible, not whole payloads: all of them are shuffled.
+    """
     return payloads.dropDuplicates(["fetch_id"])
 
 

@@ -123,7 +123,7 @@ def forecast_latest_batch(wh: Warehouse, batch: DataFrame) -> DataFrame:
     """Fold a batch of forecast payloads into the newest-landed row per city and hour
     (greatest landed_at, then fetch_id, then position).  Returns the fact rows now newest
     for the hours of the batch, whichever batch they came from."""
-    dec = forecast.forecast_decode(batch).withColumn("observed_at",
+    dec = forecast.decoded_hours(batch).withColumn("observed_at",
                                                      parse_local_hour(F.col("observed_at")))
     rows = _derive_with_order(dec).checkpoint()
     wh.keep_greatest("forecast_latest", rows,

@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockwatch import schemas
-from dockwatch.operators import merge
+from dockwatch.operators import checks, merge, readings
 from dockwatch.plans import jobs
 from dockwatch.plans.warehouse import SPECS, Warehouse
-from tests.builders import (feed_station, forecast_payload, forecast_rows, networks, plan_text,
-                            station_payload, station_payload_rows, ts)
+from tests.builders import (feed_station, forecast_payload, forecast_rows, networks, plan_text, reading,
+                            records, run_of, station_payload, station_payload_rows, ts)
 
 AS_OF = datetime(2026, 5, 1, tzinfo=timezone.utc)
 
@@ -277,3 +277,43 @@ def test_init_creates_every_table_once_and_keeps_rows(spark, tmp_path):
     report = {r.table_name: (r.key_columns, r.partition_column, r.row_count) for r in wh.table_report().collect()}
     assert report.pop("station_dim") == ("station_id", "station_bucket", 1)
     assert {*report} == {*SPECS} - {"station_dim"} and {r[2] for r in report.values()} == {0}
+
+
+def test_catch_up_loads_only_what_landed_since(spark, tmp_path):
+    """Two invented evenings; the second run of the first evening lands with the later one."""
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+
+    def run(i, day, hour, landed, count=100):
+        return (i, "dockfeed_ringcity", "ringcity", f"2026-04-{day:02d}T{hour:02d}:00:03+00:00",
+                f"2026-04-{landed:02d}T23:00:00+00:00", station_payload([feed_station(k) for k in range(count)]))
+    stations = station_payload_rows(spark, [run(1, 1, 18, 1), run(2, 1, 19, 2), run(3, 2, 18, 2, 101),
+                                            run(3, 2, 18, 2, 101), run(4, 2, 19, 2, 99)])
+    forecasts = forecast_rows(spark, [
+        (i, "Ath", f"2026-04-{i:02d}T20:00:00+00:00", f"2026-04-{i:02d}T23:00:00+00:00",
+         forecast_payload([f"2026-04-{d:02d}T07:00" for d in (i + 1, i + 2)], [5.0, 6.0], [0.0, 1.0], [1, 61]))
+        for i in (1, 2)])
+
+    def load(**kw):
+        return {r.table_name: (r.rows_before, r.inserted, r.updated, r.rows_after)
+                for r in jobs.catch_up(wh, forecasts, stations, networks(spark), **kw).collect()}
+    assert load(until=ts("2026-04-02T00:00:00+00:00")) == {
+        "weather": (0, 2, 0, 2), "stations": (0, 100, 0, 100), "snapshots": (0, 100, 0, 100), "archive": (0, 1, 0, 1)}
+    assert load() == {"weather": (2, 1, 1, 3), "stations": (100, 1, 100, 101),
+                      "snapshots": (100, 201, 0, 301), "archive": (1, 2, 0, 3)}
+    assert load() == {"weather": (3, 0, 0, 3), "stations": (101, 0, 0, 101),
+                      "snapshots": (301, 0, 0, 301), "archive": (3, 0, 0, 3)}
+
+
+def test_rejected_runs_are_won_back_without_their_faulty_readings(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    later = "2025-12-04T15:00:07.250000+00:00"
+    faulty = [reading(200, "s0001", bikes="2", docks="8"), reading(201, "neg", bikes="-1", docks="1"),
+              reading(202, "noname", name=None, bikes="1", docks="1")]
+    snaps = readings.derive(records(spark, run_of(101) + faulty + run_of(99, later, start=300)))
+    report = checks.quality_gate(snaps)
+    assert jobs.repair_runs(wh, snaps, report).count() == 100
+    assert wh.read("station_dim").count() == 100
+    reasons = wh.read("repair_quarantine").groupBy("reason").count().collect()
+    assert {r[0]: r[1] for r in reasons} == {"listed_more_than_once": 2, "negative": 1, "missing_required": 1,
+                                             "too_few_readings": 99}
+    assert jobs.repair_runs(wh, snaps, report).isEmpty()

@@ -90,6 +90,8 @@ CASES = {
     "station_payload_quarantine": feeds_sql.STATION_PAYLOAD_QUARANTINE,
     "collection_gaps": feeds_sql.COLLECTION_GAPS,
     "demand_signal_check": feeds_sql.DEMAND_SIGNAL_CHECK,
+    "forecast_lead_accuracy": weather_sql.FORECAST_LEAD_ACCURACY,
+    "quarantine_repair": stations_sql.QUARANTINE_REPAIR,
     "run_by_run_backfill": feeds_sql.RUN_BY_RUN_BACKFILL,
 }
 

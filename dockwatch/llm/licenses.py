@@ -12,16 +12,58 @@ from pyspark.sql import functions as F
 
 from dockwatch.llm.common import saved
 
-# License names and the wording by which their notices are known.
+# The wording by which licenses are known: paragraphs of their texts, standard file headers,
+# titles, short notices and machine-readable lines.
 TEMPLATES = {
-    "Apache-2.0": "licensed under the apache license version 2.0",
-    "MIT": "released under the mit license",
-    "CC-BY-NC-4.0": "licensed under cc by-nc 4.0",
-    "GPL-3.0": "this work is licensed under the gnu general public license version 3",
-    "BSD-3-Clause": "redistribution and use in source and binary forms with or without modification "
-                    "are permitted provided that the following conditions are met",
+    "MIT": [
+        "released under the mit license",
+        "the mit license mit",
+        "spdx-license-identifier mit",
+        """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
+        and associated documentation files (the "Software"), to deal in the Software without
+        restriction, including without limitation the rights to use, copy, modify, merge, publish,
+        distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
+        Software is furnished to do so, subject to the following conditions:"""],
+    "ISC": [
+        "isc license",
+        "spdx-license-identifier isc",
+        """Permission to use, copy, modify, and/or distribute this software for any purpose with or without
+        fee is hereby granted, provided that the above copyright notice and this permission notice
+        appear in all copies."""],
+    "BSD-3-Clause": [
+        "bsd 3-clause license",
+        "spdx-license-identifier bsd-3-clause",
+        """Redistribution and use in source and binary forms, with or without modification, are permitted
+        provided that the following conditions are met""",
+        """3. Neither the name of the copyright holder nor the names of its contributors may be used to
+        endorse or promote products derived from this software without specific prior written
+        permission."""],
+    "Apache-2.0": [
+        "licensed under the apache license version 2.0",
+        "apache license version 2.0 january 2004 http://www.apache.org/licenses",
+        "spdx-license-identifier apache-2.0",
+        """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except
+        in compliance with the License. You may obtain a copy of the License at"""],
+    "GPL-3.0": [
+        "this work is licensed under the gnu general public license version 3",
+        "gnu general public license version 3 29 june 2007",
+        "spdx-license-identifier gpl-3.0-or-later",
+        "spdx-license-identifier gpl-3.0-only",
+        """This program is free software: you can redistribute it and/or modify it under the terms of the
+        GNU General Public License as published by the Free Software Foundation, either version 3 of
+        the License, or (at your option) any later version."""],
+    "GPL-2.0": [
+        "gnu general public license version 2 june 1991",
+        "spdx-license-identifier gpl-2.0-or-later",
+        "spdx-license-identifier gpl-2.0-only",
+        """This program is free software; you can redistribute it and/or modify it under the terms of the
+        GNU General Public License as published by the Free Software Foundation; either version 2 of
+        the License, or (at your option) any later version."""],
+    "CC-BY-NC-4.0": [
+        "licensed under cc by-nc 4.0",
+        "spdx-license-identifier cc-by-nc-4.0"],
 }
-NOTICE_WORDS = r"(?i)licen[sc]e|copyright|redistribution"
+NOTICE_WORDS = r"(?i)licen[sc]e|copyright|redistribution|permission"
 SIMILARITY = 0.8  # least cosine of a notice to a template
 
 
@@ -32,30 +74,35 @@ def terms(text: Column) -> Column:
 
 
 def notices(files: DataFrame) -> DataFrame:
-    """``path, line, notice``: the lines of every file that speak of a license."""
-    lines = files.select("path", F.posexplode(F.split(F.coalesce("text", F.lit("")), r"\r?\n"))
-                         .alias("line", "notice"))
-    return lines.filter(F.col("notice").rlike(NOTICE_WORDS))
+    """``path, line, notice``: what speaks of a license in every file, line by line and, where a
+    notice is wrapped or stands in a comment block, paragraph by paragraph."""
+    text = F.coalesce("text", F.lit(""))
+    lines = files.select("path", F.posexplode(F.split(text, r"\r?\n")).alias("line", "notice"))
+    blocks = (files.filter(F.col("text").rlike(NOTICE_WORDS))
+              .select("path", F.posexplode(F.split(text, r"\r?\n[^\p{L}\p{N}\n]*\r?\n")).alias("line", "notice"))
+              .filter(F.col("notice").contains("\n")))
+    return lines.unionByName(blocks).filter(F.col("notice").rlike(NOTICE_WORDS))
 
 
-def matched(spark: SparkSession, files: DataFrame, templates: dict[str, str] | None = None,
+def matched(spark: SparkSession, files: DataFrame, templates: dict[str, list[str]] | None = None,
             similarity: float = SIMILARITY) -> DataFrame:
     """``path, license, score``: the template nearest to a notice of each file.
 
     Files without a notice near any template give no row. Ties go to the better score, then to
     the earlier line, then by name. Equal notices are compared once, however many files hold them.
     """
-    rows = list((templates or TEMPLATES).items())
-    known = spark.createDataFrame(rows, "license string, wording string")
+    rows = [(name, f"{name} {n}", wording) for name, wordings in (templates or TEMPLATES).items()
+            for n, wording in enumerate(wordings)]
+    known = spark.createDataFrame(rows, "license string, template string, wording string")
     count = float(len(rows))
-    words = known.select("license", F.explode(terms(F.col("wording"))).alias("term")) \
-                 .groupBy("license", "term").agg(F.count(F.lit(1)).alias("tf"))
+    words = known.select("license", "template", F.explode(terms(F.col("wording"))).alias("term")) \
+                 .groupBy("license", "template", "term").agg(F.count(F.lit(1)).alias("tf"))
     idf = words.groupBy("term").agg((F.log(F.lit(count + 1) / (F.count(F.lit(1)) + 1)) + 1).alias("idf"))
     unseen = F.log(F.lit(count + 1)) + 1
     weights = words.join(idf, "term").withColumn("w", F.col("tf") * F.col("idf"))
-    norms = weights.groupBy("license").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
-    template = F.broadcast(weights.join(norms, "license").select(
-        "term", "license", (F.col("w") / F.col("norm")).alias("template_w")))
+    norms = weights.groupBy("template").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
+    template = F.broadcast(weights.join(norms, "template").select(
+        "term", "license", "template", (F.col("w") / F.col("norm")).alias("template_w")))
 
     found = saved(notices(files), "notices")
     counts = (found.select("notice").distinct()
@@ -64,7 +111,7 @@ def matched(spark: SparkSession, files: DataFrame, templates: dict[str, str] | N
               .join(F.broadcast(idf), "term", "left")
               .withColumn("w", F.col("tf") * F.coalesce("idf", unseen)))
     lengths = counts.groupBy("notice").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("length"))
-    cosine = (counts.join(template, "term").groupBy("notice", "license")
+    cosine = (counts.join(template, "term").groupBy("notice", "license", "template")
               .agg(F.sum(F.col("w") * F.col("template_w")).alias("dot")).join(lengths, "notice")
               .withColumn("score", F.round(F.col("dot") / F.col("length"), 6))
               .filter(F.col("score") >= similarity))

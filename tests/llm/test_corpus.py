@@ -255,6 +255,21 @@ def test_license_comes_from_the_file_or_the_nearest_directory(spark):
     assert found["a/b/z.py"] == ("CC-BY-NC-4.0", "a/b/z.py") and found[None] == (None, None)
 
 
+def test_real_license_texts_headers_and_tags_are_known(spark):
+    """Wrapped and commented as files have them; the last two only mention a license."""
+    mit = licenses.TEMPLATES["MIT"][-1]
+    gpl = " ".join(licenses.TEMPLATES["GPL-3.0"][-1].split())
+    header = "\n".join("# " + " ".join(gpl.split()[i:i + 9]) for i in range(0, len(gpl.split()), 9))
+    texts = {"MIT": f"MIT License\n\nCopyright (c) 2021 A. Writer\n\n{mit}\n\nThe above notice", "GPL-3.0": f"#!/bin/sh\n#\n{header}\n#\nls",
+             "Apache-2.0": "// SPDX-License-Identifier: Apache-2.0\nint x;", "GPL-2.0": "/* SPDX-License-Identifier: GPL-2.0-only */",
+             "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided "
+                             "that the following conditions\nare met:\n\n1. Redistributions of source code",
+             "none": "Your driving license expires.\nPlease renew it.", "other": "The license fee rose in spring."}
+    found = {r.path: r.license for r in licenses.matched(
+        spark, spark.createDataFrame(list(texts.items()), "path string, text string")).collect()}
+    assert found == {k: k for k in texts if k not in ("none", "other")}
+
+
 @pytest.mark.parametrize("apply", [
     exact_dedup.decisions, near_dedup.classes, suffix_dedup.repeated_passages, mixing.mix,
     fingerprints.compare_with_next, lambda d: sharding.assign(d, 3),

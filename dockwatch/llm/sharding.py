@@ -7,14 +7,14 @@ Copies of one text share a slot, unless they weigh so much that they must be spr
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockwatch.llm.common import numbered, saved
 
 SLOTS = 8192
 RECORD_BYTES = 8        # stored beside each text
-HEAVY_SHARE = 2          # texts above half of an equal shard are spread by document
+HEAVY_SHARE = 32        # copies that make up more than this part of an equal shard are spread
 
 
 def sized(docs: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def sized(docs: DataFrame) -> DataFrame:
 def with_slots(records: DataFrame, shards: int, slots: int = SLOTS) -> DataFrame:
     """Add ``virtual_slot``: by text, or by document where one text outweighs a slot.
 
-    At most ``2 * shards`` texts can be that heavy, so their list stays small.
+    At most ``HEAVY_SHARE * shards`` texts can be that heavy, so their list stays small.
     """
     total = records.agg((F.sum("size") / (HEAVY_SHARE * shards)).alias("most"))
     heavy = (records.groupBy("text_hash").agg(F.sum("size").alias("bytes"))
@@ -47,6 +47,18 @@ def first_map(spark, shards: int, slots: int = SLOTS) -> DataFrame:
         (F.col("id") % shards).cast("int").alias("shard"))
 
 
+def store_map(slot_map: DataFrame, folder: str) -> None:
+    """Add a version of the map to the versions kept in ``folder``."""
+    slot_map.coalesce(1).write.mode("append").partitionBy("version").parquet(folder)
+
+
+def latest_map(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest version kept in ``folder``."""
+    versions = spark.read.schema("virtual_slot int, shard int, version int").parquet(folder)
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == newest).select("version", "virtual_slot", "shard")
+
+
 def rebalanced(slot_map: DataFrame, loads: DataFrame, shards: int) -> DataFrame:
     """The next version of ``slot_map``, edited so that all shards hold nearly equal bytes.
 
@@ -87,17 +99,20 @@ def rebalanced(slot_map: DataFrame, loads: DataFrame, shards: int) -> DataFrame:
                     F.coalesce("to", "shard").alias("shard")))
 
 
-def assign(docs: DataFrame, shards: int, slot_map: DataFrame | None = None) -> DataFrame:
+def assign(docs: DataFrame, shards: int, slot_map: DataFrame | None = None,
+           map_folder: str | None = None) -> DataFrame:
     """One row per document: ``doc_id, size, text_crc32, virtual_slot, map_version, shard, slot``.
 
-    ``slot_map`` is the last stored version (none: slots dealt out in turn); the bytes per
-    slot give the next one, which is saved and applied. ``slot`` numbers the documents of a
+    ``slot_map`` is the last version (see ``latest_map``; none: slots dealt out in turn); the bytes
+    per slot give the next one, which is applied and, with ``map_folder``, kept there. ``slot`` numbers the documents of a
     shard from 0. Repeated rows each take a place; an empty table gives no rows.
     """
     records = saved(with_slots(saved(sized(docs), "records"), shards), "slotted")
     loads = records.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"))
     current = slot_map if slot_map is not None else first_map(docs.sparkSession, shards)
     edited = saved(rebalanced(current, loads, shards), "slot-map")
+    if map_folder is not None:
+        store_map(edited, map_folder)
     placed = records.join(F.broadcast(edited), "virtual_slot") \
                     .withColumnRenamed("version", "map_version")
     return places(placed, "shard").select("doc_id", "size", "text_crc32", "virtual_slot",

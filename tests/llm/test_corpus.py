@@ -169,6 +169,18 @@ def test_shards_are_even_and_a_new_shard_moves_few_slots(spark, docs):
     assert moves.count() <= 16 and {r.version for r in after.collect()} == {1}
 
 
+def test_few_texts_with_many_copies_fill_shards_evenly_and_the_map_is_kept(spark, tmp_path):
+    rows = [(i, prose(i % 53, 100 + i % 53), "x") for i in range(5300)]
+    docs, folder = spark.createDataFrame(rows, "doc_id long, text string, shard string"), str(tmp_path / "map")
+    first = sharding.assign(docs, 24, map_folder=folder)
+    sizes = [r.bytes for r in first.groupBy("shard").agg(F.sum("size").alias("bytes")).collect()]
+    assert len(sizes) == 24 and max(sizes) < 1.05 * min(sizes)
+    again = sharding.assign(docs, 24, sharding.latest_map(spark, folder), folder)
+    own = first.select("doc_id", F.col("shard").alias("before"))
+    assert again.join(own, "doc_id").filter("shard != before").count() < 0.05 * len(rows)
+    assert {r.map_version for r in again.select("map_version").distinct().collect()} == {2}
+
+
 def test_fingerprints_estimate_shared_shingles(docs):
     rows = {r.doc_id: r for r in fingerprints.compare_with_next(docs).collect()}
     assert rows[4].near_next > 0.8 and rows[9].near_next < 0.2

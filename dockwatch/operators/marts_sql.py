@@ -205,3 +205,27 @@ WITH weekly AS (
 SELECT w.*, w.avg_occupancy_pct - b.avg_occupancy_pct AS occupancy_change,
        w.empty_share - b.empty_share AS empty_share_change
 FROM weekly w LEFT JOIN weekly b ON b.network = w.network AND b.week_start = w.week_start - 7"""
+
+FORECAST_BACKTEST = """
+WITH rows AS (
+  SELECT network, station_id, available_bikes,
+         CAST(date_trunc('week', snapshot_at AT TIME ZONE 'UTC') AS DATE) AS week_start,
+         hour(snapshot_at AT TIME ZONE 'Europe/Brussels') AS local_hour
+  FROM status_store
+), told AS (
+  SELECT r.*, s.usual, h.n, h.bikes
+  FROM rows r
+  JOIN (SELECT a.station_id, a.week_start, avg(b.available_bikes) AS usual
+        FROM (SELECT DISTINCT station_id, week_start FROM rows) a
+        JOIN rows b ON b.station_id = a.station_id AND b.week_start < a.week_start GROUP BY 1, 2) s
+    ON s.station_id = r.station_id AND s.week_start = r.week_start
+  JOIN (SELECT a.station_id, a.local_hour, a.week_start, count(b.available_bikes) AS n,
+               coalesce(sum(b.available_bikes), 0) AS bikes
+        FROM (SELECT DISTINCT station_id, local_hour, week_start FROM rows) a
+        LEFT JOIN rows b ON b.station_id = a.station_id AND b.local_hour = a.local_hour
+                        AND b.week_start < a.week_start GROUP BY 1, 2, 3) h
+    ON h.station_id = r.station_id AND h.local_hour = r.local_hour AND h.week_start = r.week_start
+)
+SELECT network, week_start, count(*) AS snapshots, avg(abs(available_bikes - usual)) AS baseline_mae,
+       avg(abs(available_bikes - (bikes + 5 * usual) / (n + 5))) AS model_mae
+FROM told GROUP BY 1, 2"""

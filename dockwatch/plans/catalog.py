@@ -14,12 +14,12 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwatch.operators import (approx, catchment, checks, coverage, feeds, history, marts, merge,
+from dockwatch.operators import (approx, backtest, catchment, checks, coverage, feeds, history, marts, merge,
                                  readings, rebalancing, spatial, weather)
 from dockwatch.plans import attribute_history, backfill, jobs
 from dockwatch.plans.warehouse import Warehouse
 from dockwatch.session import ensure_utc, new_work_dir
-from dockwatch.sources import forecast, station_feed
+from dockwatch.sources import feed_profile, forecast, station_feed
 from dockwatch.sources.tables import distinct_readings, read_checked, read_table
 from dockwatch.sources.tables import warehouse_scan as scan_tables
 
@@ -105,6 +105,11 @@ def station_decode(spark, tables_dir):
                                        _t(spark, tables_dir, "bike_networks"))
 
 
+def feed_schema_profile(spark, tables_dir):
+    """The fields and types that each network's station feed really sends."""
+    return feed_profile.feed_schema_profile(_t(spark, tables_dir, "station_payloads"))
+
+
 def feed_metadata(spark, tables_dir):
     """Network name, listed station count and payload of every station fetch."""
     return station_feed.feed_metadata(_t(spark, tables_dir, "station_payloads"))
@@ -478,6 +483,11 @@ def station_attribute_history(spark, tables_dir):
     return attribute_history.station_attribute_history(wh)
 
 
+def forecast_backtest(spark, tables_dir):
+    """Week by week, the error of a forecast from earlier weeks beside that of a plain mean."""
+    return backtest.forecast_backtest(_t(spark, tables_dir, "status_store"))
+
+
 def network_weekly_trend(spark, tables_dir):
     """Weekly occupancy and share of empty stations per network, with their changes."""
     return history.network_weekly_trend(_t(spark, tables_dir, "status_store"))

@@ -86,6 +86,7 @@ CASES = {
     "live_status_stream": feeds_sql.LIVE_STATUS_STREAM,
     "empty_counts_stream": feeds_sql.EMPTY_COUNTS_STREAM,
     "station_attribute_history": stations_sql.STATION_ATTRIBUTE_HISTORY,
+    "forecast_backtest": marts_sql.FORECAST_BACKTEST,
     "network_weekly_trend": marts_sql.NETWORK_WEEKLY_TREND,
     "station_payload_quarantine": feeds_sql.STATION_PAYLOAD_QUARANTINE,
     "collection_gaps": feeds_sql.COLLECTION_GAPS,

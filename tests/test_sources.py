@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dockwatch.plans import catalog
 from dockwatch.functions.numeric import loose_int
 from dockwatch.functions.timefmt import parse_instant_lenient
-from dockwatch.sources import forecast, station_feed
+from dockwatch.sources import feed_profile, forecast, station_feed
 from dockwatch.sources.tables import SchemaMismatch, read_checked
 from tests.builders import (forecast_payload, forecast_rows, networks, plan_text,
                             station_payload_rows)
@@ -71,3 +71,18 @@ def test_warehouse_scan_counts_rows_and_keys(spark):
             for r in catalog.warehouse_scan(spark, scale_dir("sf0.001")).collect()}
     assert set(rows) == {"weather_store", "station_store", "status_store"}
     assert all(k <= n for n, k in rows.values())
+
+
+def test_feed_profile_counts_paths_and_types_per_fetch(spark):
+    """Two invented fetches, one landed twice, and one that is no JSON."""
+    early, late = "2026-02-01T05:00:00+00:00", "2026-02-02T05:00:00+00:00"
+    bodies = [(1, early, '{"network": {"stations": [{"x.y": 1}, {"x.y": "1"}], "Stations": null, "a": 1, "a": true}}'),
+              (2, late, '{"network": {"stations": [{"x.y": 2.5}]}, "": [[0]]}'), (3, late, "{'network': 1}")]
+    rows = station_payload_rows(spark, [(i, "dock", "ringcity", at, at, b) for i, at, b in [*bodies, bodies[0]]])
+    got = {(r.path, r.json_type): (r.occurrences, r.fetches, r.first_seen == r.last_seen)
+           for r in feed_profile.feed_schema_profile(rows).collect()}
+    assert got == {("network", "object"): (2, 2, False), ("network.stations", "array"): (2, 2, False),
+                   ("network.stations[]", "object"): (3, 2, False), ("network.stations[].x.y", "number"): (2, 2, False),
+                   ("network.stations[].x.y", "string"): (1, 1, True), ("network.Stations", "null"): (1, 1, True),
+                   ("network.a", "boolean"): (1, 1, True), ("", "array"): (1, 1, True), ("[]", "array"): (1, 1, True),
+                   ("[][]", "number"): (1, 1, True)}

@@ -193,7 +193,7 @@ def classes(docs: DataFrame) -> DataFrame:
     links = starred(verified(words, pairs))
     labels = connected_components(
         docs.sparkSession, members.select(F.col("text_key").alias("id")).distinct(), both_ways(links))
-    labels = joined(labels, saved(crossing(entries, known, words, labels), "crossing"))
+    labels = joined(labels, saved(crossing(known, words, labels), "crossing"))
     labelled = saved(members.join(labels, F.col("text_key") == F.col("id")).drop("id"), "labelled")
     sizes = labelled.groupBy("label").agg(F.min("doc_id").alias("class_id"),
                                           F.count(F.lit(1)).alias("class_size"))
@@ -259,17 +259,22 @@ def verified(words: DataFrame, pairs: DataFrame) -> DataFrame:
                  .mapInArrow(aligned, "src string, dst string"), "links")
 
 
-def crossing(entries: DataFrame, known: DataFrame, words: DataFrame, labels: DataFrame) -> DataFrame:
+def crossing(known: DataFrame, words: DataFrame, labels: DataFrame) -> DataFrame:
     """Links ``src, dst`` between the labels of alike texts that share a bucket but no label.
 
-    Every such pair is compared, in the first bucket it shares. A bucket is cut into blocks and
+    Every such pair is compared, in the first bucket it shares. Buckets whose texts all have one
+    label, such as those of a large group of copies, are left out. A bucket is cut into blocks and
     each pair of blocks is a group of its own. Texts of the most frequent label of a bucket need
     no comparison with each other, so their blocks only meet those of the other texts.
     """
     bucket = ["part", "value"]
-    crowded = entries.groupBy(*bucket).agg(F.count(F.lit(1)).alias("n")).filter("n > 3").drop("n")
-    inside = saved(entries.join(crowded, bucket).join(
-        labels.select(F.col("id").alias("text_key"), "label"), "text_key"), "crowded")
+    labelled = known.join(labels.select(F.col("id").alias("text_key"), "label"), "text_key") \
+                    .select("text_key", "label", F.posexplode("sketch").alias("part", "value"))
+    mark = F.xxhash64("label")
+    mixed = (labelled.groupBy(*bucket)
+             .agg(F.count(F.lit(1)).alias("n"), F.min(mark).alias("least"), F.max(mark).alias("most"))
+             .filter("n > 3 AND least != most").select(*bucket))
+    inside = saved(labelled.join(mixed, bucket), "crowded")
     shape = (inside.groupBy(*bucket, "label").agg(F.count(F.lit(1)).alias("n"))
              .groupBy(*bucket).agg(F.max(F.struct("n", "label")).alias("most"), F.sum("n").alias("n"))
              .filter("n > most.n")

@@ -16,12 +16,11 @@ def is_json(text: Column) -> Column:
 
     The parser stops at the end of the first value it is given. So the text is read once as the
     element of a list and once as the member of an object: whatever could follow a value in one
-    of them is an error in the other.
+    of them is an error in the other. The first reading is strict about the value itself.
     """
-    def reads(before: str, after: str) -> Column:
-        return F.from_json(F.concat(F.lit(before), text, F.lit(after)), "array<string>",
-                           _STANDARD).isNotNull()
-    return F.coalesce(reads("[", "]") & reads('[{"":', "}]"), F.lit(False))
+    element = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _STANDARD)
+    member = F.json_array_length(F.concat(F.lit('[{"":'), text, F.lit("}]")))
+    return element.isNotNull() & member.isNotNull()
 
 
 def with_body(fetches: DataFrame, schema: str, verbatim: Sequence[str] = ()) -> DataFrame:

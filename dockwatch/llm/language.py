@@ -23,7 +23,7 @@ LETTERS_TRUSTED = 300.0   # a text never counts for more than this many letters
 LETTER_WEIGHT = 1 / 3     # neighbouring runs of three share letters
 SMOOTHING = 20.0          # pages' worth of belief that a host takes over from its site
 ACCEPTED = 0.5            # least probability of the best language
-UNUSUAL = 5.0             # standard deviations below the usual fit at which a text is foreign
+UNUSUAL = 11.0           # standard deviations below the usual fit at which a text is foreign
 
 LOWER = np.arange(256, dtype=np.uint32)
 LOWER[ord("A"):ord("Z") + 1] += 32

@@ -104,20 +104,21 @@ def matched(spark: SparkSession, files: DataFrame, templates: dict[str, list[str
     template = F.broadcast(weights.join(norms, "template").select(
         "term", "license", "template", (F.col("w") / F.col("norm")).alias("template_w")))
 
-    found = saved(notices(files), "notices")
-    counts = (found.select("notice").distinct()
-              .select("notice", F.explode(terms(F.col("notice"))).alias("term"))
-              .groupBy("notice", "term").agg(F.count(F.lit(1)).alias("tf"))
+    found = saved(notices(files).withColumn("notice_id", F.unhex(F.md5("notice"))), "notices")
+    # A text block may hold many thousand words: they carry its short id, never the block itself.
+    counts = (found.select("notice_id", "notice").distinct()
+              .select("notice_id", F.explode(terms(F.col("notice"))).alias("term"))
+              .groupBy("notice_id", "term").agg(F.count(F.lit(1)).alias("tf"))
               .join(F.broadcast(idf), "term", "left")
               .withColumn("w", F.col("tf") * F.coalesce("idf", unseen)))
-    lengths = counts.groupBy("notice").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("length"))
-    cosine = (counts.join(template, "term").groupBy("notice", "license", "template")
-              .agg(F.sum(F.col("w") * F.col("template_w")).alias("dot")).join(lengths, "notice")
+    lengths = counts.groupBy("notice_id").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("length"))
+    cosine = (counts.join(template, "term").groupBy("notice_id", "license", "template")
+              .agg(F.sum(F.col("w") * F.col("template_w")).alias("dot")).join(lengths, "notice_id")
               .withColumn("score", F.round(F.col("dot") / F.col("length"), 6))
               .filter(F.col("score") >= similarity))
-    best = cosine.groupBy("notice").agg(F.min(F.struct((-F.col("score")).alias("rank"), "license"))
-                                        .alias("best"))
-    return (found.join(best, "notice").groupBy("path")
+    best = cosine.groupBy("notice_id").agg(F.min(F.struct((-F.col("score")).alias("rank"), "license"))
+                                           .alias("best"))
+    return (found.select("path", "line", "notice_id").join(best, "notice_id").groupBy("path")
             .agg(F.min(F.struct("best.rank", "line", "best.license")).alias("best"))
             .select("path", "best.license", (-F.col("best.rank")).alias("score")))
 

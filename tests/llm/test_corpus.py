@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -16,6 +17,7 @@ from dockwatch.llm import (exact_dedup, fingerprints, language, licenses, mixing
                            sharding, suffix_dedup, warc)
 from dockwatch.llm.queries import read_tokenizer
 from dockwatch.llm.suffix_order import deep_shallow
+from tests.builders import plan_text
 
 DOCS = "doc_id long, text string, lang string, source string, keep_id string"
 WORDS = [f"word{i}" for i in range(400)]
@@ -282,6 +284,14 @@ def test_real_license_texts_headers_and_tags_are_known(spark):
     assert found == {k: k for k in texts if k not in ("none", "other")}
 
 
+def test_words_of_a_license_text_do_not_carry_the_text(spark):
+    """Each word of a long text would otherwise be written with a copy of the text."""
+    text = f"Released under\nthe MIT License. {' '.join(WORDS)}"
+    found = licenses.matched(spark, spark.createDataFrame([("a", text)], "path string, text string"))
+    carried = re.findall(r"Arguments: explode\(filter.*\), \[(.*?)\], false, \[term", plan_text(found))
+    assert carried and not any("notice#" in c for c in carried)
+
+
 @pytest.mark.parametrize("apply", [
     exact_dedup.decisions, near_dedup.classes, suffix_dedup.repeated_passages, mixing.mix,
     fingerprints.compare_with_next, lambda d: sharding.assign(d, 3),

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwatch.session import new_work_dir
+from dockwatch.session import saved
 from dockwatch.sources.tables import table_path
 
 WORDS = r"[^\x20\x09-\x0D]+"
@@ -20,17 +20,6 @@ def read_corpus(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def saved(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` once to the shared work folder and read it back.
-
-    Cuts the lineage: a lost executor costs its running tasks only, and a value that
-    depends on partition numbers stays what it was.
-    """
-    path = new_work_dir(df.sparkSession, purpose) + "/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def numbered(df: DataFrame, *order: Column, name: str = "row_no", purpose: str = "numbered"
              ) -> DataFrame:
     """Number the rows from 0 without gaps in the given order, over many partitions.

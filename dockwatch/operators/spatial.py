@@ -9,12 +9,14 @@ station density within about one radius, not by the size of a city or network.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockwatch.functions.geo import chord_for_arc, haversine_m, unit_xyz
+from dockwatch.session import new_work_dir, saved, saved_at
 
 NEIGHBOR_RADIUS_M = 500.0
 CLUSTER_HOP_M = 300.0
@@ -68,32 +70,32 @@ def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFr
     Min-label propagation with pointer jumping: each round every vertex takes
     the smallest label among itself and its neighbours, then the label of its
     label.  Labels only decrease, so the loop ends exactly when a round changes
-    nothing (there is no round limit that could cut a long chain short).  Each
-    round is checkpointed to the shared checkpoint folder, which
-    cuts lineage and lets a lost executor be recovered from stored labels.  The
-    edges are computed once and checkpointed too.  When one component is huge,
-    its shared label is a hot join key on one side only; AQE's skew-join
+    nothing (there is no round limit that could cut a long chain short).  The
+    edges are saved once and the labels after each round, in two folders by
+    turns.  They are read back as files because a checkpoint keeps the size
+    estimated for the joins behind it: those estimates multiply from round to
+    round until the number itself fills the driver's memory.  When one component
+    is huge, its shared label is a hot join key on one side only; AQE's skew-join
     handling splits that side.
     """
-    from dockwatch.session import checkpoint_root
-    checkpoint_root(spark)
-    e = edges.select(F.col("src"), F.col("dst")).checkpoint()
-    labels = vertices.select(F.col("id"), F.col("id").alias("label")).checkpoint()
-    while True:
+    e = saved(edges.select(F.col("src"), F.col("dst")), "edges")
+    folder = new_work_dir(spark, "labels")
+    labels = saved_at(vertices.select(F.col("id"), F.col("id").alias("label")), f"{folder}/0")
+    for n in itertools.count(1):
         via_edges = (e.join(labels.withColumnRenamed("id", "src"), "src")
                      .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("nl")))
         step = (labels.join(via_edges, "id", "left")
                 .select("id", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        jump = (step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.id"), "left")
-                .select(F.col("a.id").alias("id"),
-                        F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
-                        .alias("label"))).checkpoint()
+        jump = saved_at(
+            step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.id"), "left")
+            .select(F.col("a.id").alias("id"),
+                    F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
+                    .alias("label")), f"{folder}/{n % 2}")
         changed = (jump.join(labels.withColumnRenamed("label", "old"), "id")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = jump
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def station_clusters(spark: SparkSession, dimension: DataFrame,

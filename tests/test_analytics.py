@@ -3,8 +3,11 @@ one-pass backfill against applying runs one at a time."""
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 import random
+import re
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
@@ -68,6 +71,19 @@ def test_clusters_equal_union_find(spark):
     assert max(size for _, size in want.values()) > 3
 
 
+def test_a_long_chain_is_one_component_of_known_size(spark):
+    """Numbered at random, so it takes many rounds; the estimated size stays that of the labels."""
+    ids = [f"{i:04d}" for i in random.Random(5).sample(range(10_000), 400)]
+    links = [x for a, b in zip(ids, ids[1:]) for x in ((a, b), (b, a))]
+    labels = spatial.connected_components(spark, spark.createDataFrame([(i,) for i in ids], "id string"),
+                                          spark.createDataFrame(links, "src string, dst string"))
+    assert {tuple(r) for r in labels.collect()} == {(i, min(ids)) for i in ids}
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        labels.explain("cost")
+    assert re.search(r"sizeInBytes=[\d.]+ (B|KiB)\b", out.getvalue())
+
+
 def test_distinct_approx_within_five_percent(spark):
     rows = []
     seq = 0

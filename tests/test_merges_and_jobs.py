@@ -317,3 +317,12 @@ def test_rejected_runs_are_won_back_without_their_faulty_readings(spark, tmp_pat
     assert {r[0]: r[1] for r in reasons} == {"listed_more_than_once": 2, "negative": 1, "missing_required": 1,
                                              "too_few_readings": 99}
     assert jobs.repair_runs(wh, snaps, report).isEmpty()
+
+
+def test_only_rows_with_copies_are_set_apart(spark):
+    """Invented keys, one of them null: every row is on one side, and few without a copy are moved."""
+    rows = spark.createDataFrame([(i, i) for i in range(500)] + [(7, 7), (None, 1), (None, 2)], "k long, v long")
+    single, copied = merge.copies_apart(rows, ["k"])
+    single, copied = [tuple(r) for r in single.collect()], [tuple(r) for r in copied.collect()]
+    assert sorted(map(str, single + copied)) == sorted(str(tuple(r)) for r in rows.collect())
+    assert {(7, 7), (None, 1), (None, 2)} <= set(copied) and len(copied) < 10

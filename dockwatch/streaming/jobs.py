@@ -16,6 +16,7 @@ from dockwatch.functions.timefmt import parse_local_hour, weekday_name
 from dockwatch.operators import checks, readings, weather
 from dockwatch.plans import jobs
 from dockwatch.plans.warehouse import Warehouse
+from dockwatch.session import saved
 from dockwatch.sources import forecast
 from dockwatch.sources.slices import SLICE_BYTES, in_slices
 from dockwatch.sources.tables import distinct_readings
@@ -68,7 +69,7 @@ def live_status_stream(spark: SparkSession, source: str, wh: Warehouse, checkpoi
 def ledger_batch(wh: Warehouse, batch: DataFrame) -> DataFrame:
     """Append the batch's unseen readings to the ledger (deduplicated by ingest_seq) and
     return the batch's derived readings; recomputations read the ledger."""
-    snaps = readings.derive(distinct_readings(batch)).checkpoint()
+    snaps = saved(readings.derive(distinct_readings(batch)), "readings")
     wh.insert_absent("reading_ledger", snaps)
     return snaps
 

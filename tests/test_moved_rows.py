@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dockwatch.operators import feeds
 from dockwatch.plans import jobs, warehouse
 from tests.builders import feed_station, networks, station_payload, station_payload_rows
 
@@ -17,3 +18,12 @@ def test_station_job_stores_payloads_compactly_and_only_in_the_archive(spark, tm
     assert wh.read("raw_payload").count() == 1 and wh.read("status_fact").count() == 100
     assert "station_id" in saved and "payload" not in saved
     assert all(f.endswith(".zstd.parquet") for f in wh.read("raw_payload").inputFiles())
+
+
+def test_newest_readings_of_stations_are_chosen_once(spark, tmp_path):
+    at = "2025-12-04T14:00:00+00:00"
+    rows = station_payload_rows(spark, [(1, "dock", "ringcity", at, at, station_payload([feed_station(1)]))])
+    stations, runs = jobs.newer_stations(warehouse.Warehouse(spark, str(tmp_path)),
+                                         feeds.decoded_snapshots(rows, networks(spark)), jobs.DEFAULT_AS_OF)
+    assert stations.count() == runs.count() == 1
+    assert stations.inputFiles() and stations.inputFiles() == runs.inputFiles()

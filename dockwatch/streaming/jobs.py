@@ -15,7 +15,7 @@ from dockwatch import schemas
 from dockwatch.functions.timefmt import parse_local_hour, weekday_name
 from dockwatch.operators import checks, readings, weather
 from dockwatch.plans import jobs
-from dockwatch.plans.warehouse import Warehouse
+from dockwatch.plans.warehouse import PACKED, SPECS, Warehouse
 from dockwatch.session import saved
 from dockwatch.sources import forecast
 from dockwatch.sources.slices import SLICE_BYTES, in_slices
@@ -69,8 +69,9 @@ def live_status_stream(spark: SparkSession, source: str, wh: Warehouse, checkpoi
 def ledger_batch(wh: Warehouse, batch: DataFrame) -> DataFrame:
     """Append the batch's unseen readings to the ledger (deduplicated by ingest_seq) and
     return the batch's derived readings; recomputations read the ledger."""
-    snaps = saved(readings.derive(distinct_readings(batch)), "readings")
-    wh.insert_absent("reading_ledger", snaps)
+    columns = SPECS["reading_ledger"].schema.names
+    snaps = saved(readings.derive(distinct_readings(batch)).select(*columns), "readings", **PACKED)
+    wh.insert_absent("reading_ledger", snaps, distinct=True)
     return snaps
 
 
@@ -103,13 +104,14 @@ def hourly_counts(snaps: DataFrame) -> DataFrame:
 
 
 def empty_counts_batch(wh: Warehouse, batch: DataFrame) -> None:
-    """Recount every (network, hour) window the batch touches from the ledger."""
+    """Recount every (network, hour) window the batch touches from the ledger.
+
+    Readings are counted before the windows are looked up, so only counts are shuffled.
+    """
     snaps = ledger_batch(wh, batch)
-    windows = snaps.select("network", F.date_trunc("hour", "snapshot_at").alias("w")).distinct()
-    ledger = (wh.touched("reading_ledger", snaps)
-              .withColumn("w", F.date_trunc("hour", "snapshot_at"))
-              .join(windows, ["network", "w"], "left_semi"))
-    wh.upsert("empty_counts", hourly_counts(ledger))
+    windows = snaps.select("network", F.date_trunc("hour", "snapshot_at").alias("window_start")).distinct()
+    counts = hourly_counts(wh.touched("reading_ledger", snaps))
+    wh.upsert("empty_counts", counts.join(windows, ["network", "window_start"], "left_semi"))
 
 
 def empty_counts_stream(spark: SparkSession, source: str, wh: Warehouse, checkpoint: str,

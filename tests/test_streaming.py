@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from dockwatch import schemas
 from dockwatch.operators import checks, readings, weather
-from dockwatch.plans import jobs
+from dockwatch.plans import jobs, warehouse
 from dockwatch.plans.warehouse import Warehouse
 from dockwatch.sources import forecast
 from dockwatch.streaming import jobs as sjobs
@@ -127,3 +127,14 @@ def test_late_landings_do_not_replace_newer_rows(spark, tmp_path):
     assert got.count() == 200
     assert {r["station_name"] for r in wh.read("station_dim").collect()} == {"New Quay"}
     assert [r["temperature_c"] for r in wh.read("weather_fact").collect()] == [9.0]
+
+
+def test_streams_save_a_batch_of_readings_once(spark, tmp_path, monkeypatch):
+    src, everything = _landing(spark, tmp_path)
+    saved, real = [], warehouse.saved
+    monkeypatch.setattr(warehouse, "saved", lambda df, *a, **k: saved.append(df.columns) or real(df, *a, **k))
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    for i in range(2):
+        sjobs.empty_counts_stream(spark, src, wh, str(tmp_path / f"ck{i}"))
+    assert wh.read("reading_ledger").count() == everything.select("ingest_seq").distinct().count()
+    assert saved and not [c for c in saved if "ingest_seq" in c]

@@ -2,11 +2,26 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from dockwatch.operators import feeds
 from dockwatch.plans import jobs, warehouse
+from dockwatch.sources import station_feed
 from tests.builders import feed_station, networks, station_payload, station_payload_rows
 
 
+def test_readings_stay_where_their_payload_was_read(spark, tmp_path):
+    at = "2025-12-04T14:00:00+00:00"
+    for i in (1, 2, 3, 3):  # fetch 3 landed twice
+        station_payload_rows(spark, [(i, "dock", "ringcity", at, at, station_payload(
+            [feed_station(k) for k in range(9)]))]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/landed")
+    rows = station_feed.station_decode(spark.read.parquet(f"{tmp_path}/landed"), networks(spark))
+    found = rows.groupBy("fetch_id", F.spark_partition_id().alias("part")).count().collect()
+    assert sum(r["count"] for r in found) == 27
+    once = [r for r in found if r["fetch_id"] != 3]
+    assert len(once) == len({r["part"] for r in once}) == 2
+
+
 def test_station_job_stores_payloads_compactly_and_only_in_the_archive(spark, tmp_path, monkeypatch):
     at, saved, real = "2025-12-04T14:00:00+00:00", [], warehouse.saved
     monkeypatch.setattr(warehouse, "saved", lambda df, *a, **k: saved.extend(df.columns) or real(df, *a, **k))

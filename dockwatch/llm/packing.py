@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import os
+import struct
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 
@@ -22,7 +23,8 @@ SEQUENCE_TOKENS = 2048
 WINDOW_TOKENS = 1024 * SEQUENCE_TOKENS  # tokens packed together; more need more memory
 END_OF_DOCUMENT = 1
 QUADRATIC = 1 / 4096  # cost of a piece of n tokens: n + QUADRATIC * n * n
-CACHED_CHUNKS = 1_000_000
+CACHED_CHARS = 3_000_000  # of chunks a worker knows; about 10 bytes each, for two generations
+ENTRY_CHARS = 8           # what a chunk counts besides its own characters
 MARKS = ".,;:!?*$%&#)"        # behind a word; the tokenizer splits them off as a run of their own
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
@@ -35,48 +37,47 @@ def chunk_encoder(tokenizer_json: str) -> Callable[[str], bytes]:
 
     The tokenizer drops white space and never joins across it, nor letters with the marks
     behind them. So a text's ids are those of its chunks between spaces and line ends, most
-    of which recur and are looked up; a worker keeps what it knows for its next task.
+    of which recur and are looked up; a worker keeps what it knows for its next task. When that
+    reaches ``CACHED_CHARS``, chunks not met again before the next time are forgotten, so memory
+    stays bounded however many or long the chunks of a corpus are.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    chunks_known: dict[str, bytes] = {}
-    words_known: dict[str, bytes] = {"": b""}
-
-    def learn(words: list[str]) -> None:
-        letters = [w for w in words if w.lower().isalpha()]  # each stays one unit, so they can go together
-        if letters:
-            joined = tokenizer.encode(" ".join(letters), add_special_tokens=False)
-            data = np.array(joined.ids, "<u4").tobytes()
-            cuts = np.searchsorted(joined.word_ids, np.arange(len(letters) + 1)) * 4
-            for word, start, end in zip(letters, cuts.tolist(), cuts[1:].tolist()):
-                words_known[word] = data[start:end]
-        others = [w for w in words if not w.lower().isalpha()]
-        for word, e in zip(others, tokenizer.encode_batch(others, add_special_tokens=False)):
-            words_known[word] = np.array(e.ids, "<u4").tobytes()
-
-    def before_marks(chunk: str) -> str:
+    model = tokenizer.model
+    normal = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+    known: dict[str, bytes] = {"": b""}
+    older: dict[str, bytes] = {}
+    size = 0
+
+    def learn(chunk: str) -> bytes:
         word = chunk.rstrip(MARKS)
-        return word if word[-1:].lower().isalnum() else chunk
+        if word != chunk and word[-1:].lower().isalnum():
+            return look_up(word) + look_up(chunk[len(word):])
+        if chunk.isascii() and chunk.isalpha():  # stays one unit, so the model can take it at once
+            ids = [t.id for t in model.tokenize(chunk if chunk.islower() else normal(chunk))]
+        else:
+            ids = tokenizer.encode(chunk, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def look_up(chunk: str) -> bytes:
+        nonlocal size
+        ids = known.get(chunk)
+        if ids is None:
+            ids = older.get(chunk)
+            known[chunk] = ids = learn(chunk) if ids is None else ids
+            size += len(chunk) + ENTRY_CHARS
+        return ids
 
     def encode(text: str) -> bytes:
+        nonlocal known, older, size
+        if size > CACHED_CHARS:
+            known, older, size = {"": b""}, known, 0
         chunks = text.replace("\n", " ").split(" ")
-        new = {c for c in chunks if c not in chunks_known}
-        if new:
-            if len(chunks_known) > CACHED_CHUNKS:
-                chunks_known.clear()
-                words_known.clear()
-                words_known[""] = b""
-                new = set(chunks)
-            parts = {c: before_marks(c) for c in new}
-            marks = {c[len(w):] for c, w in parts.items()}
-            missing = [w for w in {*parts.values(), *marks} if w not in words_known]
-            if missing:
-                learn(missing)
-            for chunk, word in parts.items():
-                chunks_known[chunk] = words_known[word] + words_known[chunk[len(word):]]
-        return b"".join(map(chunks_known.__getitem__, chunks))
+        for chunk in set(chunks).difference(known):
+            look_up(chunk)
+        return b"".join(map(known.__getitem__, chunks))
 
     return encode
 

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -219,6 +220,26 @@ def test_pieces_rebuild_every_document(docs):
     assert max(used.values()) <= 256
 
 
+def test_encoder_forgets_chunks_but_keeps_ids(monkeypatch):
+    """Texts invented for the test: long numbers that never recur, between words and marks that do."""
+    monkeypatch.setattr(packing, "CACHED_CHARS", 20_000, raising=False)
+    packing.chunk_encoder.cache_clear()
+    wording = read_tokenizer()
+    tokenizer, encode = Tokenizer.from_str(wording), packing.chunk_encoder(wording)
+    often = "The house, THE (house). don't stop!? Ünïcode, straße\n\t日本語。 x1y2; <|endoftext|> e\u0301t\u00e9 "
+    encode(often)
+    tracemalloc.start()
+    try:
+        for i in range(1000, 1500):
+            text = often + str(i) * 250
+            ids = encode(text)
+            assert i % 50 or ids == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        assert tracemalloc.get_traced_memory()[0] < 1_000_000
+    finally:
+        tracemalloc.stop()
+        packing.chunk_encoder.cache_clear()
+
+
 def test_archives_round_trip(spark, tmp_path):
     """Pages invented for the test: long, short, empty, equal and with record ends inside."""
     long = "é\r\n\r\nWARC/1.1\r\n" * 9000
